@@ -59,7 +59,7 @@ def bronze_archive(spark, folder):
 def silver_load(spark, folder):
     """Load landed snapshots into silver (first write wins) and return silver."""
     store = _store(spark, "silver_load")
-    refresh.seed_store(store, quotes=_t(spark, folder, "quotes"))
+    refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
     return store.read("silver")
 
@@ -109,7 +109,7 @@ def rolling_analytics_refresh(spark, folder):
 def medallion_refresh(spark, folder):
     """Full batch run from landed snapshots to all derived tables; returns silver."""
     store = _store(spark, "medallion_refresh")
-    refresh.seed_store(store, _t(spark, folder, "quotes"), _t(spark, folder, "latest_mart"),
+    refresh.seed_store(store, table_path(folder, "quotes"), _t(spark, folder, "latest_mart"),
                        _t(spark, folder, "changes_mart"))
     return refresh.medallion_refresh(spark, store, _t(spark, folder, "snapshots"), RUN_TS, SOURCE)
 
@@ -134,7 +134,7 @@ def _landing(folder: str) -> str:
 def incremental_refresh(spark, folder):
     """Stream newly landed snapshots through every table; returns silver after draining."""
     store = _store(spark, "incremental_refresh")
-    refresh.seed_store(store, _t(spark, folder, "quotes"), _t(spark, folder, "latest_mart"),
+    refresh.seed_store(store, table_path(folder, "quotes"), _t(spark, folder, "latest_mart"),
                        _t(spark, folder, "changes_mart"))
     refresh.rebuild_derived(store, RUN_TS)
     jobs.incremental_refresh(spark, store, _landing(folder), os.path.join(store.root, "_checkpoint"), SOURCE)
@@ -359,7 +359,7 @@ def lookback_prices(spark, folder):
 def daily_summary_delta(spark, folder):
     """After loading the landed batch: the daily summary rows to upsert."""
     store = _store(spark, "daily_summary_delta")
-    refresh.seed_store(store, quotes=_t(spark, folder, "quotes"))
+    refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     result = refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
     delta = deltas.daily_summary_delta(store.read("silver"), result.touched)
     store.replace("daily_summary", marts.upsert(store.read("daily_summary"), delta, ["summary_date", "coin"]))
@@ -369,7 +369,7 @@ def daily_summary_delta(spark, folder):
 def rolling_analytics_delta(spark, folder):
     """After loading the landed batch: the rolling analytics rows that change."""
     store = _store(spark, "rolling_analytics_delta")
-    refresh.seed_store(store, quotes=_t(spark, folder, "quotes"))
+    refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     result = refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
     delta = deltas.rolling_delta(store.read("silver"), result.inserted)
     store.replace("analytics", marts.upsert(store.read("analytics"), delta, ["coin", "extracted_at"]))

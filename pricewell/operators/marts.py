@@ -66,30 +66,40 @@ def coin_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def _frame_mean(p: str, n: int):
-    return lambda w: F.sum(p).over(w.rowsBetween(-(n - 1), 0)).cast("double") / F.count(p).over(
-        w.rowsBetween(-(n - 1), 0)
-    )
+# Frame statistics run on a double copy of the price: a mean of at most 30
+# positive values is then accurate to about 1e-15 relative, and sliding
+# frames avoid re-adding wide decimals for every row.  The return is taken
+# on the exact decimal difference.
+_P = "_price_d"
+
+
+def _frame_mean(n: int):
+    return lambda w: F.avg(_P).over(w.rowsBetween(-(n - 1), 0))
 
 
-def _frame_std(p: str, n: int):
-    return lambda w: F.coalesce(F.stddev_samp(p).over(w.rowsBetween(-(n - 1), 0)), F.lit(0.0))
+def _frame_std(n: int):
+    return lambda w: F.coalesce(F.stddev_samp(_P).over(w.rowsBetween(-(n - 1), 0)), F.lit(0.0))
 
 
 ROLLING_COLUMNS = {
     "daily_return": lambda w: simple_return("price_usd", F.lag("price_usd").over(w)),
-    "ma_7": _frame_mean("price_usd", 7),
-    "ma_30": _frame_mean("price_usd", 30),
-    "volatility_7": _frame_std("price_usd", 7),
-    "volatility_30": _frame_std("price_usd", 30),
+    "ma_7": _frame_mean(7),
+    "ma_30": _frame_mean(30),
+    "volatility_7": _frame_std(7),
+    "volatility_30": _frame_std(30),
 }
 
 
+def with_rolling_columns(rows: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Add the five rolling columns to rows holding ``coin, price_usd, extracted_at``."""
+    base = rows.withColumn(_P, F.col("price_usd").cast("double"))
+    return with_trailing_rows(base, ROLLING_COLUMNS, 30, rows_per_split=rows_per_split).drop(_P)
+
+
 def rolling_analytics(silver: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Per silver row: return from the previous row, 7- and 30-row moving
     averages and rolling sample standard deviations (0 for one row)."""
-    base = silver.select("coin", "price_usd", "extracted_at")
-    return with_trailing_rows(base, ROLLING_COLUMNS, 30, rows_per_split=rows_per_split)
+    return with_rolling_columns(silver.select("coin", "price_usd", "extracted_at"), rows_per_split)
 
 
 def latest_prices(silver: DataFrame, run_ts) -> DataFrame:

@@ -20,7 +20,7 @@ from pricewell.functions.timecols import (
 )
 from pricewell.operators.series import latest_rows, price_changes
 from pricewell.operators.snapshots import listed_coins
-from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, with_trailing_rows, with_trailing_time
+from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, trailing_time_stats, with_trailing_rows
 
 PREV_PRICE = {"_prev_price": lambda w: F.lag("price_usd").over(w), "_prev_at": lambda w: F.lag("extracted_at").over(w)}
 
@@ -133,27 +133,19 @@ def market_daily_breadth(silver: DataFrame) -> DataFrame:
     )
 
 
-def _time_mean(us: int):
-    return lambda w: F.sum("price_usd").over(w.rangeBetween(-(us - 1), 0)).cast("double") / F.count(
-        "price_usd"
-    ).over(w.rangeBetween(-(us - 1), 0))
-
-
-def _time_std(us: int):
-    return lambda w: F.coalesce(F.stddev_samp("price_usd").over(w.rangeBetween(-(us - 1), 0)), F.lit(0.0))
-
-
 def moving_average_days(silver: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Per row: mean and sample standard deviation over the trailing 7 and 30 days of time."""
-    d7, d30 = hours_to_micros(168), hours_to_micros(720)
-    cols = {
-        "ma_7d": _time_mean(d7),
-        "ma_30d": _time_mean(d30),
-        "volatility_7d": _time_std(d7),
-        "volatility_30d": _time_std(d30),
-    }
-    base = silver.select("coin", "extracted_at", "price_usd")
-    return with_trailing_time(base, cols, d30, rows_per_split=rows_per_split)
+    spans = {"d7": hours_to_micros(168), "d30": hours_to_micros(720)}
+    stats = trailing_time_stats(silver, "price_usd", spans, rows_per_split=rows_per_split)
+    return stats.select(
+        "coin",
+        "extracted_at",
+        "price_usd",
+        F.col("d7_mean").alias("ma_7d"),
+        F.col("d30_mean").alias("ma_30d"),
+        F.col("d7_std").alias("volatility_7d"),
+        F.col("d30_std").alias("volatility_30d"),
+    )
 
 
 def asof_price_grid(silver: DataFrame, step_hours: float = 12, origin="2023-01-01T00:00:00",

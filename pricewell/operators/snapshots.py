@@ -27,27 +27,47 @@ def parse_snapshots(snapshots: DataFrame, currency: str = "usd", extra: Sequence
     (array of entry structs), ``n_entries``, ``n_valid`` and ``fatal_reason``.
     Columns named in ``extra`` are carried along unchanged."""
     keep = [*ENVELOPE, *extra]
-    parsed = snapshots.select(*keep, F.try_parse_json("raw_json").alias("_v"))
-    objects = parsed.select(*keep, "_v", P.as_object(F.col("_v")).alias("_obj"))
+    if not snapshots.isStreaming:
+        snapshots = spread(snapshots)
+    parsed = snapshots.select(*keep, "raw_json", F.try_parse_json("raw_json").alias("_v"))
+    objects = parsed.select(*keep, "raw_json", "_v", P.as_object(F.col("_v")).alias("_obj"))
     typed = objects.select(
         *keep,
+        "raw_json",
         P.payload_kind(F.col("_v"), F.col("_obj")).alias("payload_kind"),
         F.coalesce(P.entries(F.col("_obj"), currency), F.array()).alias("entries"),
     )
+    fatal = P.snapshot_fatal_reason(F.col("payload_kind"), F.col("entries"))
     return typed.select(
         *keep,
         "payload_kind",
         "entries",
         F.size("entries").cast("long").alias("n_entries"),
         F.size(F.filter("entries", lambda e: e["valid"])).cast("long").alias("n_valid"),
-        P.snapshot_fatal_reason(F.col("payload_kind"), F.col("entries")).alias("fatal_reason"),
+        fatal.alias("fatal_reason"),
+        # The raw text travels on only for fatal snapshots, which are
+        # quarantined whole.
+        F.when(fatal.isNotNull(), F.col("raw_json")).alias("fatal_json"),
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core.
+
+    Landed files are few and large on a small cluster, and one file is one
+    task; with fewer input partitions than cores the rows are spread round
+    robin first.  Large inputs already have enough splits and are left as
+    they are, so nothing is shuffled at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def snapshot_status(parsed: DataFrame) -> DataFrame:
     """One row per distinct snapshot: envelope, payload kind, counts and fatal reason."""
     return parsed.select(
-        *ENVELOPE, "payload_kind", "n_entries", "n_valid", "fatal_reason"
+        *ENVELOPE, "payload_kind", "n_entries", "n_valid", "fatal_reason", "fatal_json"
     ).distinct()
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.timecols import utc_date
-from pricewell.operators.marts import ROLLING_COLUMNS, coin_metrics, daily_summary
+from pricewell.operators.marts import coin_metrics, daily_summary, with_rolling_columns
 from pricewell.operators.series import latest_rows, price_changes
-from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, with_trailing_rows
+from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT
 
 ROLLING_REACH = 30  # rows a rolling value looks at, itself included
 
@@ -71,5 +71,5 @@ def rolling_delta(silver: DataFrame, inserted: DataFrame,
         .drop("_rk")
     )
     scope = after.unionByName(before)
-    rolled = with_trailing_rows(scope, ROLLING_COLUMNS, ROLLING_REACH, rows_per_split=rows_per_split)
+    rolled = with_rolling_columns(scope, rows_per_split)
     return rolled.filter(F.col("extracted_at") >= F.col("_from")).drop("_from")

@@ -45,11 +45,12 @@ def _ts(run_ts) -> Column:
     return run_ts if isinstance(run_ts, Column) else ts_lit(run_ts)
 
 
-def seed_store(store: TableStore, quotes: DataFrame | None = None, latest_mart: DataFrame | None = None,
+def seed_store(store: TableStore, quotes: str | None = None, latest_mart: DataFrame | None = None,
                changes_mart: DataFrame | None = None) -> None:
-    """Import existing tables (silver and the two upserted marts) into ``store``."""
+    """Start ``store`` from existing tables: silver Parquet data at the path
+    ``quotes`` is adopted in place; the two upserted marts are copied in."""
     if quotes is not None:
-        store.write_batch("silver", quotes, "import", "extracted_at")
+        store.attach("silver", quotes)
     if latest_mart is not None:
         store.replace("latest_prices", latest_mart)
     if changes_mart is not None:
@@ -77,9 +78,10 @@ def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, bat
         _write_quarantine(store, snapshots, parsed, batch)
 
     before = store.read("silver", exclude_batch=batch)
-    inserted = inserted_rows(None, before, stamp, source, parsed=parsed).checkpoint()
-    store.write_batch("silver", inserted, batch, "extracted_at")
-    touched = touched_keys(None, stamp, parsed=parsed).checkpoint()
+    store.write_batch("silver", inserted_rows(None, before, stamp, source, parsed=parsed), batch, "extracted_at")
+    # The written batch is the materialised insert set.
+    inserted = store.read_batch("silver", batch)
+    touched = touched_keys(None, stamp, parsed=parsed)
     return BatchResult(batch, inserted, touched)
 
 
@@ -89,17 +91,9 @@ def _write_quarantine(store: TableStore, snapshots: DataFrame, parsed: DataFrame
 
     rejected = entries.filter(~F.col("valid")).select("snapshot_id", "coin", "reason", "received_at")
     store.write_batch("rejected_entries", rejected, batch, "received_at")
-    # Only fatal envelopes are joined back to their raw text, and copies of
-    # an envelope are collapsed after that join, on the few rows it keeps.
-    fatal_ids = status.filter(F.col("fatal_reason").isNotNull()).select(
-        "snapshot_id", F.col("fatal_reason").alias("reason")
-    )
-    fatal = (
-        snapshots.select("snapshot_id", "raw_json")
-        .join(fatal_ids, "snapshot_id")
-        .dropDuplicates(["snapshot_id"])
-        .join(status.select("snapshot_id", "feed", "extracted_at", "received_at"), "snapshot_id")
-        .select("snapshot_id", "feed", "extracted_at", "received_at", "reason", "raw_json")
+    fatal = status.filter(F.col("fatal_reason").isNotNull()).select(
+        "snapshot_id", "feed", "extracted_at", "received_at", F.col("fatal_reason").alias("reason"),
+        F.col("fatal_json").alias("raw_json"),
     )
     store.write_batch("fatal_snapshots", fatal, batch, "received_at")
     counts = status.select(

@@ -97,6 +97,23 @@ class TableStore:
         return int(row[0]) if row and row[0] is not None else 0
 
     # -- reading -------------------------------------------------------------
+    def attached(self, name: str) -> list[str]:
+        """Paths of existing Parquet data adopted into an append-only table."""
+        try:
+            log = self.spark.read.schema("path string").json(f"{self.path(name)}/_attached")
+            return sorted({r[0] for r in log.collect()})
+        except AnalysisException as err:
+            if _missing(err):
+                return []
+            raise
+
+    def attach(self, name: str, path: str) -> None:
+        """Adopt existing Parquet data (same columns) as part of an append-only
+        table, in place, without copying it."""
+        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(
+            f"{self.path(name)}/_attached"
+        )
+
     def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Current contents of a table; empty with its schema when never written.
 
@@ -107,13 +124,21 @@ class TableStore:
             df = self._read_parquet(self.path(name), schema, keep=[BATCH])
             if exclude_batch is not None:
                 df = df.filter(F.col(BATCH) != F.lit(exclude_batch))
-            return df.select(*schema.fieldNames())
+            df = df.select(*schema.fieldNames())
+            for path in self.attached(name):
+                df = df.unionByName(self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
+            return df
         version = self.current_version(name)
         if not version:
             return self.spark.createDataFrame([], schema)
         return self._read_parquet(f"{self.path(name)}/v={version:012d}", schema)
 
     # -- writing -------------------------------------------------------------
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """The rows one batch wrote to an append-only table."""
+        schema = SCHEMAS[name]
+        return self._read_parquet(f"{self.path(name)}/{BATCH}={batch}", schema)
+
     def write_batch(self, name: str, rows: DataFrame, batch: str, date_col: str) -> None:
         """Write one named batch of an append-only table, partitioned by the
         UTC month of ``date_col``.  Writing the same batch again replaces it,
