@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewell.functions import payload as P
 from pricewell.functions.timecols import hours_between, utc_date
+from pricewell.session import configure
 
 ENVELOPE = ["snapshot_id", "feed", "extracted_at", "received_at"]
 
@@ -26,6 +27,9 @@ def parse_snapshots(snapshots: DataFrame, currency: str = "usd", extra: Sequence
     """One row per landed row: envelope columns, ``payload_kind``, ``entries``
     (array of entry structs), ``n_entries``, ``n_valid`` and ``fatal_reason``.
     Columns named in ``extra`` are carried along unchanged."""
+    # Repeated keys must parse (last occurrence wins) and days are UTC; the
+    # setting is read when the expressions are analysed, so apply it first.
+    configure(snapshots.sparkSession)
     keep = [*ENVELOPE, *extra]
     if not snapshots.isStreaming:
         snapshots = spread(snapshots)
