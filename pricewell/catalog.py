@@ -69,7 +69,7 @@ def latest_prices_build(spark, folder):
     store = _store(spark, "latest_prices_build")
     refresh.seed_store(store, latest_mart=_t(spark, folder, "latest_mart"))
     updates = marts.latest_prices(_t(spark, folder, "quotes"), RUN_TS)
-    store.replace("latest_prices", marts.upsert(store.read("latest_prices"), updates, ["coin"]))
+    store.merge("latest_prices", updates, ["coin"])
     return store.read("latest_prices")
 
 
@@ -77,7 +77,7 @@ def daily_summary_build(spark, folder):
     """Upsert the per-day, per-coin summary of silver into the daily summary table."""
     store = _store(spark, "daily_summary_build")
     rows = marts.daily_summary(_t(spark, folder, "quotes"))
-    store.replace("daily_summary", marts.upsert(store.read("daily_summary"), rows, ["summary_date", "coin"]))
+    store.merge("daily_summary", rows, ["summary_date", "coin"])
     return store.read("daily_summary")
 
 
@@ -86,7 +86,7 @@ def price_changes_build(spark, folder):
     store = _store(spark, "price_changes_build")
     refresh.seed_store(store, changes_mart=_t(spark, folder, "changes_mart"))
     updates = marts.price_change_rows(_t(spark, folder, "quotes"), RUN_TS)
-    store.replace("price_changes", marts.upsert(store.read("price_changes"), updates, ["coin"]))
+    store.merge("price_changes", updates, ["coin"])
     return store.read("price_changes")
 
 
@@ -362,7 +362,7 @@ def daily_summary_delta(spark, folder):
     refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     result = refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
     delta = deltas.daily_summary_delta(store.read("silver"), result.touched)
-    store.replace("daily_summary", marts.upsert(store.read("daily_summary"), delta, ["summary_date", "coin"]))
+    store.merge("daily_summary", delta, ["summary_date", "coin"])
     return delta
 
 
@@ -372,5 +372,5 @@ def rolling_analytics_delta(spark, folder):
     refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     result = refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
     delta = deltas.rolling_delta(store.read("silver"), result.inserted)
-    store.replace("analytics", marts.upsert(store.read("analytics"), delta, ["coin", "extracted_at"]))
+    store.merge("analytics", delta, ["coin", "extracted_at"])
     return delta

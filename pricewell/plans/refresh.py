@@ -25,7 +25,6 @@ from pricewell.operators.marts import (
     latest_prices,
     price_change_rows,
     rolling_analytics,
-    upsert,
 )
 from pricewell.operators.silver import DEFAULT_SOURCE, inserted_rows, touched_keys
 from pricewell.operators.snapshots import parse_snapshots, snapshot_entries, snapshot_status
@@ -115,9 +114,9 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
     silver is empty, in which case the old rows stay.
     """
     silver = store.read("silver")
-    store.replace("latest_prices", upsert(store.read("latest_prices"), latest_prices(silver, run_ts), ["coin"]))
-    store.replace("daily_summary", upsert(store.read("daily_summary"), daily_summary(silver), ["summary_date", "coin"]))
-    store.replace("price_changes", upsert(store.read("price_changes"), price_change_rows(silver, run_ts), ["coin"]))
+    store.merge("latest_prices", latest_prices(silver, run_ts), ["coin"])
+    store.merge("daily_summary", daily_summary(silver), ["summary_date", "coin"])
+    store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
     store.replace("metrics", coin_metrics(silver))
     if not silver.isEmpty():
         store.replace("analytics", rolling_analytics(silver))
@@ -130,19 +129,11 @@ def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
     touched = result.touched
     coins = touched.select("coin").distinct()
     stamp = _ts(run_ts)
-    updates = deltas.latest_delta(silver, coins).withColumn("updated_at", stamp)
-    store.replace("latest_prices", upsert(store.read("latest_prices"), updates, ["coin"]))
-    store.replace(
-        "daily_summary",
-        upsert(store.read("daily_summary"), deltas.daily_summary_delta(silver, touched), ["summary_date", "coin"]),
-    )
-    changes = deltas.changes_delta(silver, coins).withColumn("updated_at", stamp)
-    store.replace("price_changes", upsert(store.read("price_changes"), changes, ["coin"]))
-    store.replace("metrics", upsert(store.read("metrics"), deltas.metrics_delta(silver, coins), ["coin"]))
-    store.replace(
-        "analytics",
-        upsert(store.read("analytics"), deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"]),
-    )
+    store.merge("latest_prices", deltas.latest_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
+    store.merge("daily_summary", deltas.daily_summary_delta(silver, touched), ["summary_date", "coin"])
+    store.merge("price_changes", deltas.changes_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
+    store.merge("metrics", deltas.metrics_delta(silver, coins), ["coin"])
+    store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])
 
 
 def medallion_refresh(spark: SparkSession, store: TableStore, snapshots: DataFrame, run_ts,

@@ -4,11 +4,14 @@
   its own batch folder, partitioned by the UTC month of its event time, so
   that reads of a time range prune folders while a folder still holds enough
   rows to make good files;
-* marts and analytics tables are rewritten whole on each refresh: a new
-  version folder is written next to the old one and becomes current only when
-  complete, so readers never see a half-written or truncated table (Parquet
-  cannot update in place, and a table cannot be overwritten while it is being
-  read).
+* the per-coin marts and metrics are rewritten whole: a new version folder
+  is written next to the old one and becomes current only when complete, so
+  readers never see a half-written or truncated table (Parquet cannot update
+  in place, and a table cannot be overwritten while it is being read);
+* the daily summary and rolling analytics grow with history, so they live in
+  one folder partitioned by UTC month and a merge overwrites only the months
+  it touches.  Their rows are always derivable from silver, so an
+  interrupted write is repaired by re-running the merge or a full refresh.
 
 One writer per table is assumed, as with a scheduled job.  Versions are
 named by a zero-padded sequence number that only grows, and the current one
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from pricewell.schemas import (
     ANALYTICS,
@@ -54,6 +57,18 @@ SCHEMAS: dict[str, StructType] = {
 # Tables written batch by batch and never rewritten.
 APPEND_ONLY = ("bronze", "silver", "validation_counts", "rejected_entries", "fatal_snapshots")
 
+# Derived tables that grow with history, kept in one folder partitioned by the
+# UTC month of the named column; a merge rewrites only the months it touches.
+PARTITIONED = {"daily_summary": "summary_date", "analytics": "extracted_at"}
+
+
+def _month(schema: StructType, column: str):
+    """UTC month (``yyyy-MM``) of a date or timestamp column."""
+    from pricewell.functions.timecols import utc_date
+
+    day = F.col(column) if isinstance(schema[column].dataType, DateType) else utc_date(column)
+    return F.date_format(day, "yyyy-MM")
+
 
 def _missing(err: Exception) -> bool:
     text = str(err)
@@ -128,6 +143,8 @@ class TableStore:
             for path in self.attached(name):
                 df = df.unionByName(self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
             return df
+        if name in PARTITIONED:
+            return self._read_parquet(f"{self.path(name)}/data", schema)
         version = self.current_version(name)
         if not version:
             return self.spark.createDataFrame([], schema)
@@ -151,10 +168,14 @@ class TableStore:
         out.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(f"{self.path(name)}/{BATCH}={batch}")
 
     def replace(self, name: str, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version of a rewritten table and return it.
-
-        ``rows`` may be computed from the current version: the old folder is
-        left untouched while the new one is written."""
+        """Replace the whole contents of a derived table.
+
+        ``rows`` may be computed from the current contents.  A versioned table
+        gets a new version folder and the old one is left untouched; a
+        month-partitioned table is rewritten from checkpointed rows."""
+        if name in PARTITIONED:
+            self._write_months(name, rows.checkpoint(), dynamic=False)
+            return 0
         version = self.current_version(name) + 1
         schema = SCHEMAS[name]
         rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path(name)}/v={version:012d}")
@@ -162,3 +183,33 @@ class TableStore:
             f"{self.path(name)}/_log"
         )
         return version
+
+    def merge(self, name: str, updates: DataFrame, keys: list[str]) -> None:
+        """Upsert ``updates`` by ``keys``: they replace rows with the same key,
+        other rows stay (last write wins).
+
+        A month-partitioned table rewrites only the months that the updates
+        fall in: the old rows of those months (found by partition pruning on a
+        broadcast list of months, which the calendar bounds) minus the replaced
+        keys, plus the updates.  Re-running a merge gives the same table."""
+        if name not in PARTITIONED:
+            current = self.read(name)
+            kept = current.join(updates.select(*keys), keys, "left_anti")
+            self.replace(name, kept.select(*updates.columns).unionByName(updates))
+            return
+        schema = SCHEMAS[name]
+        month = _month(schema, PARTITIONED[name])
+        months = updates.select(month.alias(DATE_PARTITION)).distinct()
+        old = self._read_parquet(f"{self.path(name)}/data", schema, keep=[DATE_PARTITION])
+        old = old.join(F.broadcast(months), DATE_PARTITION, "left_semi").select(*schema.fieldNames())
+        kept = old.join(updates.select(*keys), keys, "left_anti")
+        rows = kept.unionByName(updates.select(*schema.fieldNames())).checkpoint()
+        self._write_months(name, rows, dynamic=True)
+
+    def _write_months(self, name: str, rows: DataFrame, dynamic: bool) -> None:
+        schema = SCHEMAS[name]
+        out = rows.select(*schema.fieldNames()).withColumn(DATE_PARTITION, _month(schema, PARTITIONED[name]))
+        writer = out.write.mode("overwrite").partitionBy(DATE_PARTITION)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path(name)}/data")

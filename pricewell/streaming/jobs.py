@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewell.operators.marts import upsert
 from pricewell.operators.silver import DEFAULT_SOURCE, candidates
 from pricewell.operators.snapshots import counts_from_status, parse_snapshots
 from pricewell.plans import deltas
@@ -136,7 +135,7 @@ def stream_latest_prices(spark: SparkSession, store: TableStore, landing: str, c
         updates = batch.select(
             "coin", "_w.price_usd", "_w.extracted_at", F.current_timestamp().alias("updated_at")
         )
-        store.replace("latest_prices", upsert(store.read("latest_prices"), updates, ["coin"]))
+        store.merge("latest_prices", updates, ["coin"])
 
     query = (
         latest.writeStream.outputMode("update")
@@ -165,7 +164,7 @@ def stream_daily_summary(spark: SparkSession, store: TableStore, landing: str, c
         result = load_batch(spark, store, batch.drop(BATCH_TS), f"stream-{batch_id:012d}", run_us, source,
                             archive=False)
         summary = deltas.daily_summary_delta(store.read("silver"), result.touched)
-        store.replace("daily_summary", upsert(store.read("daily_summary"), summary, ["summary_date", "coin"]))
+        store.merge("daily_summary", summary, ["summary_date", "coin"])
 
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger)
