@@ -64,6 +64,11 @@ def silver_load(spark, folder):
     return store.read("silver")
 
 
+def insert_if_absent(spark, folder):
+    """The silver rows one load of the landed snapshots adds."""
+    return silver.inserted_rows(_t(spark, folder, "snapshots"), _t(spark, folder, "quotes"), RUN_TS, SOURCE)
+
+
 def latest_prices_build(spark, folder):
     """Upsert the newest silver price per coin into the latest-price mart."""
     store = _store(spark, "latest_prices_build")

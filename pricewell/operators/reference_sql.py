@@ -447,6 +447,11 @@ SELECT * FROM inserts
 
 MEDALLION_REFRESH = SILVER_LOAD
 
+INSERT_IF_ABSENT = f"""
+WITH {_INSERTS}
+SELECT * FROM inserts
+"""
+
 BRONZE_REPLAY = f"""
 WITH {_CANDIDATES}
 SELECT coin, price_usd, 'pricefeed' AS source, extracted_at, {RUN_TS} AS loaded_at FROM firsts
@@ -540,4 +545,5 @@ BY_QUERY = {
     "rolling_analytics_delta": ROLLING_ANALYTICS_DELTA,
     "lookback_prices": LOOKBACK_PRICES,
     "changes_mart_drift": CHANGES_MART_DRIFT,
+    "insert_if_absent": INSERT_IF_ABSENT,
 }

@@ -97,6 +97,15 @@ class TableStore:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         return df.select(*cols, *[F.col(k).cast("string").alias(k) for k in keep])
 
+    def _has_data(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path)
+        except AnalysisException as err:
+            if _missing(err):
+                return False
+            raise
+        return True
+
     def current_version(self, name: str) -> int:
         """Newest finished version of a rewritten table, 0 when never written.
 
@@ -198,6 +207,10 @@ class TableStore:
             self.replace(name, kept.select(*updates.columns).unionByName(updates))
             return
         schema = SCHEMAS[name]
+        if not self._has_data(f"{self.path(name)}/data"):
+            # Nothing to merge with: the updates are the table.
+            self._write_months(name, updates, dynamic=True)
+            return
         month = _month(schema, PARTITIONED[name])
         months = updates.select(month.alias(DATE_PARTITION)).distinct()
         old = self._read_parquet(f"{self.path(name)}/data", schema, keep=[DATE_PARTITION])
