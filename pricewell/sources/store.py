@@ -79,8 +79,12 @@ class TableStore:
     """Tables of the service under one root folder (local path or URI)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from pricewell.session import configure, shared_dir
+
+        self.spark = configure(spark)
         self.root = root.rstrip("/")
+        # Merges and loads checkpoint into the shared folder.
+        shared_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
