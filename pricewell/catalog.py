@@ -107,7 +107,7 @@ def rolling_analytics_refresh(spark, folder):
     store = _store(spark, "rolling_analytics_refresh")
     quotes = _t(spark, folder, "quotes")
     if not quotes.isEmpty():
-        store.replace("analytics", marts.rolling_analytics(quotes))
+        store.replace("analytics", marts.rolling_analytics(quotes), reads_itself=False)
     return store.read("analytics")
 
 

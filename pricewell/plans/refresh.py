@@ -119,7 +119,7 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
     store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
     store.replace("metrics", coin_metrics(silver))
     if not silver.isEmpty():
-        store.replace("analytics", rolling_analytics(silver))
+        store.replace("analytics", rolling_analytics(silver), reads_itself=False)
 
 
 def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:

@@ -180,14 +180,15 @@ class TableStore:
         out = rows.select(*schema.fieldNames()).withColumn(DATE_PARTITION, month)
         out.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(f"{self.path(name)}/{BATCH}={batch}")
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def replace(self, name: str, rows: DataFrame, reads_itself: bool = True) -> int:
         """Replace the whole contents of a derived table.
 
         ``rows`` may be computed from the current contents.  A versioned table
         gets a new version folder and the old one is left untouched; a
-        month-partitioned table is rewritten from checkpointed rows."""
+        month-partitioned table is rewritten in place, from checkpointed rows
+        unless the caller states that ``rows`` does not read the table."""
         if name in PARTITIONED:
-            self._write_months(name, rows.checkpoint(), dynamic=False)
+            self._write_months(name, rows.checkpoint() if reads_itself else rows, dynamic=False)
             return 0
         version = self.current_version(name) + 1
         schema = SCHEMAS[name]
