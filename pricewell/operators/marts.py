@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.numeric import exact_mean, sample_stddev, simple_return
-from pricewell.functions.timecols import MICROS_PER_HOUR, floor_time, hours_to_micros, ts_lit, utc_date
+from pricewell.functions.timecols import floor_time, hours_to_micros, ts_lit, utc_date
 from pricewell.operators.ordering import with_positions
 from pricewell.operators.series import latest_rows, price_changes
 from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, with_trailing_rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pricewell.functions.numeric import exact_mean, percent_change, sample_stddev, simple_return
+from pricewell.functions.numeric import exact_mean, percent_change, simple_return
 from pricewell.functions.timecols import (
     MICROS_PER_HOUR,
     floor_micros,

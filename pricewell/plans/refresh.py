@@ -122,6 +122,12 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
         store.replace("analytics", rolling_analytics(silver), reads_itself=False)
 
 
+def derived_built(store: TableStore) -> bool:
+    """Whether the derived tables were ever built in ``store`` (every build
+    writes a metrics version, even over empty silver)."""
+    return store.current_version("metrics") > 0
+
+
 def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
     """Bring the derived tables up to date after one batch, recomputing only
     the keys it touched.  Equal to ``rebuild_derived`` over the same silver."""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewell.operators.silver import DEFAULT_SOURCE, candidates
 from pricewell.operators.snapshots import counts_from_status, parse_snapshots
 from pricewell.plans import deltas
-from pricewell.plans.refresh import apply_deltas, load_batch
+from pricewell.plans.refresh import apply_deltas, derived_built, load_batch, rebuild_derived
 from pricewell.schemas import SNAPSHOTS
 from pricewell.session import configure, shared_dir
 from pricewell.sources.store import TableStore
@@ -56,7 +56,9 @@ def incremental_refresh(spark: SparkSession, store: TableStore, landing: str, ch
 
     Each micro-batch is one named batch of ``load_batch`` (retry-safe by
     construction), followed by the delta maintenance of the derived tables
-    for the (coin, day) pairs it touched.  Runs until the folder is drained.
+    for the (coin, day) pairs it touched.  When the store's derived tables
+    were never built, the first batch builds them from all of silver
+    instead.  Runs until the folder is drained.
     """
     shared_dir(spark)
 
@@ -66,7 +68,10 @@ def incremental_refresh(spark: SparkSession, store: TableStore, landing: str, ch
             return
         snapshots = batch.drop(BATCH_TS)
         result = load_batch(spark, store, snapshots, f"stream-{batch_id:012d}", run_us, source)
-        apply_deltas(store, result, run_us)
+        if derived_built(store):
+            apply_deltas(store, result, run_us)
+        else:
+            rebuild_derived(store, run_us)
 
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger)

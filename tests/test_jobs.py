@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
 from helpers import by_key, rows, silver, snapshots, ts
 from pricewell.operators import marts
@@ -114,7 +114,8 @@ def _land(parts, landing, upto):
             part.coalesce(1).write.parquet(target)
 
 
-def test_incremental_equals_batch_after_restart(spark, scratch_dir):
+@pytest.mark.parametrize("prebuilt", [True, False])
+def test_incremental_equals_batch_after_restart(spark, scratch_dir, prebuilt):
     parts = _stream_inputs(spark)
     landing = os.path.join(scratch_dir, "landing")
     base = silver(spark, [("alpha", "2023-12-31 12:00:00", 95), ("zeta", "2023-12-31 00:00:00", 1)])
@@ -123,7 +124,10 @@ def test_incremental_equals_batch_after_restart(spark, scratch_dir):
 
     inc = TableStore(spark, os.path.join(scratch_dir, "inc"))
     refresh.seed_store(inc, base_path)
-    refresh.rebuild_derived(inc, RUN)
+    if prebuilt:
+        # derived tables already built: every batch is applied as a delta;
+        # otherwise the first batch builds them
+        refresh.rebuild_derived(inc, RUN)
     ckpt = os.path.join(scratch_dir, "ckpt")
     _land(parts, landing, 1)
     jobs.incremental_refresh(spark, inc, landing + "/*", ckpt, max_files_per_trigger=1)
