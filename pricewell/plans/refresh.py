@@ -26,7 +26,7 @@ from pricewell.operators.marts import (
     price_change_rows,
     rolling_analytics,
 )
-from pricewell.operators.silver import DEFAULT_SOURCE, inserted_rows, touched_keys
+from pricewell.operators.silver import DEFAULT_SOURCE, inserted_rows, stamp_dates, touched_keys
 from pricewell.operators.snapshots import parse_snapshots, snapshot_entries, snapshot_status
 from pricewell.plans import deltas
 from pricewell.session import configure, shared_dir
@@ -76,7 +76,10 @@ def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, bat
         store.write_batch("bronze", snapshots.withColumn("loaded_at", stamp), batch, "received_at")
         _write_quarantine(store, snapshots, parsed, batch)
 
-    before = store.read("silver", exclude_batch=batch)
+    # Only the months the batch's stamps fall in can hold its keys; the list
+    # is bounded by the calendar and prunes silver's month folders.
+    months = [r[0] for r in stamp_dates(parsed, stamp).select(F.date_format("_date", "yyyy-MM")).distinct().collect()]
+    before = store.read("silver", exclude_batch=batch, months=months, month_of="extracted_at")
     store.write_batch("silver", inserted_rows(None, before, stamp, source, parsed=parsed), batch, "extracted_at")
     # The written batch is the materialised insert set.
     inserted = store.read_batch("silver", batch)

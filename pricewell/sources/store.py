@@ -142,19 +142,27 @@ class TableStore:
             f"{self.path(name)}/_attached"
         )
 
-    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+    def read(self, name: str, exclude_batch: str | None = None, months: list[str] | None = None,
+             month_of: str | None = None) -> DataFrame:
         """Current contents of a table; empty with its schema when never written.
 
         For an append-only table, ``exclude_batch`` leaves out one batch, so a
-        retried batch is computed against the table as it was before it."""
+        retried batch is computed against the table as it was before it, and
+        ``months`` (``yyyy-MM`` of the column ``month_of`` that the table is
+        partitioned by) keeps only those month folders."""
         schema = SCHEMAS[name]
         if name in APPEND_ONLY:
-            df = self._read_parquet(self.path(name), schema, keep=[BATCH])
+            df = self._read_parquet(self.path(name), schema, keep=[BATCH, DATE_PARTITION])
             if exclude_batch is not None:
                 df = df.filter(F.col(BATCH) != F.lit(exclude_batch))
+            if months is not None:
+                df = df.filter(F.col(DATE_PARTITION).isin(months))
             df = df.select(*schema.fieldNames())
             for path in self.attached(name):
-                df = df.unionByName(self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
+                extra = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+                if months is not None:
+                    extra = extra.filter(_month(schema, month_of).isin(months))
+                df = df.unionByName(extra)
             return df
         if name in PARTITIONED:
             return self._read_parquet(f"{self.path(name)}/data", schema)
