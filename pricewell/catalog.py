@@ -216,14 +216,14 @@ def select_watchlist(spark, folder):
 def rejected_rows(spark, folder):
     """Quarantine invalid entries with their reason; returns the quarantine."""
     store = _store(spark, "rejected_rows")
-    refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
+    refresh.quarantine_batch(spark, store, _t(spark, folder, "snapshots"), "run-1")
     return store.read("rejected_entries").select("snapshot_id", "coin", "reason")
 
 
 def fatal_snapshots(spark, folder):
     """Quarantine snapshots that must load nothing, raw text kept; returns them."""
     store = _store(spark, "fatal_snapshots")
-    refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
+    refresh.quarantine_batch(spark, store, _t(spark, folder, "snapshots"), "run-1")
     return store.read("fatal_snapshots").select("snapshot_id", "feed", "extracted_at", "reason")
 
 

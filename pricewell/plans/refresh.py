@@ -87,6 +87,14 @@ def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, bat
     return BatchResult(batch, inserted, touched)
 
 
+def quarantine_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, batch: str) -> None:
+    """Write only the quarantine of one batch: rejected entries, fatal
+    snapshots with their raw text, and per-snapshot validation counts."""
+    configure(spark)
+    parsed = parse_snapshots(snapshots).checkpoint()
+    _write_quarantine(store, snapshots, parsed, batch)
+
+
 def _write_quarantine(store: TableStore, snapshots: DataFrame, parsed: DataFrame, batch: str) -> None:
     entries = snapshot_entries(parsed)
     status = snapshot_status(parsed)
