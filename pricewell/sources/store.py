@@ -1,25 +1,31 @@
 """Where the service keeps its tables, and how each kind of table is written.
 
-* bronze, silver and the quarantine tables are append-only: each load writes
-  its own batch folder, partitioned by the UTC month of its event time, so
-  that reads of a time range prune folders while a folder still holds enough
-  rows to make good files;
-* the per-coin marts and metrics are rewritten whole: a new version folder
-  is written next to the old one and becomes current only when complete, so
-  readers never see a half-written or truncated table (Parquet cannot update
-  in place, and a table cannot be overwritten while it is being read);
-* the daily summary and rolling analytics grow with history, so they live in
-  one folder partitioned by UTC month and a merge overwrites only the months
-  it touches.  Their rows are always derivable from silver, so an
-  interrupted write is repaired by re-running the merge or a full refresh.
-
-One writer per table is assumed, as with a scheduled job.  Versions are
-named by a zero-padded sequence number that only grows, and the current one
-is the highest recorded in the table's small commit log.
+Nothing is ever overwritten or deleted.  Every write goes to a new folder
+with a unique name, and becomes part of the table only when a line naming it
+is appended to the table's commit log (``_log``, small JSON files written
+through Spark).  Readers follow the log, so they never see a half-written
+folder, and a retried write simply supersedes the earlier attempt.
+
+* bronze, silver and the quarantine tables are append-only: each load is a
+  named batch, written partitioned by the UTC month of its event time so that
+  reads of a time range prune folders.  Writing a batch name again (a retry)
+  replaces that batch's earlier attempt in the log, so rows never double.
+* the per-coin marts and metrics are small: each write is a whole new
+  version.
+* the daily summary and rolling analytics grow with history, so they are
+  tracked per UTC month: a merge writes new folders only for the months it
+  touches and the log points those months at them; a replace starts a new
+  generation of all months.
+
+One writer per table is assumed, as with a scheduled job.  Superseded folders
+stay where they are; removing them is left to the storage's own retention.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +36,12 @@ from pricewell.schemas import (
     BRONZE,
     CHANGES_MART,
     DAILY_SUMMARY,
+    FATAL,
     LATEST_MART,
     METRICS,
+    REJECTED,
     SILVER,
     VALIDATION_COUNTS,
-    REJECTED,
-    FATAL,
 )
 
 DATE_PARTITION = "event_month"
@@ -57,10 +63,11 @@ SCHEMAS: dict[str, StructType] = {
 # Tables written batch by batch and never rewritten.
 APPEND_ONLY = ("bronze", "silver", "validation_counts", "rejected_entries", "fatal_snapshots")
 
-# Derived tables that grow with history, kept in one folder partitioned by the
-# UTC month of the named column; a merge rewrites only the months it touches.
+# Derived tables that grow with history, tracked per UTC month of the named column.
 PARTITIONED = {"daily_summary": "summary_date", "analytics": "extracted_at"}
 
+LOG_SCHEMA = "seq long, kind string, batch string, folder string, month string, full boolean"
+
 
 def _month(schema: StructType, column: str):
     """UTC month (``yyyy-MM``) of a date or timestamp column."""
@@ -75,6 +82,11 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+def _empty(spark: SparkSession, schema: StructType, extra: list[str] = ()) -> DataFrame:
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields] + [(k, "string") for k in extra]
+    return spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in fields))
+
+
 class TableStore:
     """Tables of the service under one root folder (local path or URI)."""
 
@@ -83,64 +95,81 @@ class TableStore:
 
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        # Each table's log, read once per store and kept current by _commit
+        # (one writer per table).
+        self._logs: dict[str, list] = {}
         # Merges and loads checkpoint into the shared folder.
         shared_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read_parquet(self, path: str, schema: StructType, keep: list[str] = ()) -> DataFrame:
-        try:
-            df = self.spark.read.option("basePath", path).parquet(path)
-        except AnalysisException as err:
-            if _missing(err):
-                fields = [(f.name, f.dataType.simpleString()) for f in schema.fields] + [(k, "string") for k in keep]
-                ddl = ", ".join(f"`{n}` {t}" for n, t in fields)
-                return self.spark.createDataFrame([], ddl)
-            raise
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        return df.select(*cols, *[F.col(k).cast("string").alias(k) for k in keep])
-
-    def _has_data(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path)
-        except AnalysisException as err:
-            if _missing(err):
-                return False
-            raise
-        return True
+    # -- commit log ------------------------------------------------------------
+    def _commit(self, name: str, records: list[dict]) -> None:
+        seq = time.time_ns() // 1000
+        rows = [
+            (seq, r["kind"], r.get("batch"), r.get("folder"), r.get("month"), bool(r.get("full", False)))
+            for r in records
+        ]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.path(name)}/_log")
+        fields = ("seq", "kind", "batch", "folder", "month", "full")
+        self._logs[name] = self._log(name) + [dict(zip(fields, row)) for row in rows]
+
+    def _log(self, name: str) -> list:
+        if name not in self._logs:
+            try:
+                entries = [r.asDict() for r in self.spark.read.schema(LOG_SCHEMA).json(f"{self.path(name)}/_log").collect()]
+            except AnalysisException as err:
+                if not _missing(err):
+                    raise
+                entries = []
+            self._logs[name] = sorted(entries, key=lambda r: r["seq"])
+        return self._logs[name]
 
     def current_version(self, name: str) -> int:
-        """Newest finished version of a rewritten table, 0 when never written.
-
-        Each finished version appends one line to the table's ``_log``; a
-        version folder without its line is an interrupted write and ignored."""
-        try:
-            log = self.spark.read.schema("version long").json(f"{self.path(name)}/_log")
-            row = log.agg(F.max("version")).first()
-        except AnalysisException as err:
-            if _missing(err):
-                return 0
-            raise
-        return int(row[0]) if row and row[0] is not None else 0
+        """Number of versions written of a whole-table derived table (0: never)."""
+        return sum(1 for r in self._log(name) if r["kind"] == "version")
 
     # -- reading -------------------------------------------------------------
+    def _read_folders(self, base: str, folders: list[str], schema: StructType, keep: list[str] = ()) -> DataFrame:
+        if not folders:
+            return _empty(self.spark, schema, list(keep))
+        # Partition columns are discovered from the folder names; a batch that
+        # wrote no rows has no files and contributes nothing.
+        df = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        extra = [F.col(k).cast("string").alias(k) if k in df.columns else F.lit(None).cast("string").alias(k)
+                 for k in keep]
+        return df.select(*schema.fieldNames(), *extra)
+
+    def _batches(self, name: str) -> dict[str, str]:
+        """Current folder of every committed batch (the latest attempt wins)."""
+        current = {}
+        for r in self._log(name):
+            if r["kind"] == "batch":
+                current[r["batch"]] = r["folder"]
+        return current
+
+    def _months(self, name: str) -> dict[str, str]:
+        """Current folder of every month of a month-tracked table."""
+        entries = [r for r in self._log(name) if r["kind"] == "months"]
+        full = [r["seq"] for r in entries if r["full"]]
+        start = max(full) if full else None
+        current = {}
+        for r in entries:
+            if start is not None and r["seq"] < start:
+                continue
+            if r["month"] is not None:
+                current[r["month"]] = r["folder"]
+        return current
+
     def attached(self, name: str) -> list[str]:
         """Paths of existing Parquet data adopted into an append-only table."""
-        try:
-            log = self.spark.read.schema("path string").json(f"{self.path(name)}/_attached")
-            return sorted({r[0] for r in log.collect()})
-        except AnalysisException as err:
-            if _missing(err):
-                return []
-            raise
+        return sorted({r["folder"] for r in self._log(name) if r["kind"] == "attach"})
 
     def attach(self, name: str, path: str) -> None:
         """Adopt existing Parquet data (same columns) as part of an append-only
         table, in place, without copying it."""
-        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(
-            f"{self.path(name)}/_attached"
-        )
+        self._commit(name, [{"kind": "attach", "folder": path}])
 
     def read(self, name: str, exclude_batch: str | None = None, months: list[str] | None = None,
              month_of: str | None = None) -> DataFrame:
@@ -152,9 +181,8 @@ class TableStore:
         partitioned by) keeps only those month folders."""
         schema = SCHEMAS[name]
         if name in APPEND_ONLY:
-            df = self._read_parquet(self.path(name), schema, keep=[BATCH, DATE_PARTITION])
-            if exclude_batch is not None:
-                df = df.filter(F.col(BATCH) != F.lit(exclude_batch))
+            folders = [f for b, f in sorted(self._batches(name).items()) if b != exclude_batch]
+            df = self._read_folders(self.path(name), folders, schema, keep=[DATE_PARTITION])
             if months is not None:
                 df = df.filter(F.col(DATE_PARTITION).isin(months))
             df = df.select(*schema.fieldNames())
@@ -165,77 +193,87 @@ class TableStore:
                 df = df.unionByName(extra)
             return df
         if name in PARTITIONED:
-            return self._read_parquet(f"{self.path(name)}/data", schema)
-        version = self.current_version(name)
-        if not version:
-            return self.spark.createDataFrame([], schema)
-        return self._read_parquet(f"{self.path(name)}/v={version:012d}", schema)
+            folders = [f"{folder}/{DATE_PARTITION}={m}" for m, folder in sorted(self._months(name).items())
+                       if months is None or m in months]
+            return self._read_folders(f"{self.path(name)}/data", folders, schema)
+        versions = [r["folder"] for r in self._log(name) if r["kind"] == "version"]
+        return self._read_folders(self.path(name), versions[-1:], schema)
 
-    # -- writing -------------------------------------------------------------
     def read_batch(self, name: str, batch: str) -> DataFrame:
         """The rows one batch wrote to an append-only table."""
-        schema = SCHEMAS[name]
-        return self._read_parquet(f"{self.path(name)}/{BATCH}={batch}", schema)
+        folder = self._batches(name).get(batch)
+        return self._read_folders(self.path(name), [folder] if folder else [], SCHEMAS[name])
 
+    # -- writing -------------------------------------------------------------
     def write_batch(self, name: str, rows: DataFrame, batch: str, date_col: str) -> None:
         """Write one named batch of an append-only table, partitioned by the
-        UTC month of ``date_col``.  Writing the same batch again replaces it,
-        so a retried batch never adds its rows twice; a new batch name adds."""
+        UTC month of ``date_col``.  Writing the same batch again supersedes the
+        earlier attempt, so a retried batch never adds its rows twice; a new
+        batch name adds."""
         from pricewell.functions.timecols import utc_date
 
         schema = SCHEMAS[name]
         month = F.date_format(utc_date(date_col), "yyyy-MM")
         out = rows.select(*schema.fieldNames()).withColumn(DATE_PARTITION, month)
-        out.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(f"{self.path(name)}/{BATCH}={batch}")
+        folder = f"{BATCH}={batch}/attempt={uuid.uuid4().hex}"
+        out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(f"{self.path(name)}/{folder}")
+        self._commit(name, [{"kind": "batch", "batch": batch, "folder": folder}])
 
-    def replace(self, name: str, rows: DataFrame, reads_itself: bool = True) -> int:
-        """Replace the whole contents of a derived table.
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace the whole contents of a derived table with ``rows``.
 
-        ``rows`` may be computed from the current contents.  A versioned table
-        gets a new version folder and the old one is left untouched; a
-        month-partitioned table is rewritten in place, from checkpointed rows
-        unless the caller states that ``rows`` does not read the table."""
-        if name in PARTITIONED:
-            self._write_months(name, rows.checkpoint() if reads_itself else rows, dynamic=False)
-            return 0
-        version = self.current_version(name) + 1
+        ``rows`` may be computed from the current contents: the new folders
+        are separate from the ones being read."""
         schema = SCHEMAS[name]
-        rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path(name)}/v={version:012d}")
-        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(
-            f"{self.path(name)}/_log"
-        )
-        return version
+        if name in PARTITIONED:
+            self._write_months(name, rows, full=True)
+            return
+        folder = f"v={uuid.uuid4().hex}"
+        rows.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+        self._commit(name, [{"kind": "version", "folder": folder}])
 
     def merge(self, name: str, updates: DataFrame, keys: list[str]) -> None:
         """Upsert ``updates`` by ``keys``: they replace rows with the same key,
         other rows stay (last write wins).
 
-        A month-partitioned table rewrites only the months that the updates
-        fall in: the old rows of those months (found by partition pruning on a
-        broadcast list of months, which the calendar bounds) minus the replaced
-        keys, plus the updates.  Re-running a merge gives the same table."""
+        A month-tracked table rewrites only the months that the updates fall
+        in: the old rows of those months minus the replaced keys, plus the
+        updates.  Re-running a merge gives the same table."""
+        schema = SCHEMAS[name]
         if name not in PARTITIONED:
             current = self.read(name)
             kept = current.join(updates.select(*keys), keys, "left_anti")
             self.replace(name, kept.select(*updates.columns).unionByName(updates))
             return
-        schema = SCHEMAS[name]
-        if not self._has_data(f"{self.path(name)}/data"):
-            # Nothing to merge with: the updates are the table.
-            self._write_months(name, updates, dynamic=True)
+        updates = updates.select(*schema.fieldNames()).checkpoint()
+        months = [r[0] for r in updates.select(_month(schema, PARTITIONED[name])).distinct().collect()]
+        if not months:
             return
-        month = _month(schema, PARTITIONED[name])
-        months = updates.select(month.alias(DATE_PARTITION)).distinct()
-        old = self._read_parquet(f"{self.path(name)}/data", schema, keep=[DATE_PARTITION])
-        old = old.join(F.broadcast(months), DATE_PARTITION, "left_semi").select(*schema.fieldNames())
+        old = self.read(name, months=months)
         kept = old.join(updates.select(*keys), keys, "left_anti")
-        rows = kept.unionByName(updates.select(*schema.fieldNames())).checkpoint()
-        self._write_months(name, rows, dynamic=True)
+        self._write_months(name, kept.unionByName(updates), full=False, months=months)
+
+    def _written_months(self, folder: str) -> list[str]:
+        """Months present in a freshly written folder, from its file names
+        (a listing, no job); bounded by the calendar."""
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException as err:
+            if _missing(err):
+                return []
+            raise
+        marker = f"/{DATE_PARTITION}="
+        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 
-    def _write_months(self, name: str, rows: DataFrame, dynamic: bool) -> None:
+    def _write_months(self, name: str, rows: DataFrame, full: bool, months: list[str] | None = None) -> None:
         schema = SCHEMAS[name]
         out = rows.select(*schema.fieldNames()).withColumn(DATE_PARTITION, _month(schema, PARTITIONED[name]))
-        writer = out.write.mode("overwrite").partitionBy(DATE_PARTITION)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.path(name)}/data")
+        folder = f"gen={uuid.uuid4().hex}"
+        target = f"{self.path(name)}/data/{folder}"
+        out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target)
+        if months is None:
+            months = self._written_months(target)
+        records = [{"kind": "months", "folder": folder, "month": m, "full": full} for m in months]
+        if full and not records:
+            records = [{"kind": "months", "folder": folder, "month": None, "full": True}]
+        self._commit(name, records)
