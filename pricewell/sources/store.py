@@ -245,6 +245,10 @@ class TableStore:
             kept = current.join(updates.select(*keys), keys, "left_anti")
             self.replace(name, kept.select(*updates.columns).unionByName(updates))
             return
+        if not self._months(name):
+            # Nothing to merge with yet: the updates are the table.
+            self._write_months(name, updates, full=True)
+            return
         updates = updates.select(*schema.fieldNames()).checkpoint()
         months = [r[0] for r in updates.select(_month(schema, PARTITIONED[name])).distinct().collect()]
         if not months:
