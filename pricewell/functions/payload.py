@@ -27,8 +27,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewell.functions.timecols import col_of
-
 # Largest price silver can hold is below 10^12 (decimal(20,8)).
 PRICE_LIMIT = "1000000000000"
 NUMERIC_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -46,11 +44,6 @@ def member_path(currency: str) -> str:
     return f"$['{currency}']"
 
 
-def payload_object(raw) -> Column:
-    """The payload as ``map<string, variant>``; NULL unless it is a JSON object."""
-    return F.try_variant_get(F.try_parse_json(col_of(raw)), "$", "map<string,variant>")
-
-
 def as_object(parsed: Column) -> Column:
     """A parsed payload as ``map<string, variant>``; NULL unless it is an object."""
     return F.try_variant_get(parsed, "$", "map<string,variant>")

@@ -62,10 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     task; with fewer input partitions than cores the rows are spread round
     robin first.  Large inputs already have enough splits and are left as
     they are, so nothing is shuffled at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read as they are.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def snapshot_status(parsed: DataFrame) -> DataFrame:
