@@ -364,7 +364,7 @@ def daily_summary_delta(spark, folder):
     store = _store(spark, "daily_summary_delta")
     refresh.seed_store(store, quotes=table_path(folder, "quotes"))
     result = refresh.load_batch(spark, store, _t(spark, folder, "snapshots"), "run-1", RUN_TS, SOURCE)
-    delta = deltas.daily_summary_delta(store.read("silver"), result.touched)
+    delta = refresh.daily_summary_updates(store, result.touched)
     store.merge("daily_summary", delta, ["summary_date", "coin"])
     return delta
 

@@ -133,6 +133,15 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
         store.replace("analytics", rolling_analytics(silver))
 
 
+def daily_summary_updates(store: TableStore, touched: DataFrame) -> DataFrame:
+    """Daily summary rows of the touched (coin, summary_date) pairs over the
+    store's silver.  Only silver's folders for the touched months are read;
+    the month list is bounded by the calendar."""
+    months = [r[0] for r in touched.select(F.date_format("summary_date", "yyyy-MM")).distinct().collect()]
+    days = store.read("silver", months=months, month_of="extracted_at")
+    return deltas.daily_summary_delta(days, touched)
+
+
 def derived_built(store: TableStore) -> bool:
     """Whether the derived tables were ever built in ``store`` (every build
     writes a metrics version, even over empty silver)."""
@@ -147,7 +156,7 @@ def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
     coins = touched.select("coin").distinct()
     stamp = _ts(run_ts)
     store.merge("latest_prices", deltas.latest_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
-    store.merge("daily_summary", deltas.daily_summary_delta(silver, touched), ["summary_date", "coin"])
+    store.merge("daily_summary", daily_summary_updates(store, touched), ["summary_date", "coin"])
     store.merge("price_changes", deltas.changes_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
     store.merge("metrics", deltas.metrics_delta(silver, coins), ["coin"])
     store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])

@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewell.operators.silver import DEFAULT_SOURCE, candidates
 from pricewell.operators.snapshots import counts_from_status, parse_snapshots
-from pricewell.plans import deltas
-from pricewell.plans.refresh import apply_deltas, derived_built, load_batch, rebuild_derived
+from pricewell.plans.refresh import apply_deltas, daily_summary_updates, derived_built, load_batch, rebuild_derived
 from pricewell.schemas import SNAPSHOTS
 from pricewell.session import configure, shared_dir
 from pricewell.sources.store import TableStore
@@ -168,8 +167,7 @@ def stream_daily_summary(spark: SparkSession, store: TableStore, landing: str, c
             return
         result = load_batch(spark, store, batch.drop(BATCH_TS), f"stream-{batch_id:012d}", run_us, source,
                             archive=False)
-        summary = deltas.daily_summary_delta(store.read("silver"), result.touched)
-        store.merge("daily_summary", summary, ["summary_date", "coin"])
+        store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
 
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger)
