@@ -106,7 +106,9 @@ class TableStore:
 
     # -- commit log ------------------------------------------------------------
     def _commit(self, name: str, records: list[dict]) -> None:
-        seq = time.time_ns() // 1000
+        # Strictly increasing even if the clock steps back.
+        previous = [r["seq"] for r in self._log(name)]
+        seq = max([time.time_ns() // 1000] + [s + 1 for s in previous])
         rows = [
             (seq, r["kind"], r.get("batch"), r.get("folder"), r.get("month"), bool(r.get("full", False)))
             for r in records
