@@ -26,7 +26,7 @@ def test_means_round_half_away_from_zero_exactly(spark, groups):
     got = {r["coin"]: r["avg_price"] for r in marts.coin_metrics(silver(spark, rows)).collect()}
     for g, prices in enumerate(groups):
         with localcontext() as ctx:
-            ctx.prec = 80  # enough digits that the quotient is exact before rounding
+            ctx.prec = 80  # far more digits than rounding to 8 places needs
             exact = (sum(prices) / Decimal(len(prices))).quantize(Decimal("0.00000001"), rounding=ROUND_HALF_UP)
         # the same mean on integer units of 1e-8, rounded half up
         num, den = sum(int(p * 10**8) for p in prices), len(prices)
