@@ -129,3 +129,26 @@ def test_watchlist_selection(spark, landed):
     picked = P.select_watchlist(landed, watch, "usd").collect()
     assert {r["coin"] for r in picked} == {"alpha"}
     assert len(picked) == len({r["snapshot_id"] for r in picked})
+
+
+def test_json_lines_landing(spark, scratch_dir):
+    import json
+    import os
+
+    from pricewell.sources.tables import read_snapshots
+
+    # made-up envelopes: one with the payload as text, one with it nested
+    lines = [
+        {"snapshot_id": 1, "feed": "batch-000", "extracted_at": "2024-01-01T00:00:00Z",
+         "received_at": "2024-01-01T00:01:00Z", "raw_json": '{"alpha":{"usd":1.5}}'},
+        {"snapshot_id": 2, "feed": "fast", "extracted_at": None,
+         "received_at": "2024-01-01T00:02:00Z", "raw_json": {"beta": {"usd": 2}}},
+    ]
+    path = os.path.join(scratch_dir, "landed.jsonl")
+    with open(path, "w") as out:
+        out.write("\n".join(json.dumps(line) for line in lines))
+    landed = read_snapshots(spark, path, fmt="json")
+    flat = by_key(P.flatten_snapshot(landed), "snapshot_id", "coin")
+    assert flat[(1, "alpha")]["price"] == Decimal("1.5")
+    assert flat[(2, "beta")]["price"] == Decimal(2)
+    assert landed.filter("extracted_at IS NULL").count() == 1
