@@ -48,12 +48,13 @@ def seed_store(store: TableStore, quotes: str | None = None, latest_mart: DataFr
                changes_mart: DataFrame | None = None) -> None:
     """Start ``store`` from existing tables: silver Parquet data at the path
     ``quotes`` is adopted in place; the two upserted marts are copied in."""
-    if quotes is not None:
-        store.attach("silver", quotes)
-    if latest_mart is not None:
-        store.replace("latest_prices", latest_mart)
-    if changes_mart is not None:
-        store.replace("price_changes", changes_mart)
+    with store.transaction():
+        if quotes is not None:
+            store.attach("silver", quotes)
+        if latest_mart is not None:
+            store.replace("latest_prices", latest_mart)
+        if changes_mart is not None:
+            store.replace("price_changes", changes_mart)
 
 
 def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, batch: str, run_ts,
@@ -68,31 +69,33 @@ def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, bat
     """
     configure(spark)
     shared_dir(spark)
-    stamp = _ts(run_ts)
-    # Parsed once and checkpointed: silver, quarantine, counts and touched
-    # keys all read it.
-    parsed = parse_snapshots(snapshots).checkpoint()
-    if archive:
-        store.write_batch("bronze", snapshots.withColumn("loaded_at", stamp), batch, "received_at")
-        _write_quarantine(store, snapshots, parsed, batch)
-
-    # Only the months the batch's stamps fall in can hold its keys; the list
-    # is bounded by the calendar and prunes silver's month folders.
-    months = [r[0] for r in stamp_dates(parsed, stamp).select(F.date_format("_date", "yyyy-MM")).distinct().collect()]
-    before = store.read("silver", exclude_batch=batch, months=months, month_of="extracted_at")
-    store.write_batch("silver", inserted_rows(None, before, stamp, source, parsed=parsed), batch, "extracted_at")
-    # The written batch is the materialised insert set.
-    inserted = store.read_batch("silver", batch)
-    touched = touched_keys(None, stamp, parsed=parsed)
-    return BatchResult(batch, inserted, touched)
+    with store.transaction():
+        stamp = _ts(run_ts)
+        # Parsed once and checkpointed: silver, quarantine, counts and touched
+        # keys all read it.
+        parsed = parse_snapshots(snapshots).checkpoint()
+        if archive:
+            store.write_batch("bronze", snapshots.withColumn("loaded_at", stamp), batch, "received_at")
+            _write_quarantine(store, snapshots, parsed, batch)
+
+        # Only the months the batch's stamps fall in can hold its keys; the list
+        # is bounded by the calendar and prunes silver's month folders.
+        months = [r[0] for r in stamp_dates(parsed, stamp).select(F.date_format("_date", "yyyy-MM")).distinct().collect()]
+        before = store.read("silver", exclude_batch=batch, months=months, month_of="extracted_at")
+        store.write_batch("silver", inserted_rows(None, before, stamp, source, parsed=parsed), batch, "extracted_at")
+        # The written batch is the materialised insert set.
+        inserted = store.read_batch("silver", batch)
+        touched = touched_keys(None, stamp, parsed=parsed)
+        return BatchResult(batch, inserted, touched)
 
 
 def quarantine_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, batch: str) -> None:
     """Write only the quarantine of one batch: rejected entries, fatal
     snapshots with their raw text, and per-snapshot validation counts."""
     configure(spark)
-    parsed = parse_snapshots(snapshots).checkpoint()
-    _write_quarantine(store, snapshots, parsed, batch)
+    with store.transaction():
+        parsed = parse_snapshots(snapshots).checkpoint()
+        _write_quarantine(store, snapshots, parsed, batch)
 
 
 def _write_quarantine(store: TableStore, snapshots: DataFrame, parsed: DataFrame, batch: str) -> None:
@@ -124,13 +127,14 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
     silver stay); metrics are replaced; rolling analytics are replaced unless
     silver is empty, in which case the old rows stay.
     """
-    silver = store.read("silver")
-    store.merge("latest_prices", latest_prices(silver, run_ts), ["coin"])
-    store.merge("daily_summary", daily_summary(silver), ["summary_date", "coin"])
-    store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
-    store.replace("metrics", coin_metrics(silver))
-    if not silver.isEmpty():
-        store.replace("analytics", rolling_analytics(silver))
+    with store.transaction():
+        silver = store.read("silver")
+        store.merge("latest_prices", latest_prices(silver, run_ts), ["coin"])
+        store.merge("daily_summary", daily_summary(silver), ["summary_date", "coin"])
+        store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
+        store.replace("metrics", coin_metrics(silver))
+        if not silver.isEmpty():
+            store.replace("analytics", rolling_analytics(silver))
 
 
 def daily_summary_updates(store: TableStore, touched: DataFrame) -> DataFrame:
@@ -151,15 +155,16 @@ def derived_built(store: TableStore) -> bool:
 def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
     """Bring the derived tables up to date after one batch, recomputing only
     the keys it touched.  Equal to ``rebuild_derived`` over the same silver."""
-    silver = store.read("silver")
-    touched = result.touched
-    coins = touched.select("coin").distinct()
-    stamp = _ts(run_ts)
-    store.merge("latest_prices", deltas.latest_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
-    store.merge("daily_summary", daily_summary_updates(store, touched), ["summary_date", "coin"])
-    store.merge("price_changes", deltas.changes_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
-    store.merge("metrics", deltas.metrics_delta(silver, coins), ["coin"])
-    store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])
+    with store.transaction():
+        silver = store.read("silver")
+        touched = result.touched
+        coins = touched.select("coin").distinct()
+        stamp = _ts(run_ts)
+        store.merge("latest_prices", deltas.latest_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
+        store.merge("daily_summary", daily_summary_updates(store, touched), ["summary_date", "coin"])
+        store.merge("price_changes", deltas.changes_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
+        store.merge("metrics", deltas.metrics_delta(silver, coins), ["coin"])
+        store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])
 
 
 def medallion_refresh(spark: SparkSession, store: TableStore, snapshots: DataFrame, run_ts,
@@ -167,8 +172,9 @@ def medallion_refresh(spark: SparkSession, store: TableStore, snapshots: DataFra
     """The full batch run: snapshots to bronze, to silver, then all five derived
     tables rebuilt from the new silver.  Returns silver after the run."""
     batch = f"run-{uuid.uuid4().hex}"
-    load_batch(spark, store, snapshots, batch, run_ts, source)
-    rebuild_derived(store, run_ts)
+    with store.transaction():
+        load_batch(spark, store, snapshots, batch, run_ts, source)
+        rebuild_derived(store, run_ts)
     return store.read("silver")
 
 
@@ -182,8 +188,9 @@ def bronze_replay(spark: SparkSession, bronze: DataFrame, store: TableStore, run
     configure(spark)
     shared_dir(spark)
     stamp = _ts(run_ts)
-    empty = store.read("silver")
-    silver = inserted_rows(bronze, empty, stamp, source)
-    store.write_batch("silver", silver, "replay", "extracted_at")
-    rebuild_derived(store, run_ts)
+    with store.transaction():
+        empty = store.read("silver")
+        silver = inserted_rows(bronze, empty, stamp, source)
+        store.write_batch("silver", silver, "replay", "extracted_at")
+        rebuild_derived(store, run_ts)
     return store.read("silver")

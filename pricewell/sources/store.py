@@ -1,10 +1,12 @@
 """Where the service keeps its tables, and how each kind of table is written.
 
 Nothing is ever overwritten or deleted.  Every write goes to a new folder
-with a unique name, and becomes part of the table only when a line naming it
-is appended to the table's commit log (``_log``, small JSON files written
+with a unique name, and becomes part of its table only when a line naming it
+is appended to the store's commit log (``_log``, small JSON files written
 through Spark).  Readers follow the log, so they never see a half-written
-folder, and a retried write simply supersedes the earlier attempt.
+folder, and a retried write simply supersedes the earlier attempt.  Inside
+``transaction()`` the lines of several writes are appended together, so a
+loaded batch appears in all its tables at once, or in none.
 
 * bronze, silver and the quarantine tables are append-only: each load is a
   named batch, written partitioned by the UTC month of its event time so that
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +69,8 @@ APPEND_ONLY = ("bronze", "silver", "validation_counts", "rejected_entries", "fat
 # Derived tables that grow with history, tracked per UTC month of the named column.
 PARTITIONED = {"daily_summary": "summary_date", "analytics": "extracted_at"}
 
-LOG_SCHEMA = "seq long, kind string, batch string, folder string, month string, full boolean"
+LOG_SCHEMA = "seq long, table string, kind string, batch string, folder string, month string, full boolean"
+LOG_FIELDS = ("seq", "table", "kind", "batch", "folder", "month", "full")
 
 
 def _month(schema: StructType, column: str):
@@ -95,9 +99,10 @@ class TableStore:
 
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        # Each table's log, read once per store and kept current by _commit
-        # (one writer per table).
-        self._logs: dict[str, list] = {}
+        # The log, read once per store and kept current by _commit (one
+        # writer per table); lines of an open transaction wait in _pending.
+        self._entries: list[dict] | None = None
+        self._pending: list[tuple] | None = None
         # Merges and loads checkpoint into the shared folder.
         shared_dir(spark)
 
@@ -105,28 +110,55 @@ class TableStore:
         return f"{self.root}/{name}"
 
     # -- commit log ------------------------------------------------------------
+    @contextmanager
+    def transaction(self):
+        """Make every write inside the block visible together when it ends;
+        if the block fails, none of them becomes visible."""
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+        except BaseException:
+            self._entries = None  # forget the uncommitted lines
+            raise
+        else:
+            if self._pending:
+                self._append_log(self._pending)
+        finally:
+            self._pending = None
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+
     def _commit(self, name: str, records: list[dict]) -> None:
         # Strictly increasing even if the clock steps back.
-        previous = [r["seq"] for r in self._log(name)]
+        previous = [r["seq"] for r in self._all_entries()]
         seq = max([time.time_ns() // 1000] + [s + 1 for s in previous])
         rows = [
-            (seq, r["kind"], r.get("batch"), r.get("folder"), r.get("month"), bool(r.get("full", False)))
+            (seq, name, r["kind"], r.get("batch"), r.get("folder"), r.get("month"), bool(r.get("full", False)))
             for r in records
         ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.path(name)}/_log")
-        fields = ("seq", "kind", "batch", "folder", "month", "full")
-        self._logs[name] = self._log(name) + [dict(zip(fields, row)) for row in rows]
-
-    def _log(self, name: str) -> list:
-        if name not in self._logs:
+        self._all_entries().extend(dict(zip(LOG_FIELDS, row)) for row in rows)
+        if self._pending is not None:
+            self._pending.extend(rows)
+        else:
+            self._append_log(rows)
+
+    def _all_entries(self) -> list[dict]:
+        if self._entries is None:
             try:
-                entries = [r.asDict() for r in self.spark.read.schema(LOG_SCHEMA).json(f"{self.path(name)}/_log").collect()]
+                found = [r.asDict() for r in self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()]
             except AnalysisException as err:
                 if not _missing(err):
                     raise
-                entries = []
-            self._logs[name] = sorted(entries, key=lambda r: r["seq"])
-        return self._logs[name]
+                found = []
+            self._entries = sorted(found, key=lambda r: r["seq"])
+        return self._entries
+
+    def _log(self, name: str) -> list:
+        return [r for r in self._all_entries() if r["table"] == name]
 
     def current_version(self, name: str) -> int:
         """Number of versions written of a whole-table derived table (0: never)."""

@@ -66,11 +66,13 @@ def incremental_refresh(spark: SparkSession, store: TableStore, landing: str, ch
         if run_us is None:
             return
         snapshots = batch.drop(BATCH_TS)
-        result = load_batch(spark, store, snapshots, f"stream-{batch_id:012d}", run_us, source)
-        if derived_built(store):
-            apply_deltas(store, result, run_us)
-        else:
-            rebuild_derived(store, run_us)
+        # The whole micro-batch becomes visible in every table at once.
+        with store.transaction():
+            result = load_batch(spark, store, snapshots, f"stream-{batch_id:012d}", run_us, source)
+            if derived_built(store):
+                apply_deltas(store, result, run_us)
+            else:
+                rebuild_derived(store, run_us)
 
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger)
@@ -165,9 +167,10 @@ def stream_daily_summary(spark: SparkSession, store: TableStore, landing: str, c
         run_us = _batch_micros(batch)
         if run_us is None:
             return
-        result = load_batch(spark, store, batch.drop(BATCH_TS), f"stream-{batch_id:012d}", run_us, source,
-                            archive=False)
-        store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
+        with store.transaction():
+            result = load_batch(spark, store, batch.drop(BATCH_TS), f"stream-{batch_id:012d}", run_us, source,
+                                archive=False)
+            store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
 
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger)

@@ -68,3 +68,22 @@ def test_versions_and_upsert(spark, scratch_dir):
     store.merge("latest_prices", update, ["coin"])
     assert store.current_version("latest_prices") == 2
     assert sorted(r["coin"] for r in store.read("latest_prices").collect()) == ["a", "b"]
+
+
+def test_failed_transaction_leaves_nothing_visible(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = silver(spark, [("a", "2024-01-01 00:00:00", 1)])
+    try:
+        with store.transaction():
+            store.write_batch("silver", rows, "b1", "extracted_at")
+            store.write_batch("bronze", spark.createDataFrame([], "snapshot_id long, feed string, "
+                              "extracted_at timestamp, received_at timestamp, raw_json string, "
+                              "loaded_at timestamp"), "b1", "received_at")
+            raise RuntimeError("interrupted before the end of the batch")
+    except RuntimeError:
+        pass
+    assert store.read("silver").count() == 0
+    assert TableStore(spark, scratch_dir).read("silver").count() == 0
+    with store.transaction():
+        store.write_batch("silver", rows, "b1", "extracted_at")
+    assert TableStore(spark, scratch_dir).read("silver").count() == 1
