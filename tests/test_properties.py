@@ -47,3 +47,15 @@ def test_order_and_partitioning_do_not_matter(spark, items, parts):
         a = sorted(build(q).collect())
         b = sorted(build(shuffled).collect())
         assert a == b
+
+
+def test_positions_are_consecutive_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from pricewell.operators.ordering import with_positions
+
+    rows = [(f"c{i:03d}", Decimal(i % 7)) for i in range(300)]  # many ties on price
+    df = spark.createDataFrame(rows, "coin string, price decimal(20,8)").repartition(11)
+    got = with_positions(df, [F.col("price").desc(), F.col("coin")]).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r["position"], r["coin"]) for r in got) == [(i + 1, c) for i, (c, _) in enumerate(expected)]
