@@ -44,7 +44,8 @@ def _norm(v):
         d = v - EPOCH
         return (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        # one spelling per value, so that rows sort the same on both sides
+        return v.normalize()
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
