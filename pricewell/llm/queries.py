@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pricewell.llm import exact_dedup, mixing, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, url_filter
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
 from pricewell.session import new_run_dir
@@ -59,3 +59,15 @@ def page_verdicts(spark, folder):
     pages = read(spark, folder, "pages", "page_id", "url", "html")
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, action string")
     return url_filter.judge_urls(pages, rules, url_filter.redirects(pages))
+
+
+def near_vectors(spark, folder):
+    """Near-duplicate classes of all embeddings, within each label."""
+    vectors = read(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    return embedding_dedup.near_duplicates(vectors, 0.93)
+
+
+def linked_documents(spark, folder):
+    """Classes of documents whose sets of 4-word shingles are 85 % similar."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    return ngram_join.similarity_components(docs, n=4, percent=85)
