@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, substring_dedup, url_filter
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
 from pricewell.session import new_run_dir
@@ -71,3 +71,11 @@ def linked_documents(spark, folder):
     """Classes of documents whose sets of 4-word shingles are 85 % similar."""
     docs = read(spark, folder, "documents", "doc_id", "text")
     return ngram_join.similarity_components(docs, n=4, percent=85)
+
+
+def repeated_passages(spark, folder):
+    """What is left of each document without the 13-word passages of earlier ones."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    return substring_dedup.remove_repeats(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"),
+        F.size("spans").alias("n_spans"))
