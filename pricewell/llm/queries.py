@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, substring_dedup, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, quality, substring_dedup, url_filter
+from pricewell.llm.labelled import fold, training_sample
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
 from pricewell.session import new_run_dir
@@ -79,3 +80,24 @@ def repeated_passages(spark, folder):
     return substring_dedup.remove_repeats(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"),
         F.size("spans").alias("n_spans"))
+
+
+def _held_out(folds, held):
+    """Whether a document's labels are kept from training."""
+    return F.coalesce(fold(F.col("doc_id"), folds) == held, F.lit(False))
+
+
+def _sample(spark, folder, column, folds, held, most):
+    labels = read(spark, folder, "labels", "doc_id", F.col(column).alias("label"))
+    return training_sample(read(spark, folder, "documents", "doc_id", "text"), labels.where(~_held_out(folds, held)), most)
+
+
+def _predicted(scores, folds, held):
+    return scores.select("doc_id", _held_out(folds, held).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark, folder):
+    """How likely each document is of good quality; a third of the labels is held out."""
+    model = quality.train(_sample(spark, folder, "quality", 3, 1, quality.SAMPLE))
+    return _predicted(quality.score_documents(read(spark, folder, "documents", "doc_id", "text"), model), 3, 1)
