@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pricewell.llm import embedding_dedup, exact_dedup, mixing, ngram_join, quality, substring_dedup, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, language_model, mixing, ngram_join, quality, substring_dedup, toxicity, url_filter
 from pricewell.llm.labelled import fold, training_sample
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
@@ -101,3 +101,20 @@ def quality_scores(spark, folder):
     """How likely each document is of good quality; a third of the labels is held out."""
     model = quality.train(_sample(spark, folder, "quality", 3, 1, quality.SAMPLE))
     return _predicted(quality.score_documents(read(spark, folder, "documents", "doc_id", "text"), model), 3, 1)
+
+
+def toxicity_scores(spark, folder):
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    grammar = toxicity.learn(_sample(spark, folder, "toxic", 5, 0, toxicity.SAMPLE))
+    return _predicted(toxicity.score_documents(read(spark, folder, "documents", "doc_id", "text"), grammar), 5, 0)
+
+
+def language_model_scores(spark, folder):
+    """Log10 probability of each document; a fifth of them is kept from training."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    known = docs.where(~_held_out(5, 1)).select("text")
+    counts = language_model.word_counts(known)
+    words = language_model.vocabulary(counts)
+    scored = language_model.score_documents(docs, counts, words, language_model.train(known, words))
+    return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
