@@ -178,3 +178,13 @@ def similarity_components(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     known = classes.join(least_ids, "class").select("node", "component_id")
     return signed.select("doc_id", "node", "size").join(known, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_representatives(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near copies: of
+    each component the document with the smallest id stays.  Rows that repeat
+    an id stay or go together; rows with a null id stay."""
+    judged = similarity_components(docs.select("doc_id", "text"), n, percent)
+    copies = (judged.groupBy(F.col("doc_id").alias("_copy_id"))
+              .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays").select("_copy_id"))
+    return docs.join(copies, docs["doc_id"] == F.col("_copy_id"), "left_anti")

@@ -6,9 +6,11 @@ production parameters and returns its result, one row per input row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from pricewell.llm import embedding_dedup, exact_dedup, language_model, mixing, ngram_join, quality, substring_dedup, toxicity, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, language_model, mixing, ngram_join, pieces, quality, substring_dedup, toxicity, url_filter
 from pricewell.llm.labelled import fold, training_sample
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
@@ -118,3 +120,13 @@ def language_model_scores(spark, folder):
     scored = language_model.score_documents(docs, counts, words, language_model.train(known, words))
     return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
                          F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def piece_model():
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_codes(spark, folder):
+    """Each document as SentencePiece ids, and whether decoding restores it."""
+    return pieces.encode_documents(read(spark, folder, "documents", "doc_id", "text"), piece_model())
