@@ -15,7 +15,7 @@ references are indexed in blocks spread by hash over the cluster:
    found even if its halves match different references.
 
 Within a batch, repeats are combined before the shuffle: however common a
-passage is, a lookup group has at most one row from each batch of documents.
+passage is, a lookup group has at most two rows from each batch of documents.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricewell.llm.tables import materialize
 from pricewell.llm.tokens import hash_ngrams, hash_words
 
 WINDOW = 50
@@ -46,45 +45,41 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _combined(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of a batch with their document and the batch's least document that
-    has the key, in order of key and document."""
+def _rows(keys: list[np.ndarray], ids: np.ndarray, first: int) -> pa.RecordBatch:
+    """``key, doc, earlier`` for the keys of each document of a batch.
+
+    The least ``first`` documents of a key stand for the batch in the shuffle
+    (``earlier`` is null); the others already know an earlier document.
+    """
     key = np.concatenate([*keys, np.zeros(0, np.uint64)])
     doc = np.repeat(ids, [len(k) for k in keys])
     order = np.lexsort((doc, key))
     key, doc = key[order], doc[order]
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
-    return key, doc, doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else doc
-
-
-def _rows(key: np.ndarray, doc: np.ndarray, least: np.ndarray, more: np.ndarray | None = None) -> pa.RecordBatch:
-    """``key, doc, least, own``: the key's least document of the batch stands
-    for it in the shuffle (``own`` 0), the others keep to themselves."""
-    own = np.where(doc == least, 0, doc * 2 + 1)
-    columns = {"key": key.view(np.int64), "doc": doc, "least": least, "own": own}
-    return pa.RecordBatch.from_pydict(columns | ({} if more is None else {"shared": more}))
+    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(key) else order
+    stands = (np.arange(len(key)) - start < first) | (doc == doc[start])
+    return pa.RecordBatch.from_pydict(
+        {"key": key.view(np.int64), "doc": doc, "earlier": pa.array(doc[start], mask=stands)})
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(window_anchors(hash_words((t.as_py() or "").encode()), window)) for t in batch.column(1)]
-        key, doc, least = _combined(found, batch.column(0).to_numpy())
-        several = np.zeros(len(key), bool)
-        several[:-1] = (key[1:] == key[:-1]) & (doc[1:] != doc[:-1])
-        yield _rows(key, doc, least, several)
+        yield _rows(found, batch.column(0).to_numpy(), 2)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
+        batch = batch.filter(batch.column(2).is_valid())
         for text, anchors in zip(batch.column(1), batch.column(2), strict=True):
             words = hash_words(text.as_py().encode())
             wanted = np.sort(anchors.values.to_numpy().view(np.uint64))
             own = window_anchors(words, window)
             at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
             found.append(np.unique(hash_ngrams(words, window)[wanted[at] == own]))
-        yield _rows(*_combined(found, batch.column(0).to_numpy()))
+        yield _rows(found, batch.column(0).to_numpy(), 1)
 
 
 def factors(found: np.ndarray, reference: np.ndarray, window: int) -> list[tuple[int, int, int]]:
@@ -142,18 +137,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id is not null and text is not null")
-    rows = "key long, doc long, least long, own long"
-
-    anchors = known.mapInArrow(lambda batches: _anchor_rows(batches, window), f"{rows}, shared boolean")
-    group = Window.partitionBy("key", "own")
-    per_doc = (anchors.withColumn("several", F.count("*").over(group) > 1)
-               .where("several or shared or own <> 0").groupBy("doc").agg(F.collect_list("key").alias("anchors")))
-    windows = (known.join(per_doc, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "anchors")
+    rows = "key long, doc long, earlier long"
+
+    anchors = known.mapInArrow(lambda batches: _anchor_rows(batches, window), rows)
+    group = Window.partitionBy("key", "earlier")
+    per_doc = (anchors.withColumn("holders", F.count("*").over(group)).where("holders > 1 or earlier is not null")
+               .groupBy("doc").agg(F.collect_list("key").alias("anchors")))
+    # Both joins take the texts by one shuffle, so neither may filter them.
+    windows = (texts.join(per_doc, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "anchors")
                .mapInArrow(lambda batches: _window_rows(batches, window), rows))
-    earlier = F.least("least", F.min("doc").over(group))
-    hits = materialize(
-        windows.withColumn("reference", earlier).where("reference < doc")
-        .groupBy("doc").agg(F.collect_list(F.struct("key", "reference")).alias("hits")), "matches")
+    hits = (windows.withColumn("reference", F.coalesce("earlier", F.min("doc").over(group))).where("reference < doc")
+            .groupBy("doc").agg(F.collect_list(F.struct("key", "reference")).alias("hits")))
     return (texts.join(hits, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "hits")
             .mapInArrow(lambda batches: _parse(batches, window),
                         "doc_id long, n_words long, n_removed long, kept_text string, "
