@@ -49,10 +49,23 @@ def as_object(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$", "map<string,variant>")
 
 
+def one_value(text: Column) -> Column:
+    """The JSON value of a text as a VARIANT; NULL unless it is exactly one.
+
+    The parser stops after the first value.  The text is therefore parsed as
+    the first of two array elements, the second being its own checksum, which
+    no text that closes the array early can carry.
+    """
+    check = F.crc32(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == check) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def payload_kind(parsed: Column, obj: Column) -> Column:
     """``not_json``, ``not_object``, ``empty`` (an object without keys) or ``object``.
 
-    ``parsed`` is ``try_parse_json`` of the text and ``obj`` is ``as_object(parsed)``.
+    ``parsed`` is ``one_value`` of the text and ``obj`` is ``as_object(parsed)``.
     """
     return (
         F.when(parsed.isNull(), F.lit("not_json"))
@@ -92,13 +105,16 @@ def entries(obj: Column, currency: str = "usd") -> Column:
                    F.try_variant_get(e["member"], "$", "decimal(38,18)")).alias("price"),
             F.when(is_number & e["esch"].startswith("OBJECT"),
                    F.try_variant_get(e["member"], "$", "double")).alias("dbl"),
+            # Rounded once, from the number itself: 18 places first could round up twice.
+            F.when(is_number & e["esch"].startswith("OBJECT"),
+                   F.try_variant_get(e["member"], "$", "decimal(38,8)")).alias("rounded"),
         )
 
     typed = F.transform(described, classify)
 
     def judge(e):
         valid = (e["coin"] != "") & (e["kind"] == "number") & (e["dbl"] > 0)
-        rounded = F.round(e["price"], 8)
+        rounded = e["rounded"]
         reason = (
             F.when(e["coin"] == "", F.lit("empty_coin"))
             .when(e["kind"].isin("missing", "null"), F.lit("no_price"))

@@ -33,7 +33,7 @@ def parse_snapshots(snapshots: DataFrame, currency: str = "usd", extra: Sequence
     keep = [*ENVELOPE, *extra]
     if not snapshots.isStreaming:
         snapshots = spread(snapshots)
-    parsed = snapshots.select(*keep, "raw_json", F.try_parse_json("raw_json").alias("_v"))
+    parsed = snapshots.select(*keep, "raw_json", P.one_value(F.col("raw_json")).alias("_v"))
     objects = parsed.select(*keep, "raw_json", "_v", P.as_object(F.col("_v")).alias("_obj"))
     typed = objects.select(
         *keep,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not base:
         base = sc.getCheckpointDir()
+    if not base and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not base:
         base = tempfile.mkdtemp(prefix="pricewell-")
     if not sc.getCheckpointDir():

@@ -12,6 +12,8 @@ time.  No watermark is set: a late snapshot, however old, is still applied.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +44,13 @@ def _batch_micros(batch: DataFrame) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name no other stream gives: batch numbers start again with every new
+    checkpoint, so the id that Spark keeps in the checkpoint comes first."""
+    stream = spark.read.schema("id string").json(os.path.join(checkpoint, "metadata")).first()["id"]
+    return f"stream-{stream}-{batch_id:012d}"
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,7 +77,7 @@ def incremental_refresh(spark: SparkSession, store: TableStore, landing: str, ch
         snapshots = batch.drop(BATCH_TS)
         # The whole micro-batch becomes visible in every table at once.
         with store.transaction():
-            result = load_batch(spark, store, snapshots, f"stream-{batch_id:012d}", run_us, source)
+            result = load_batch(spark, store, snapshots, _batch_name(spark, checkpoint, batch_id), run_us, source)
             if derived_built(store):
                 apply_deltas(store, result, run_us)
             else:
@@ -168,7 +177,7 @@ def stream_daily_summary(spark: SparkSession, store: TableStore, landing: str, c
         if run_us is None:
             return
         with store.transaction():
-            result = load_batch(spark, store, batch.drop(BATCH_TS), f"stream-{batch_id:012d}", run_us, source,
+            result = load_batch(spark, store, batch.drop(BATCH_TS), _batch_name(spark, checkpoint, batch_id), run_us, source,
                                 archive=False)
             store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
 
