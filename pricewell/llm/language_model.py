@@ -188,8 +188,10 @@ def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
     """Fit the model to all ``text`` rows.  Without rows it stays a start
     value that still gives proper probabilities."""
     model = LogBilinear(words.mass)
-    few = texts.orderBy(F.xxhash64("text")).limit(WARM_TEXTS)
-    for whole in (few.coalesce(1), texts):
+    place = F.xxhash64("text")
+    last = texts.select(place.alias("place")).orderBy("place").limit(WARM_TEXTS).agg(F.max("place")).first()[0]
+    few = texts.where(place <= (0 if last is None else last)).dropDuplicates(["text"]).repartition(1)
+    for whole in (few, texts):
         parts = (whole.mapInArrow(lambda batches, m=model: _train_part(batches, words, m), "place long, value double")
                  .groupBy("place").agg(F.sum("value").alias("value")).toArrow())
         if len(parts):
