@@ -11,7 +11,7 @@ Candidates are then verified on their whole sets.  To group thousands of near
 copies without comparing all their pairs, every candidate is first compared
 with one leader per bucket; only pairs that are still in different components,
 and that could reach the threshold given how many of their n-grams no other
-candidate has, are compared after that.
+candidate has and how far each is from the leader, are compared after that.
 """
 
 from __future__ import annotations
@@ -85,17 +85,19 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
             ["node", "size", "grams", "packed"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        distance, linked = [], []
         for left, right in zip(batch.column(2), batch.column(3), strict=True):
             a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (left, right))
             both = np.concatenate((a, b))
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * shared >= percent * (len(both) - shared))
-        kept = pa.array(keep, pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column(i).filter(kept) for i in (0, 1)], ["a", "b"])
+            distance.append(1 - shared / (len(both) - shared))
+            linked.append(100 * shared >= percent * (len(both) - shared))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
+            ["a", "b", "distance", "linked"])
 
 
 def _reachable(percent: int) -> Column:
@@ -146,31 +148,41 @@ def similarity_components(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("key", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "size", "lone", *more)))
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         packed = sets.select("node", "packed")
         return materialize(
             pairs.join(packed.toDF("a", "packed_a"), "a").join(packed.toDF("b", "packed_b"), "b")
             .select("a", "b", "packed_a", "packed_b")
-            .mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"), "links")
+            .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long, distance double, linked boolean"), "compared")
 
     def ends() -> list[Column]:
         return [F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")]
 
     leaders = spots.groupBy("key").agg(F.min(F.struct("lone", "node", "size")).alias("first")).select("key", "first.*")
-    links = verified(
+    led = compared(
         side(spots, "a").join(side(leaders, "b"), "key")
         .where((F.col("node_a") != F.col("node_b")) & _reachable(percent)).select(*ends()).distinct())
 
+    links = led.where("linked").select("a", "b")
+
     labelled = (spots.join(connected_components(links), "node", "left")
                 .withColumn("part", F.coalesce("component", "node")))
     mixed = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_spots = materialize(
-        labelled.join(mixed.select("key"), "key").join(nodes.select("node", "keys"), "node"), "open")
+    # How far each candidate is from its bucket's leader: two that differ in
+    # this by more than a link allows cannot be linked themselves.
+    to_leader = (labelled.join(mixed.select("key"), "key").join(leaders.select("key", F.col("node").alias("leader")), "key")
+                 .withColumn("a", F.least("node", "leader")).withColumn("b", F.greatest("node", "leader"))
+                 .join(led.select("a", "b", "distance"), ["a", "b"], "left").drop("a", "b")
+                 .withColumn("distance", F.when(F.col("node") == F.col("leader"), 0.0).otherwise(F.col("distance"))))
+    open_spots = materialize(to_leader.join(nodes.select("node", "keys"), "node"), "open")
+    apart = F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-6
     # A pair counts in the first bucket that it shares.
     first_shared = F.array_position(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), True) == F.col("place_a") + 1
-    late = verified(
-        side(open_spots, "a", "part", "keys", "place").join(side(open_spots, "b", "part", "keys"), "key")
-        .where((F.col("part_a") < F.col("part_b")) & _reachable(percent) & first_shared).select(*ends()).distinct())
+    late = compared(
+        side(open_spots, "a", "part", "distance", "keys", "place")
+        .join(side(open_spots, "b", "part", "distance", "keys"), "key")
+        .where((F.col("part_a") < F.col("part_b")) & _reachable(percent) & ~F.coalesce(apart, F.lit(False)) & first_shared)
+        .select(*ends()).distinct()).where("linked").select("a", "b")
 
     classes = (nodes.select("node", "least_id").join(connected_components(links.union(late)), "node", "left")
                .withColumn("class", F.coalesce("component", "node")))
