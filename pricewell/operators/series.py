@@ -2,12 +2,13 @@
 
 Everything is an aggregate keyed by coin, so partial aggregation collapses
 each series inside every map task before the shuffle, however long the
-series is.  Lookbacks anchor on each coin's own newest row: silver is joined
-once to the per-coin anchors (one row per coin; adaptive execution
-broadcasts it when small and splits a hot coin's partition when not), and
-every lookback is then resolved in the same single aggregation with
-``max_by(price, ts)`` over rows at or before ``anchor - lookback``.  The
-lookback has no lower bound, so silver is never pruned by age.
+series is.  Lookbacks anchor on each coin's own newest row.  The anchors, one
+row per coin, are written first; Spark then knows their size and broadcasts
+them up to ``spark.sql.autoBroadcastJoinThreshold``, so silver is joined where
+it is read.  (More coins than that are joined by a shuffle on the coin.)  Every
+lookback is resolved in one aggregation with ``max_by(price, ts)`` over rows at
+or before ``anchor - lookback``.  The lookback has no lower bound, so silver is
+never pruned by age.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewell.functions.numeric import percent_change
 from pricewell.functions.timecols import MICROS_PER_HOUR, hours_to_micros, to_micros, ts_lit
+from pricewell.sources.tables import materialize
 
 DEFAULT_CHANGE_HOURS = (24, 168, 720)
 CHANGE_LABELS = {24: "24h", 168: "7d", 720: "30d"}
@@ -42,7 +44,7 @@ def as_of(silver: DataFrame, at, key: str = "coin", ts: str = "extracted_at",
 def _lookback_aggregate(silver: DataFrame, hours: Sequence[float], key: str, ts: str,
                         value: str) -> DataFrame:
     """Per key: anchor time and value, plus ``_t{i}``/``_p{i}`` for each lookback."""
-    anchors = silver.groupBy(key).agg(F.max(ts).alias("_anchor"))
+    anchors = materialize(silver.groupBy(key).agg(F.max(ts).alias("_anchor")), "anchors")
     rows = silver.select(key, ts, value).join(anchors, key)
     us = F.unix_micros(ts)
     anchor_us = F.unix_micros("_anchor")

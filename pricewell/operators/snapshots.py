@@ -31,8 +31,6 @@ def parse_snapshots(snapshots: DataFrame, currency: str = "usd", extra: Sequence
     # setting is read when the expressions are analysed, so apply it first.
     configure(snapshots.sparkSession)
     keep = [*ENVELOPE, *extra]
-    if not snapshots.isStreaming:
-        snapshots = spread(snapshots)
     parsed = snapshots.select(*keep, "raw_json", P.one_value(F.col("raw_json")).alias("_v"))
     objects = parsed.select(*keep, "raw_json", "_v", P.as_object(F.col("_v")).alias("_obj"))
     typed = objects.select(
@@ -55,22 +53,6 @@ def parse_snapshots(snapshots: DataFrame, currency: str = "usd", extra: Sequence
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy step at least one partition per core.
-
-    Landed files are few and large on a small cluster, and one file is one
-    task; with fewer input partitions than cores the rows are spread round
-    robin first.  Large inputs already have enough splits and are left as
-    they are, so nothing is shuffled at scale."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) read as they are.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def snapshot_status(parsed: DataFrame) -> DataFrame:
     """One row per distinct snapshot: envelope, payload kind, counts and fatal reason."""
     return parsed.select(

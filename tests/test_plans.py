@@ -36,10 +36,26 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_rolling_rows_shuffle_once(spark):
     quotes = catalog._t(spark, data_dir("sf0.001"), "quotes")
     text = plan(marts.rolling_analytics(quotes))
-    # one exchange moves the rows to their (coin, split) window partitions;
-    # the other exchanges only carry per-coin counts and the small halo
-    assert len(re.findall(r"Exchange hashpartitioning\(coin#\d+, _split#\d+L", text)) == 2
-    assert "WindowGroupLimit" in text  # the halo is limited before its shuffle
+    # one exchange moves the rows, halo included, to their (coin, split)
+    # window partitions, from one scan
+    assert re.findall(r"Exchange (\w+)\(coin#\d+, _split#\d+L", text) == ["hashpartitioning"]
+    assert text.count("Exchange hashpartitioning") == 1 and text.count("quotes.parquet") == 1
+
+
+def test_lookbacks_reduce_rows_before_the_shuffle(spark):
+    quotes = catalog._t(spark, data_dir("sf0.01"), "quotes")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # below silver's size, above the anchors'
+    try:
+        changes = series.price_changes(quotes)
+        changes.collect()
+        text = plan(changes)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    lines = text.split("== Initial Plan ==")[0].splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(below) == 1 and "partial_max_by" in below[0]
 
 
 def test_top_movers_is_a_distributed_top_k(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import silver
 from pricewell.operators import marts, reports
-from pricewell.operators.windows import trailing_time_stats, with_trailing_rows
+from pricewell.operators.windows import split_rows, trailing_time_stats, with_trailing_rows
 
 
 def _series(spark):
@@ -44,6 +44,18 @@ def test_row_frames_match_unsplit(spark):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(a)), (k, c, a, b)
 
 
+def test_a_burst_is_cut_into_even_splits(spark):
+    # made up for the test: 9,000 rows within ten hours, 1,000 over the years around them
+    rows = spark.sql("""
+        select 'busy' coin, timestamp_micros(case when id < 9000 then 1700000000000000 + id * 4000000
+                                             else (id - 9000) * 3400000000000 end) extracted_at
+        from range(10000)""")
+    placed = split_rows(rows, "coin", "extracted_at", 1000, rows=29)
+    sizes = placed.groupBy("_split").agg(F.count_if(~F.col("_halo")).alias("own"), F.count_if("_halo").alias("halo")).collect()
+    assert sum(r["own"] for r in sizes) == 10000 and len(sizes) > 5
+    assert max(r["own"] for r in sizes) <= 2000 and all(r["halo"] >= 29 for r in sizes if r["_split"])
+
+
 def test_lag_matches_plain_window(spark):
     q = _series(spark)
     w = Window.partitionBy("coin").orderBy("extracted_at")
