@@ -1,6 +1,6 @@
 """Ready-to-run jobs and reports: each function takes a Spark session and a
 folder holding the input tables (``snapshots``, ``quotes``, ``watchlist``,
-``latest_mart``, ``changes_mart`` as ``<name>.parquet``) and returns a
+``latest_mart``, ``changes_mart``, ``daily_mart``, ``history`` as ``<name>.parquet``) and returns a
 DataFrame.  Parameters take the defaults below; call the operators directly
 to choose others.
 
@@ -127,6 +127,14 @@ def bronze_replay(spark, folder):
     return refresh.bronze_replay(spark, archive.read("bronze"), restored, RUN_TS, SOURCE)
 
 
+def history_backfill(spark, folder):
+    """Load files of past prices into silver and refresh the derived tables; returns silver."""
+    store = _store(spark, "history_backfill")
+    refresh.seed_store(store, table_path(folder, "quotes"), _t(spark, folder, "latest_mart"),
+                       _t(spark, folder, "changes_mart"))
+    return refresh.load_history(store, _t(spark, folder, "history"), "backfill-1", RUN_TS)
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _landing(folder: str) -> str:
@@ -201,6 +209,21 @@ def volatility_ranking(spark, folder):
     return marts.volatility_ranking(_t(spark, folder, "quotes"), 10)
 
 
+def mart_price_ranking(spark, folder):
+    """The stored latest-price mart, highest price first."""
+    return marts.rank_prices(_t(spark, folder, "latest_mart"))
+
+
+def mart_daily_history(spark, folder):
+    """The newest 30 stored daily summary rows of the busiest feed's coin."""
+    return marts.newest_days(_t(spark, folder, "daily_mart"), "vorantium", 30)
+
+
+def mart_top_movers(spark, folder):
+    """The ten largest 24-hour percent changes in the stored price-change mart."""
+    return marts.largest_changes(_t(spark, folder, "changes_mart"), 10)
+
+
 # -- ingest and quality ------------------------------------------------------
 
 def flatten_snapshot(spark, folder):
@@ -227,6 +250,13 @@ def fatal_snapshots(spark, folder):
     return store.read("fatal_snapshots").select("snapshot_id", "feed", "extracted_at", "reason")
 
 
+def quarantine_summary(spark, folder):
+    """Quarantine what fails validation, then count it per day and reason."""
+    store = _store(spark, "quarantine_summary")
+    refresh.quarantine_batch(spark, store, _t(spark, folder, "snapshots"), "run-1")
+    return reports.quarantine_summary(store.read("rejected_entries"), store.read("fatal_snapshots"))
+
+
 def validation_counts(spark, folder):
     """Per snapshot: entries, valid, rejected, fatal."""
     return snap.validation_counts(_t(spark, folder, "snapshots"))
@@ -262,6 +292,11 @@ def late_arrivals(spark, folder):
     return reports.late_arrivals(_t(spark, folder, "quotes"), 1)
 
 
+def silver_partition_stats(spark, folder):
+    """Per UTC month of silver: rows, coins and rows loaded over an hour late."""
+    return reports.silver_partition_stats(_t(spark, folder, "quotes"), 1)
+
+
 # -- silver analysis ---------------------------------------------------------
 
 def stale_series(spark, folder):
@@ -319,6 +354,16 @@ def moving_average_days(spark, folder):
     return reports.moving_average_days(_t(spark, folder, "quotes"))
 
 
+def cross_rates(spark, folder):
+    """Every silver price in units of the busiest feed's coin."""
+    return reports.cross_rates(_t(spark, folder, "quotes"), "vorantium")
+
+
+def benchmark_beta(spark, folder):
+    """Beta and correlation of each coin's daily returns to the busiest feed's coin."""
+    return reports.benchmark_beta(_t(spark, folder, "quotes"), "vorantium")
+
+
 def watchlist_coverage(spark, folder):
     """Listed coins without data and coins with data nobody listed."""
     return reports.watchlist_coverage(_t(spark, folder, "watchlist"), _t(spark, folder, "quotes"), "usd")

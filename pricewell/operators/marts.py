@@ -119,21 +119,31 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
 
 def price_ranking(silver: DataFrame) -> DataFrame:
     """All coins' latest prices, highest first, ties by coin."""
-    latest = latest_rows(silver)
-    ranked = with_positions(latest, [F.col("price_usd").desc(), F.col("coin")])
+    return rank_prices(latest_rows(silver))
+
+
+def rank_prices(latest: DataFrame) -> DataFrame:
+    """Rows of one price per coin, such as the latest-price mart, highest first."""
+    ranked = with_positions(latest.select("coin", "price_usd", "extracted_at"), [F.col("price_usd").desc(), F.col("coin")])
     return ranked.select("position", "coin", "price_usd", "extracted_at")
 
 
 def recent_daily_history(silver: DataFrame, coin: str = "vorantium", n: int = 30) -> DataFrame:
     """One coin's ``n`` newest daily summary rows, newest first."""
-    days = daily_summary(silver.filter(F.col("coin") == F.lit(coin)))
+    return newest_days(daily_summary(silver.filter(F.col("coin") == F.lit(coin))), coin, n)
+
+
+def newest_days(summary: DataFrame, coin: str = "vorantium", n: int = 30) -> DataFrame:
+    """The ``n`` newest rows that a daily summary table holds for one coin."""
+    days = summary.filter(F.col("coin") == F.lit(coin))
     return days.orderBy(F.col("summary_date").desc()).limit(n).select(
         "summary_date", "coin", "min_price", "max_price", "avg_price", "volatility"
     )
 
 
-def _movers(silver: DataFrame, k: int, ascending: bool) -> DataFrame:
-    changes = price_changes(silver)
+def largest_changes(changes: DataFrame, k: int = 10, ascending: bool = False) -> DataFrame:
+    """The ``k`` rows of a price-change table with the largest (or, ascending,
+    smallest) 24-hour percent change; NULLs last, ties by coin."""
     order = F.col("change_24h_pct").asc_nulls_last() if ascending else F.col("change_24h_pct").desc_nulls_last()
     top = changes.orderBy(order, F.col("coin")).limit(k)
     w = Window.orderBy(order, F.col("coin"))
@@ -149,12 +159,12 @@ def _movers(silver: DataFrame, k: int, ascending: bool) -> DataFrame:
 
 def top_movers(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` coins with the largest 24-hour percent change; NULLs last."""
-    return _movers(silver, k, ascending=False)
+    return largest_changes(price_changes(silver), k)
 
 
 def bottom_movers(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` coins with the most negative 24-hour percent change; NULLs last."""
-    return _movers(silver, k, ascending=True)
+    return largest_changes(price_changes(silver), k, ascending=True)
 
 
 def volatility_ranking(silver: DataFrame, k: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``snapshots``, ``quotes``, ``watchlist``,
-``latest_mart``, ``changes_mart``).  The tests run the Spark implementation
+``latest_mart``, ``changes_mart``, ``daily_mart``, ``history``).  The tests run the Spark implementation
 and the matching constant on the same tables and compare the results.  The
 SQL is written independently of the Spark code: plain GROUP BY, window
 frames, correlated lookups and JSON table functions, with exact decimal
@@ -497,6 +497,65 @@ rolled AS (
 SELECT r.* FROM rolled r JOIN starts s ON s.coin = r.coin WHERE r.extracted_at >= s.first_insert
 """
 
+# Stored marts as they are.
+MART_PRICE_RANKING = """
+SELECT row_number() OVER (ORDER BY price_usd DESC, coin) AS position, coin, price_usd, extracted_at FROM latest_mart
+"""
+MART_DAILY_HISTORY = """
+SELECT summary_date, coin, min_price, max_price, avg_price, volatility FROM daily_mart
+WHERE coin = 'vorantium' ORDER BY summary_date DESC LIMIT 30
+"""
+MART_TOP_MOVERS = """
+SELECT row_number() OVER (ORDER BY change_24h_pct DESC NULLS LAST, coin) AS position, coin, current_price,
+       change_24h_pct, change_7d_pct, change_30d_pct
+FROM changes_mart QUALIFY position <= 10
+"""
+QUARANTINE_SUMMARY = f"""
+WITH arrived AS (SELECT DISTINCT snapshot_id, {_day('received_at')} AS received_date FROM snapshots),
+found AS (
+  SELECT snapshot_id, reason, 1 AS entry FROM ({REJECTED_ROWS})
+  UNION ALL SELECT snapshot_id, reason, 0 FROM ({FATAL_SNAPSHOTS}))
+SELECT received_date, reason, CAST(sum(entry) AS BIGINT) AS rejected_entries, CAST(sum(1 - entry) AS BIGINT) AS fatal_snapshots
+FROM found JOIN arrived USING (snapshot_id) GROUP BY 1, 2
+"""
+SILVER_PARTITION_STATS = f"""
+SELECT CAST(date_trunc('month', {_day('extracted_at')}) AS DATE) AS month, count(*) AS records_count,
+       count(DISTINCT coin) AS coins, count(*) FILTER (epoch_us(loaded_at) - epoch_us(extracted_at) > 3600000000) AS late_rows
+FROM quotes GROUP BY 1
+"""
+CROSS_RATES = """
+WITH base AS (SELECT extracted_at AS base_time, price_usd AS base_price FROM quotes WHERE coin = 'vorantium')
+SELECT coin, extracted_at, price_usd, base_price, base_time,
+       CASE WHEN base_price > 0 THEN CAST(price_usd AS DOUBLE) / CAST(base_price AS DOUBLE) END AS price_in_base
+FROM quotes ASOF LEFT JOIN base ON extracted_at >= base_time
+"""
+BENCHMARK_BETA = f"""
+WITH closes AS (
+  SELECT coin, {_day('extracted_at')} AS day, CAST(arg_max(price_usd, extracted_at) AS DOUBLE) AS price FROM quotes GROUP BY 1, 2),
+returns AS (
+  SELECT now.coin, now.day, now.price / past.price - 1 AS own
+  FROM closes now JOIN closes past ON past.coin = now.coin AND past.day = now.day - 1 WHERE past.price > 0),
+pairs AS (
+  SELECT r.coin, r.own, b.own AS lead FROM returns r JOIN returns b ON b.coin = 'vorantium' AND b.day = r.day),
+figures AS (
+  SELECT coin, count(*) AS n_days,
+         CASE WHEN min(lead) < max(lead) THEN covar_samp(own, lead) / var_samp(lead) END AS beta,
+         CASE WHEN min(lead) < max(lead) AND min(own) < max(own) THEN corr(own, lead) END AS correlation
+  FROM pairs GROUP BY coin)
+SELECT coin, coalesce(n_days, 0) AS n_days, beta, correlation FROM (SELECT DISTINCT coin FROM quotes) LEFT JOIN figures USING (coin)
+"""
+HISTORY_BACKFILL = f"""
+WITH points AS (
+  SELECT DISTINCT file_id, coin, received_at, unnest(prices) AS point, generate_subscripts(prices, 1) AS place FROM history),
+firsts AS (
+  SELECT coin, point.usd AS price_usd, point.priced_at AS extracted_at FROM points
+  WHERE coin <> '' AND point.priced_at IS NOT NULL AND point.usd > 0
+  QUALIFY row_number() OVER (PARTITION BY coin, point.priced_at ORDER BY received_at, file_id, place) = 1)
+SELECT coin, price_usd, source, extracted_at, loaded_at FROM quotes
+UNION ALL
+SELECT coin, price_usd, 'backfill-import', extracted_at, {RUN_TS} FROM firsts ANTI JOIN quotes USING (coin, extracted_at)
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "ingest_snapshots": INGEST_SNAPSHOTS,
@@ -546,4 +605,12 @@ BY_QUERY = {
     "lookback_prices": LOOKBACK_PRICES,
     "changes_mart_drift": CHANGES_MART_DRIFT,
     "insert_if_absent": INSERT_IF_ABSENT,
+    "history_backfill": HISTORY_BACKFILL,
+    "mart_price_ranking": MART_PRICE_RANKING,
+    "mart_daily_history": MART_DAILY_HISTORY,
+    "mart_top_movers": MART_TOP_MOVERS,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "silver_partition_stats": SILVER_PARTITION_STATS,
+    "cross_rates": CROSS_RATES,
+    "benchmark_beta": BENCHMARK_BETA,
 }

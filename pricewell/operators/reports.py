@@ -21,6 +21,7 @@ from pricewell.functions.timecols import (
 from pricewell.operators.series import latest_rows, price_changes
 from pricewell.operators.snapshots import listed_coins
 from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, trailing_time_stats, with_trailing_rows
+from pricewell.sources.tables import materialize
 
 PREV_PRICE = {"_prev_price": lambda w: F.lag("price_usd").over(w), "_prev_at": lambda w: F.lag("extracted_at").over(w)}
 
@@ -290,3 +291,89 @@ def approx_return_quantiles(silver: DataFrame, accuracy: int = 10_000,
         "coin", "n_returns",
         F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p99"),
     )
+
+
+def silver_partition_stats(silver: DataFrame, max_delay_hours: float = 1) -> DataFrame:
+    """Per UTC month of silver: rows, distinct coins and rows loaded more than
+    ``max_delay_hours`` after their stamp.  Counted per coin first, so a month
+    is never gathered whole."""
+    late = F.unix_micros("loaded_at") - F.unix_micros("extracted_at") > F.lit(hours_to_micros(max_delay_hours))
+    month = F.trunc(utc_date("extracted_at"), "month")
+    per_coin = silver.groupBy(month.alias("month"), "coin").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late")
+    )
+    return per_coin.groupBy("month").agg(
+        F.sum("records").alias("records_count"), F.count(F.lit(1)).alias("coins"), F.sum("late").alias("late_rows")
+    )
+
+
+def quarantine_summary(rejected: DataFrame, fatal: DataFrame) -> DataFrame:
+    """Rejected entries and fatal snapshots per UTC day of arrival and reason,
+    from the two quarantine tables."""
+    def counted(rows: DataFrame, entries: int) -> DataFrame:
+        return rows.select(utc_date("received_at").alias("received_date"), "reason",
+                           F.lit(entries).alias("_entry"), F.lit(1 - entries).alias("_fatal"))
+
+    return counted(rejected, 1).unionByName(counted(fatal, 0)).groupBy("received_date", "reason").agg(
+        F.sum("_entry").alias("rejected_entries"), F.sum("_fatal").alias("fatal_snapshots")
+    )
+
+
+def cross_rates(silver: DataFrame, base: str = "vorantium") -> DataFrame:
+    """Every silver row priced in units of ``base``, at its last known price.
+
+    The base price is looked up once per distinct time, not per row.  Times
+    are filled forward within each hour, and an hour starts from the newest
+    base row of the hours before it, so neither the base coin nor a busy
+    period is gathered in one task; only one row per hour of the calendar is.
+    """
+    own = F.when(F.col("coin") == F.lit(base), F.struct(F.col("extracted_at").alias("at"), F.col("price_usd").alias("price")))
+    times = materialize(
+        silver.groupBy("extracted_at").agg(F.max(own).alias("_own"))
+        .withColumn("_hour", floor_micros(F.unix_micros("extracted_at"), MICROS_PER_HOUR)),
+        "times",
+    )
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    started = times.groupBy("_hour").agg(F.max("_own").alias("_newest")).select(
+        "_hour", F.max("_newest").over(earlier).alias("_before")
+    )
+    so_far = Window.partitionBy("_hour").orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
+    known = times.join(started, "_hour").select(
+        "extracted_at", F.coalesce(F.max("_own").over(so_far), F.col("_before")).alias("_base")
+    )
+    price = F.col("_base.price")
+    return silver.select("coin", "extracted_at", "price_usd").join(known, "extracted_at").select(
+        "coin", "extracted_at", "price_usd", price.alias("base_price"), F.col("_base.at").alias("base_time"),
+        F.when(price > 0, F.col("price_usd").cast("double") / price.cast("double")).alias("price_in_base"),
+    )
+
+
+def benchmark_beta(silver: DataFrame, benchmark: str = "vorantium") -> DataFrame:
+    """Per coin: beta and correlation of its daily returns against ``benchmark``.
+
+    A return needs closes on two neighbouring UTC dates.  Only dates on which
+    both coins have one count (``n_days``).  Both figures are NULL for fewer
+    than two such dates or where the benchmark's returns are all equal, the
+    correlation also where the coin's are.
+    """
+    closes = silver.groupBy("coin", utc_date("extracted_at").alias("_date")).agg(
+        F.max_by("price_usd", "extracted_at").alias("_close")
+    )
+    days = Window.partitionBy("coin").orderBy("_date")
+    follows = (F.date_diff("_date", F.lag("_date").over(days)) == 1) & (F.lag("_close").over(days) > 0)
+    returns = materialize(
+        closes.select("coin", "_date", F.when(follows, simple_return("_close", F.lag("_close").over(days))).alias("_own")),
+        "returns",
+    )
+    # At most one row per date of the calendar.
+    leader = returns.filter((F.col("coin") == F.lit(benchmark)) & F.col("_own").isNotNull()).select(
+        "_date", F.col("_own").alias("_lead")
+    )
+    both = returns.join(F.broadcast(leader), "_date", "left")
+    own, lead = (F.when(F.col("_own").isNotNull() & F.col("_lead").isNotNull(), F.col(c)) for c in ("_own", "_lead"))
+    leader_moves = F.min(lead) < F.max(lead)
+    return both.groupBy("coin").agg(
+        F.count(lead).alias("n_days"),
+        F.when(leader_moves, F.covar_samp(own, lead) / F.var_samp(lead)).alias("beta"),
+        F.when(leader_moves & (F.min(own) < F.max(own)), F.corr(own, lead)).alias("correlation"),
+    )

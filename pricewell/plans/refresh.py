@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.functions.timecols import ts_lit
+from pricewell.functions.timecols import ts_lit, utc_date
 from pricewell.operators.marts import (
     coin_metrics,
     daily_summary,
@@ -26,7 +26,7 @@ from pricewell.operators.marts import (
     price_change_rows,
     rolling_analytics,
 )
-from pricewell.operators.silver import DEFAULT_SOURCE, inserted_rows, stamp_dates, touched_keys
+from pricewell.operators.silver import DEFAULT_SOURCE, history_rows, inserted_rows, stamp_dates, touched_keys
 from pricewell.operators.snapshots import parse_snapshots, snapshot_entries, snapshot_status
 from pricewell.plans import deltas
 from pricewell.session import configure, shared_dir
@@ -167,6 +167,23 @@ def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
         store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])
 
 
+def load_history(store: TableStore, history: DataFrame, batch: str, run_ts, source: str = "backfill-import") -> DataFrame:
+    """Load files of past prices into silver and bring the derived tables in
+    line with it.  Returns silver; loading the same files again adds nothing."""
+    configure(store.spark)
+    shared_dir(store.spark)
+    with store.transaction():
+        before = store.read("silver", exclude_batch=batch)
+        store.write_batch("silver", history_rows(history, before, run_ts, source), batch, "extracted_at")
+        if derived_built(store):
+            inserted = store.read_batch("silver", batch)
+            touched = inserted.select("coin", utc_date("extracted_at").alias("summary_date")).distinct()
+            apply_deltas(store, BatchResult(batch, inserted, touched), run_ts)
+        else:
+            rebuild_derived(store, run_ts)
+    return store.read("silver")
+
+
 def medallion_refresh(spark: SparkSession, store: TableStore, snapshots: DataFrame, run_ts,
                       source: str = DEFAULT_SOURCE) -> DataFrame:
     """The full batch run: snapshots to bronze, to silver, then all five derived

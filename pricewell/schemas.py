@@ -1,6 +1,7 @@
 """Declared schemas of every table.  Nothing is inferred: payload keys are data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -119,6 +120,14 @@ FATAL = _s(
     ("raw_json", StringType()),
 )
 
+# Past prices of one coin per landed file.
+HISTORY = _s(
+    ("file_id", LongType()),
+    ("coin", StringType()),
+    ("received_at", TimestampType()),
+    ("prices", ArrayType(_s(("priced_at", TimestampType()), ("usd", PRICE)))),
+)
+
 # Input tables by name, as landed in a data folder.
 TABLES = {
     "snapshots": SNAPSHOTS,
@@ -126,4 +135,6 @@ TABLES = {
     "watchlist": WATCHLIST,
     "latest_mart": LATEST_MART,
     "changes_mart": CHANGES_MART,
+    "daily_mart": DAILY_SUMMARY,
+    "history": HISTORY,
 }

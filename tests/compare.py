@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
-TABLES = ("snapshots", "quotes", "watchlist", "latest_mart", "changes_mart")
+TABLES = ("snapshots", "quotes", "watchlist", "latest_mart", "changes_mart", "daily_mart", "history")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
