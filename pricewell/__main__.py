@@ -5,16 +5,27 @@
 ``<name>`` is any entry point of ``pricewell.catalog`` (``python -m pricewell
 --list`` prints them).  The result is written as Parquet to ``--out`` or, by
 default, its first rows are printed.
+
+    python -m pricewell medallion_refresh <input folder> --store <folder> [--run-time T]
+    python -m pricewell <table> --store <folder>
+
+With ``--store`` the tables live in that folder from run to run: a refresh
+loads the landed snapshots into what earlier runs stored there, and a table's
+name (``silver``, ``daily_summary``, ``latest_prices``, ...) reads it back.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from pricewell import catalog
+from pricewell.plans import refresh
+from pricewell.sources.store import SCHEMAS, TableStore
+from pricewell.sources.tables import read_table
 
 
 def entry_points() -> dict:
@@ -32,16 +43,28 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the available jobs and reports")
+    parser.add_argument("--store", help="folder that keeps the tables between runs")
+    parser.add_argument("--run-time", help="ISO time of the run in UTC; now by default")
     args = parser.parse_args(argv)
     points = entry_points()
     if args.list or not args.name:
         for name, fn in sorted(points.items()):
             print(f"{name:28s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    if args.name not in points or not args.folder:
+    stored = bool(args.store) and args.name in SCHEMAS
+    if args.store and not stored and args.name != "medallion_refresh":
+        parser.error(f"--store takes medallion_refresh or a table: {', '.join(sorted(SCHEMAS))}")
+    if not stored and (args.name not in points or not args.folder):
         parser.error(f"unknown job {args.name!r} or missing folder; see --list")
     spark = SparkSession.builder.appName(f"pricewell-{args.name}").getOrCreate()
-    result = points[args.name](spark, args.folder)
+    if stored:
+        result = TableStore(spark, args.store).read(args.name)
+    elif args.store:
+        run_time = args.run_time or dt.datetime.now(dt.timezone.utc)
+        landed = read_table(spark, args.folder, "snapshots")
+        result = refresh.medallion_refresh(spark, TableStore(spark, args.store), landed, run_time)
+    else:
+        result = points[args.name](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.functions.timecols import ts_lit
 from pricewell.operators import marts, reports, series, silver, snapshots as snap
@@ -29,6 +30,7 @@ RUN_TS = "2025-01-01T00:00:00"
 SOURCE = "pricefeed"
 AT = "2024-12-15T00:00:00"
 STALE_AS_OF = "2024-12-21T00:00:00"
+RESUME_AT = "2024-12-20T00:00:00"
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,6 +120,20 @@ def medallion_refresh(spark, folder):
     return refresh.medallion_refresh(spark, store, _t(spark, folder, "snapshots"), RUN_TS, SOURCE)
 
 
+def resumed_refresh(spark, folder):
+    """Two full runs on tables that persist, the second for what landed since
+    the first; returns the stored daily summary.  Each step opens the tables
+    anew and knows only where they are."""
+    root = new_run_dir(spark, "resumed_refresh")
+    refresh.seed_store(TableStore(spark, root), table_path(folder, "quotes"), _t(spark, folder, "latest_mart"),
+                       _t(spark, folder, "changes_mart"), _t(spark, folder, "daily_mart"))
+    landed = _t(spark, folder, "snapshots")
+    first = F.col("received_at") < ts_lit(RESUME_AT)
+    for part in (landed.filter(first), landed.filter(~first)):
+        refresh.medallion_refresh(spark, TableStore(spark, root), part, RUN_TS, SOURCE)
+    return TableStore(spark, root).read("daily_summary")
+
+
 def bronze_replay(spark, folder):
     """Rebuild silver and the derived tables from the bronze archive alone."""
     archive = _store(spark, "bronze_replay_archive")

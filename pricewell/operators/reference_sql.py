@@ -497,6 +497,15 @@ rolled AS (
 SELECT r.* FROM rolled r JOIN starts s ON s.coin = r.coin WHERE r.extracted_at >= s.first_insert
 """
 
+RESUMED_REFRESH = f"""
+WITH silver AS ({SILVER_LOAD}),
+fresh AS (SELECT {_day('extracted_at')} AS summary_date, coin, {_summary_cols()} FROM silver GROUP BY 1, 2)
+SELECT * FROM fresh
+UNION ALL
+SELECT summary_date, coin, min_price, max_price, avg_price, volatility, records_count
+FROM daily_mart ANTI JOIN fresh USING (summary_date, coin)
+"""
+
 # Stored marts as they are.
 MART_PRICE_RANKING = """
 SELECT row_number() OVER (ORDER BY price_usd DESC, coin) AS position, coin, price_usd, extracted_at FROM latest_mart
@@ -605,6 +614,7 @@ BY_QUERY = {
     "lookback_prices": LOOKBACK_PRICES,
     "changes_mart_drift": CHANGES_MART_DRIFT,
     "insert_if_absent": INSERT_IF_ABSENT,
+    "resumed_refresh": RESUMED_REFRESH,
     "history_backfill": HISTORY_BACKFILL,
     "mart_price_ranking": MART_PRICE_RANKING,
     "mart_daily_history": MART_DAILY_HISTORY,

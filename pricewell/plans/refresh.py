@@ -45,9 +45,9 @@ def _ts(run_ts) -> Column:
 
 
 def seed_store(store: TableStore, quotes: str | None = None, latest_mart: DataFrame | None = None,
-               changes_mart: DataFrame | None = None) -> None:
+               changes_mart: DataFrame | None = None, daily_mart: DataFrame | None = None) -> None:
     """Start ``store`` from existing tables: silver Parquet data at the path
-    ``quotes`` is adopted in place; the two upserted marts are copied in."""
+    ``quotes`` is adopted in place; the upserted marts are copied in."""
     with store.transaction():
         if quotes is not None:
             store.attach("silver", quotes)
@@ -55,6 +55,8 @@ def seed_store(store: TableStore, quotes: str | None = None, latest_mart: DataFr
             store.replace("latest_prices", latest_mart)
         if changes_mart is not None:
             store.replace("price_changes", changes_mart)
+        if daily_mart is not None:
+            store.replace("daily_summary", daily_mart)
 
 
 def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, batch: str, run_ts,

@@ -25,15 +25,17 @@ stay where they are; removing them is left to the storage's own retention.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from pricewell.functions.timecols import ts_lit
 from pricewell.schemas import (
     ANALYTICS,
     BRONZE,
@@ -73,6 +75,17 @@ LOG_SCHEMA = "seq long, table string, kind string, batch string, folder string,
 LOG_FIELDS = ("seq", "table", "kind", "batch", "folder", "month", "full")
 
 
+def _in_months(column: str, months: list[str]) -> Column:
+    """Whether a timestamp falls in one of the UTC months (``yyyy-MM``), as
+    plain ranges, by which Parquet skips what lies outside."""
+    found = F.lit(False)
+    for month in months:
+        first = dt.datetime.fromisoformat(f"{month}-01")
+        after = (first + dt.timedelta(days=32)).replace(day=1)
+        found = found | ((F.col(column) >= ts_lit(first)) & (F.col(column) < ts_lit(after)))
+    return found
+
+
 def _month(schema: StructType, column: str):
     """UTC month (``yyyy-MM``) of a date or timestamp column."""
     from pricewell.functions.timecols import utc_date
@@ -223,7 +236,7 @@ class TableStore:
             for path in self.attached(name):
                 extra = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
                 if months is not None:
-                    extra = extra.filter(_month(schema, month_of).isin(months))
+                    extra = extra.filter(_in_months(month_of, months))
                 df = df.unionByName(extra)
             return df
         if name in PARTITIONED:
@@ -275,6 +288,7 @@ class TableStore:
         updates.  Re-running a merge gives the same table."""
         schema = SCHEMAS[name]
         if name not in PARTITIONED:
+            updates = updates.checkpoint()
             current = self.read(name)
             kept = current.join(updates.select(*keys), keys, "left_anti")
             self.replace(name, kept.select(*updates.columns).unionByName(updates))
