@@ -36,10 +36,6 @@ PHRASES = {
     REPORT: ["said", "says", "wrote", "quoted", "called", "reported", "claimed", "according to", "allegedly"],
 }
 THREAT_WEIGHT = 3.0
-# English insults that count before any label is seen.
-INSULTS = ["idiot", "idiots", "moron", "morons", "imbecile", "stupid", "loser", "losers", "scum", "trash", "clown",
-           "worthless", "pathetic", "disgusting"]
-INSULT_WEIGHT = 3.0
 
 # Letters of any alphabet and apostrophes stay, clause ends become a full stop
 # and all else a space, byte by byte, so offsets and word ends are kept.
@@ -153,8 +149,7 @@ def learn(sample: DataFrame) -> Grammar:
 
     Of near copies, one counts.  A term is taken if it is at least six times
     as frequent in toxic documents and too much so for chance, given how many
-    terms are tried; at most ``LEXICON`` terms.  The listed insults stay unless
-    clean documents use them more often; without toxic rows only they and the
+    terms are tried; at most ``LEXICON`` terms.  Without toxic rows only the
     listed phrases score.
     """
     sample = materialize(
@@ -169,8 +164,8 @@ def learn(sample: DataFrame) -> Grammar:
     bad, good = size.get(1, 0), size.get(0, 0)
     # Bounded by the sample: terms of its toxic documents that occur in several.
     tried = {r["term"]: r["held"] for r in counts(toxic, None).where("held >= 3").collect()}
-    against = {r["term"]: r["held"] for r in counts(clean, frozenset([*tried, *INSULTS])).collect()}
-    insults = {t: INSULT_WEIGHT for t in INSULTS if against.get(t, 0) <= tried.get(t, 0)}
+    against = {r["term"]: r["held"] for r in counts(clean, frozenset(tried)).collect()}
+    insults = {}
     for term, held in tried.items():
         other = against.get(term, 0)
         weight = math.log((held + 0.5) / (bad + 1)) - math.log((other + 0.5) / (good + 1))

@@ -188,7 +188,9 @@ def test_classifiers_learn_labels_they_have_not_seen(spark, none):
     found = dict(toxicity.score_documents(held, grammar).collect())
     assert all((found[i] >= 0.5) == bool(y) for i, (_, y) in enumerate(rows[160:])) and found[900] < 0.5
     clause = lambda t: sum(toxicity.clause_scores(t, grammar.automaton()))
-    assert clause("you idiot") > clause("an idiot") > clause("she said he is not an idiot") > clause("fine") == 0
+    assert (clause("you grumblefex") > clause("a grumblefex") > clause("she said he is not a grumblefex")
+            > clause("fine") == 0)
+    assert clause("you idiot") == 0  # no label has shown this word
     shout = spark.createDataFrame([(t.upper() if y else t, y) for t, y in rows[:160]], "text string, label long")
     model = quality.train(shout)
     assert np.mean([(model.score(t.upper() if y else t) >= 0.5) == bool(y) for t, y in rows[160:]]) > 0.95
