@@ -5,13 +5,15 @@ grammars.  Insults are learned from labelled documents, as words or as word
 stems, each with a weight; threats, targets, negation and reported speech are
 short lists.  Within a clause the terms drive a composed automaton that
 carries the clause's state: a threat needs a target, a target makes an insult
-worse, and negation before or reported speech around it make it count less.
+worse, and negation just before or reported speech around it make it count
+less.  Negation reaches a few words and no comma.
 A document's score comes from its worst clause and the sum of all clauses.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,10 +39,13 @@ PHRASES = {
 }
 THREAT_WEIGHT = 3.0
 
-# Letters of any alphabet and apostrophes stay, clause ends become a full stop
-# and all else a space, byte by byte, so offsets and word ends are kept.
+# A negation and the up to four words after it that it can negate.
+_REACH = re.compile(r"[^ .,]+(?: +[^ .,]+){0,4}")
+
+# Letters of any alphabet, apostrophes and commas stay, clause ends become a full
+# stop and all else a space, byte by byte, so offsets and word ends are kept.
 _CLEAN = bytes(
-    c if chr(c).isalpha() and c < 128 or c >= 128 or c == ord("'") else ord(".") if chr(c) in ".!?;:\n" else ord(" ")
+    c if chr(c).isalpha() and c < 128 or c >= 128 or chr(c) in "'," else ord(".") if chr(c) in ".!?;:\n" else ord(" ")
     for c in range(256))
 
 
@@ -74,22 +79,26 @@ class Grammar:
         return found
 
 
-def _clause(terms: list[tuple[int, float]]) -> float:
-    """Run the composed automaton over the terms of one clause, in order."""
-    negated = reported = targeted = threat = False
-    total = 0.0
-    for kind, weight in terms:
+def _clause(data: str, terms: list[tuple[int, int, float, int]]) -> float:
+    """Run the composed automaton over the terms of one clause, in order: the
+    start, kind, weight and size of each."""
+    reported = targeted = threat = False
+    total, reach = 0.0, 0
+    for start, kind, weight, size in terms:
+        negated = start < reach
         if kind == NEGATION:
-            negated = True
+            reach = _REACH.match(data, start).end()
         elif kind == REPORT:
             reported = True
         elif kind == TARGET:
             targeted = True
         elif kind == THREAT:
-            threat = not negated
+            threat = threat or not negated
+            if negated:  # also for a threat that begins within this one
+                reach = max(reach, start + size)
         else:
             total += weight * (0.5 if negated else 1.0)
-            negated = False
+            reach = 0
     if targeted:
         total = total * 1.25 + THREAT_WEIGHT * threat
     return total * (0.6 if reported else 1.0)
@@ -98,22 +107,22 @@ def _clause(terms: list[tuple[int, float]]) -> float:
 def clause_scores(text: str | None, automaton: ahocorasick.Automaton) -> list[float]:
     """Scores of the clauses of a whole text that hold an insult or a threat."""
     data = _clean(text)
-    found: dict[int, tuple[int, float]] = {}
+    found: dict[int, tuple[int, float, int]] = {}
     for end, readings in automaton.iter(data):
         for size, kind, weight, stem in readings:
             start = end - size + 1
-            if (start and data[start - 1] not in " .") or (not stem and end + 1 < len(data) and data[end + 1] not in " ."):
+            if (start and data[start - 1] not in " .,") or (not stem and end + 1 < len(data) and data[end + 1] not in " .,"):
                 continue
-            if start not in found or (kind, weight) > found[start]:
-                found[start] = (kind, weight)
+            if start not in found or (kind, weight, size) > found[start]:
+                found[start] = (kind, weight, size)
     clauses: list[list] = []
     last = None
     for start in sorted(found):
         if last is None or data.find(".", last, start) >= 0:
             clauses.append([])
-        clauses[-1].append(found[start])
+        clauses[-1].append((start, *found[start]))
         last = start
-    return [s for s in map(_clause, clauses) if s > 0]
+    return [s for c in clauses if (s := _clause(data, c)) > 0]
 
 
 def _document(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float]:
@@ -123,7 +132,7 @@ def _document(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float
 
 def _terms(text: str) -> set[str]:
     """Distinct words of a text and their stems (marked ``*``)."""
-    words = set(_clean(text).replace(".", " ").encode("latin-1").decode(errors="replace").split())
+    words = set(_clean(text).translate({44: " ", 46: " "}).encode("latin-1").decode(errors="replace").split())
     return words | {f"{w[:n]}*" for w in words for n in _STEMS if len(w) > n}
 
 

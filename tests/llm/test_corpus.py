@@ -197,6 +197,16 @@ def test_classifiers_learn_labels_they_have_not_seen(spark, none):
     assert quality.train(shout.limit(0)).score("") == 0.5 and quality.keep_accepted(none, model).columns == none.columns
 
 
+def test_negation_reaches_a_few_words_and_no_comma():
+    automaton = toxicity.Grammar({}).automaton()
+    score = lambda t: sum(toxicity.clause_scores(t, automaton))
+    # Threats made up for the test.
+    assert score("I'm not joking, I will kill you") == score("I will kill you") > 0
+    assert score("there is no bus on Sundays and so I will kill you") > 0
+    assert score("I will kill you and not will hurt you") > 0
+    assert score("I don't say that I will kill you") == score("I am not going to hurt you") == 0
+
+
 def test_language_model_is_normalised_and_counts_exactly(docs):
     texts = docs.select("text")
     counts = language_model.word_counts(texts)
