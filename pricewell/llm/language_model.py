@@ -1,17 +1,18 @@
 """Score texts with a log-bilinear language model over a counted vocabulary.
 
-Every word of the training texts is counted.  The most frequent words are
-classes of their own; the others fall into classes by their last two bytes.
-A neural model predicts the class of a word from the two before it: each
-context class has a vector per position, and the class whose output vector
-matches their sum best is likeliest.  Within a class, words share its
-probability by their smoothed counts.
+Every word of the training texts is counted.  Words counted often enough are
+classes of their own, so their number grows with the texts; the others fall into
+classes by their last two bytes.  A neural model predicts the class of a word
+from the two before it: each context has a vector per position, and the class
+whose output vector matches their sum best is likeliest.  Within a class, words
+share its probability by their smoothed counts.
 
 The model is trained on all training texts by noise-contrastive estimation,
 in numpy: a start on a small sample, then one pass in which every task trains
-on its own texts and the results are averaged by their number of words.
-Because the score is a sum over two context positions, the normaliser of every
-pair of context classes comes from one matrix product.
+on through its own texts, and each vector is averaged over the tasks by how often
+they saw it.  As contexts, only the most frequent words stand for themselves and
+the others for their ending, so that the normalisers of all pairs of contexts fit
+one table.
 """
 
 from __future__ import annotations
@@ -28,14 +29,16 @@ from pricewell.llm.tables import materialize
 from pricewell.llm.tokens import hash_words, word_bounds
 
 END = 1  # stands for the end of a text among the word hashes
-_WORDS = 768  # classes of one word, the end included
+_WORDS = 768  # contexts of one word, the end included
 _ENDINGS = 256
-_CLASSES = _WORDS + _ENDINGS
+_CONTEXTS = _WORDS + _ENDINGS
+_OFTEN = 20  # a word with this count is a class of its own
 _WIDTH = 16
 _NOISE = 64
 _BATCH = 4096
 HELD = 200_000  # most words whose counts are sent to every task
 WARM_TEXTS = 500
+_COLUMNS = [f"v{i}" for i in range(_WIDTH + 1)]
 
 
 def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -75,12 +78,14 @@ class Vocabulary:
     count: np.ndarray
     group: np.ndarray
     mass: np.ndarray  # smoothed count of each class
+    context: np.ndarray  # what each class is as a context
+    own: int  # classes of one word; those of endings follow
 
     def find(self, words: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each word is held here, its count if so, and its class."""
         at = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
         held = self.word[at] == words
-        return held, np.where(held, self.count[at], 0), np.where(held, self.group[at], _WORDS + ending)
+        return held, np.where(held, self.count[at], 0), np.where(held, self.group[at], self.own + ending)
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -99,89 +104,109 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                   key=lambda r: (r[1] != END, -r[0], r[1]))
     if not rows or rows[0][1] != END:
         rows.insert(0, (0, END, 0))
-    group = np.array([i if i < _WORDS else _WORDS + r[2] for i, r in enumerate(rows)])
+    own = max(min(len(rows), _WORDS), sum(r[0] >= _OFTEN for r in rows))
+    ending = np.array([r[2] for r in rows])
+    place = np.arange(len(rows))
+    group = np.where(place < own, place, own + ending)
+    context = np.append(np.where(place < _WORDS, place, _WORDS + ending)[:own], _WORDS + np.arange(_ENDINGS))
     count, word = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.int64).view(np.uint64)
-    mass = np.full(_CLASSES, 0.5)
+    mass = np.full(own + _ENDINGS, 0.5)
     for row in counts.groupBy("ending").agg(F.sum(F.col("count") + 0.5).alias("mass")).collect():
-        mass[_WORDS + row["ending"]] += row["mass"]
-    own = min(len(rows), _WORDS)
-    np.subtract.at(mass, [_WORDS + r[2] for r in rows[:own]], count[:own] + 0.5)
+        mass[own + row["ending"]] += row["mass"]
+    np.subtract.at(mass, own + ending[:own], count[:own] + 0.5)
     mass[:own] = count[:own] + 0.5
     order = np.argsort(word)
-    return Vocabulary(total, distinct, word[order], count[order], group[order], np.maximum(mass, 0.5))
+    return Vocabulary(total, distinct, word[order], count[order], group[order], np.maximum(mass, 0.5), context, own)
 
 
 class LogBilinear:
-    """Vectors of the classes one and two words back, output vectors, biases."""
+    """One row of values for each context one word back, each two words back and
+    each class: its vector, and for a class its bias."""
 
     def __init__(self, mass: np.ndarray):
         rng = np.random.default_rng(13)
         self.noise = mass / mass.sum()
-        self.values = np.concatenate([rng.normal(0, 0.1, 3 * _CLASSES * _WIDTH), np.log(self.noise)])
-
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        near, far, out = self.values[: 3 * _CLASSES * _WIDTH].reshape(3, _CLASSES, _WIDTH)
-        return near, far, out, self.values[3 * _CLASSES * _WIDTH :]
+        self.values = rng.normal(0, 0.1, (2 * _CONTEXTS + len(mass), _WIDTH + 1)).astype(np.float32)
+        self.values[: 2 * _CONTEXTS, -1] = 0
+        self.values[2 * _CONTEXTS :, -1] = np.log(self.noise)
+        # Squared slopes so far, of vector and bias. A class starts as if noise had
+        # hit it once; else rare words, which noise seldom hits, would only rise.
+        self.moved = np.full((len(self.values), 2), 1e-4, np.float32)
+        self.moved[2 * _CONTEXTS :] = 1, _NOISE**2
 
     def train(self, near: np.ndarray, far: np.ndarray, word: np.ndarray, rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation in minibatches that share
-        their noise words, with a step size for each class."""
+        their noise words, with a step size for each row; goes on from the
+        values and step sizes of the pass before."""
         rng = np.random.default_rng(len(word))
         order = rng.permutation(len(word))
-        one, two, out, bias = self.parts()
-        log_noise = np.log(self.noise * _NOISE)
-        moved = [np.full(_CLASSES, 1e-4) for _ in range(4)]
+        log_noise = np.log(self.noise * _NOISE).astype(np.float32)
+        sums = np.cumsum(self.noise)
+        vector, bias = self.values[:, :-1], self.values[:, -1]
 
         def step(part: np.ndarray, seen: np.ndarray, at: np.ndarray, slope: np.ndarray) -> None:
+            rows, at = np.unique(at, return_inverse=True)
             width = slope.shape[1]
-            slope = np.bincount((at[:, None] * width + np.arange(width)).ravel(), slope.ravel(), _CLASSES * width)
-            slope = slope.reshape(_CLASSES, width)
-            seen += (slope**2).mean(axis=1)
-            part += rate * (slope / np.sqrt(seen)[:, None]).reshape(part.shape)
+            slope = np.bincount((at[:, None] * width + np.arange(width)).ravel(), slope.ravel(), len(rows) * width)
+            slope = slope.reshape(-1, width)
+            seen[rows] += (slope**2).mean(axis=1)
+            part[rows] += rate * slope / np.sqrt(seen[rows])[:, None]
 
         for at in range(0, len(order), _BATCH):
             pick = order[at : at + _BATCH]
-            a, b, w = near[pick], far[pick], word[pick]
-            fake = rng.choice(_CLASSES, _NOISE, p=self.noise)
-            context = one[a] + two[b]
-            right = 1 / (1 + np.exp((context * out[w]).sum(axis=1) + bias[w] - log_noise[w]))
-            wrong = -1 / (1 + np.exp(log_noise[fake] - bias[fake] - context @ out[fake].T))
-            back = right[:, None] * out[w] + wrong @ out[fake]
-            both = np.concatenate((w, fake))
-            step(out, moved[2], both, np.concatenate((right[:, None] * context, wrong.T @ context)))
-            step(bias, moved[3], both, np.concatenate((right, wrong.sum(axis=0)))[:, None])
-            step(one, moved[0], a, back)
-            step(two, moved[1], b, back)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """``near[a, w]`` and ``far[b, w]``: their sum is the log10 probability
-        of class ``w`` after classes ``b, a``, less ``norm[a, b]``."""
-        one, two, out, bias = self.parts()
-        near, far = one @ out.T + bias, two @ out.T
-        near -= near.max(axis=1, keepdims=True)
-        far -= far.max(axis=1, keepdims=True)
-        norm = np.log(np.exp(near) @ np.exp(far).T)
-        return tuple((x / math.log(10)).astype(np.float32) for x in (near, far, norm))
-
-
-def _contexts(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes one and two words back; before a text stands its end."""
+            a, b, w = near[pick], far[pick] + _CONTEXTS, word[pick]
+            fake = np.minimum(np.searchsorted(sums, rng.random(_NOISE)), len(sums) - 1)
+            both = np.concatenate((w, fake)) + 2 * _CONTEXTS
+            out, level = vector[both], bias[both] - log_noise[both - 2 * _CONTEXTS]
+            context = vector[a] + vector[b]
+            right = 1 / (1 + np.exp((context * out[: len(w)]).sum(axis=1) + level[: len(w)]))
+            wrong = -1 / (1 + np.exp(-level[len(w) :] - context @ out[len(w) :].T))
+            back = right[:, None] * out[: len(w)] + wrong @ out[len(w) :]
+            step(vector, self.moved[:, 0], both, np.concatenate((right[:, None] * context, wrong.T @ context)))
+            step(self.values[:, -1:], self.moved[:, 1], both, np.concatenate((right, wrong.sum(axis=0)))[:, None])
+            step(vector, self.moved[:, 0], np.concatenate((a, b)), np.concatenate((back, back)))
+
+    def normalisers(self) -> np.ndarray:
+        """The log of the summed strengths of all classes after each pair of
+        contexts, one and two words back."""
+        one, two = self.values[: 2 * _CONTEXTS, :-1].reshape(2, _CONTEXTS, _WIDTH)
+        classes = self.values[2 * _CONTEXTS :]
+        parts = [classes[at : at + _BATCH] for at in range(0, len(classes), _BATCH)]
+        near = lambda c: one @ c[:, :-1].T + c[:, -1]
+        far = lambda c: two @ c[:, :-1].T
+        high = [np.max([f(c).max(axis=1) for c in parts], axis=0)[:, None] for f in (near, far)]
+        total = sum(np.exp(near(c) - high[0]) @ np.exp(far(c) - high[1]).T for c in parts)
+        return np.log(total) + high[0] + high[1].T
+
+    def chances(self, norm: np.ndarray, near: np.ndarray, far: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log10 probability of each class after its two contexts."""
+        context = self.values[near, :-1] + self.values[far + _CONTEXTS, :-1]
+        out = self.values[word + 2 * _CONTEXTS]
+        return ((context * out[:, :-1]).sum(axis=1) + out[:, -1] - norm[near, far]) / np.float32(math.log(10))
+
+
+def _contexts(group: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts one and two words back; before a text stands its end."""
+    group = words.context[group]
     return np.concatenate(([0], group[:-1])), np.concatenate(([0, 0], group[:-2]))[: len(group)]
 
 
 def _train_part(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: LogBilinear) -> Iterator[pa.RecordBatch]:
-    start, total, seen = model.values.copy(), np.zeros(len(model.values)), 0
+    seen = np.zeros(len(model.values), np.int64)
     for batch in batches:
         groups = [words.find(*tokens(t.as_py()))[2] for t in batch.column(0)]
         if groups:
-            near, far = zip(*map(_contexts, groups), strict=True)
-            model.values[:] = start
-            model.train(*map(np.concatenate, (near, far, groups)))
-            size = sum(map(len, groups))
-            total += model.values * size
-            seen += size
-    if seen:
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(total) + 1), "value": np.append(total, seen)})
+            near, far = zip(*(_contexts(g, words) for g in groups), strict=True)
+            near, far, group = map(np.concatenate, (near, far, groups))
+            model.train(near, far, group)
+            for at in (near, far + _CONTEXTS, group + 2 * _CONTEXTS):
+                seen += np.bincount(at, minlength=len(seen))
+    place = np.flatnonzero(seen)
+    for at in range(0, len(place), _BATCH):
+        rows = place[at : at + _BATCH]
+        values = (model.values[rows] * seen[rows, None]).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(seen[rows]), *map(pa.array, values.T.copy())],
+                                         ["place", "seen", *_COLUMNS])
 
 
 def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
@@ -192,28 +217,27 @@ def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
     last = texts.select(place.alias("place")).orderBy("place").limit(WARM_TEXTS).agg(F.max("place")).first()[0]
     few = texts.where(place <= (0 if last is None else last)).dropDuplicates(["text"]).repartition(1)
     for whole in (few, texts):
-        parts = (whole.mapInArrow(lambda batches, m=model: _train_part(batches, words, m), "place long, value double")
-                 .groupBy("place").agg(F.sum("value").alias("value")).toArrow())
-        if len(parts):
-            value = np.zeros(len(parts))
-            value[parts.column(0).to_numpy()] = parts.column(1).to_numpy()
-            model = LogBilinear(words.mass)
-            model.values = value[:-1] / value[-1]
+        parts = (whole.mapInArrow(lambda batches, m=model: _train_part(batches, words, m),
+                                  ", ".join(["place long", "seen long", *(f"{c} double" for c in _COLUMNS)]))
+                 .groupBy("place").agg(*((F.sum(c) / F.sum("seen")).alias(c) for c in _COLUMNS)).toArrow())
+        values = model.values.copy()
+        values[parts.column(0).to_numpy()] = np.stack([parts.column(c).to_numpy() for c in _COLUMNS], axis=1)
+        model = LogBilinear(words.mass)
+        model.values = values
     return model
 
 
-def _score(batches: Iterator[pa.RecordBatch], words: Vocabulary, tables: tuple) -> Iterator[pa.RecordBatch]:
-    near, far, norm = tables
+def _score(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: LogBilinear,
+           norm: np.ndarray) -> Iterator[pa.RecordBatch]:
     log_mass = np.log10(words.mass)
     for batch in batches:
         rows = []
         for text in batch.column(1):
             word, ending = tokens(text.as_py())
             held, count, group = words.find(word, ending)
-            a, b = _contexts(group)
             smooth = np.where(held, np.log10(count + 0.5), 0.0)
-            inner = (smooth - log_mass[group])[group >= _WORDS].sum()
-            chance = (near[a, group] + far[b, group] - norm[a, b]).sum(dtype=np.float64)
+            inner = (smooth - log_mass[group])[group >= words.own].sum()
+            chance = model.chances(norm, *_contexts(group, words), group).sum(dtype=np.float64)
             rare, times = np.unique(word[~held], return_counts=True)
             rows.append((len(word), int(np.count_nonzero(count)), smooth.sum(), chance + inner, rare.view(np.int64), times))
         columns = list(zip(*rows, strict=True)) or [[]] * 6
@@ -231,10 +255,10 @@ def score_documents(docs: DataFrame, counts: DataFrame, words: Vocabulary, model
     text by smoothed counts alone and by the model.  Counts of words too rare
     to be held by every task are joined.
     """
-    tables = model.tables()
+    norm = model.normalisers()
     rows = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(lambda batches: _score(batches, words, tables),
+        .mapInArrow(lambda batches: _score(batches, words, model, norm),
                     "doc_id long, n_tokens long, n_held long, smooth double, model double, rare array<long>, times array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = (rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")

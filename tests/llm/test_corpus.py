@@ -12,6 +12,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewell.llm import (embedding_dedup, exact_dedup, language_model, mixing, ngram_join, pieces, quality,
@@ -212,8 +213,9 @@ def test_language_model_is_normalised_and_counts_exactly(docs):
     counts = language_model.word_counts(texts)
     words = language_model.vocabulary(counts)
     model = language_model.train(texts, words)
-    near, far, norm = model.tables()
-    assert np.allclose((10.0 ** (near[3] + far[5] - norm[3, 5])).sum(), 1, atol=1e-3)
+    every = np.arange(len(words.mass))
+    chances = model.chances(model.normalisers(), np.full_like(every, 3), np.full_like(every, 5), every)
+    assert np.allclose((10.0**chances).sum(), 1, atol=1e-3)
     tokens = [[*(r[1] or "").lower().split(), None] for r in corpus()]
     seen = Counter(itertools.chain(*tokens))
     total, kinds = sum(seen.values()), len(seen)
@@ -221,3 +223,18 @@ def test_language_model_is_normalised_and_counts_exactly(docs):
     found = language_model.score_documents(docs, counts, words, model).collect()
     assert np.allclose(sorted(r["base_score"] for r in found), want)
     assert all(r["n_known"] == r["n_tokens"] and r["score"] < 0 for r in found)
+
+
+def test_language_model_grows_with_its_words_and_trains_on_from_batch_to_batch(spark):
+    texts = spark.createDataFrame([(" ".join(f"n{i}" for i in range(3000)),)] * 25, "text string")
+    words = language_model.vocabulary(language_model.word_counts(texts))
+    assert words.own == 3001
+    batch = pa.RecordBatch.from_pydict({"text": ["n1 n2 n3 n4"] * 200})
+
+    def chance(batches):
+        model = language_model.LogBilinear(words.mass)
+        list(language_model._train_part(iter([batch] * batches), words, model))
+        found = words.find(*language_model.tokens("n1 n2 n3 n4"))[2]
+        return model.chances(model.normalisers(), *language_model._contexts(found, words), found).sum()
+
+    assert chance(8) > chance(1) + 1
