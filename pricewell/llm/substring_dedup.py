@@ -1,18 +1,17 @@
 """Remove passages that a document shares with an earlier one.
 
-Documents are parsed against all earlier documents in the manner of relative
-Lempel-Ziv: a factor is a run of words that continues in one reference
-document, and factors of ``window`` words or more are duplicates.  The
-references are indexed in blocks spread by hash over the cluster:
+Every run of ``window`` words is looked up by hash among those of all earlier
+documents; the lookup is spread over the cluster:
 
 1. Every window of words has an anchor, its smallest short n-gram by hash.
    Equal windows have equal anchors, and neighbouring windows mostly share
    one, so anchors are a small part of the text.
 2. Only windows whose anchor occurs in several documents are looked up in
    full; the index gives the earliest document that holds each.
-3. Each document is cut greedily into factors from these matches.  Windows
-   across a factor's boundary are looked up like all others, so a passage is
-   found even if its halves match different references.
+3. Neighbouring matches with the same reference are joined into one factor.
+   Windows across a factor's boundary are looked up like all others, so a
+   passage is found even if its halves match different references; such
+   factors can overlap.
 
 Within a batch, repeats are combined before the shuffle: however common a
 passage is, a lookup group has at most two rows from each batch of documents.
@@ -83,7 +82,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def factors(found: np.ndarray, reference: np.ndarray, window: int) -> list[tuple[int, int, int]]:
-    """Greedy factors ``(first word, words, reference)`` of a document whose
+    """Factors ``(first word, words, reference)`` of a document whose
     windows ``found`` are held by the documents in ``reference``."""
     at = np.flatnonzero(found)
     if not len(at):
