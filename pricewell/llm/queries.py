@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pricewell.llm import embedding_dedup, exact_dedup, language_model, mixing, ngram_join, pieces, quality, substring_dedup, toxicity, url_filter
+from pricewell.llm import embedding_dedup, exact_dedup, language_model, lexical_search, mixing, ngram_join, pieces, quality, substring_dedup, suffix_dedup, toxicity, url_filter
 from pricewell.llm.labelled import fold, training_sample
 from pricewell.llm.tables import materialize, read
 from pricewell.operators.ordering import with_positions
@@ -130,3 +130,18 @@ def piece_model():
 def piece_codes(spark, folder):
     """Each document as SentencePiece ids, and whether decoding restores it."""
     return pieces.encode_documents(read(spark, folder, "documents", "doc_id", "text"), piece_model())
+
+
+def benchmark_neighbours(spark, folder):
+    """The 20 documents that match each benchmark item best."""
+    index = lexical_search.build_index(read(spark, folder, "documents", "doc_id", "text"))
+    return lexical_search.search(index, read(spark, folder, "benchmark", "item_id", "text"))
+
+
+def repeated_bytes(spark, folder):
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return suffix_dedup.remove_repeated_bytes(docs, length=50).select(
+        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

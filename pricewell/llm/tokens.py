@@ -41,16 +41,26 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def hash_words(data: bytes) -> np.ndarray:
-    """A hash for each word, equal for equal words: a polynomial over the
-    word's bytes, taken from running sums over the text."""
-    start, end = word_bounds(data)
+class ByteHashes:
+    """Hashes of any stretches of a text, equal for equal bytes: polynomials
+    over the bytes, taken from running sums over the text."""
+
+    def __init__(self, raw: np.ndarray):
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[raw] * _power_table(_STEP, len(raw))[: len(raw)], out=self.sums[1:])
+        self.back = _power_table(_STEP_BACK, len(raw))
+
+    def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[start + size] - self.sums[start]) * self.back[start])
+
+
+def hash_words(data: bytes, bounds=word_bounds) -> np.ndarray:
+    """A hash for each word, equal for equal words.  ``bounds`` gives the
+    start and end offsets of the words."""
+    start, end = bounds(data)
     if not len(start):
         return np.zeros(0, np.uint64)
-    raw = np.frombuffer(data, np.uint8)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * _power_table(_STEP, len(raw))[: len(raw)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power_table(_STEP_BACK, len(raw))[start])
+    return ByteHashes(np.frombuffer(data, np.uint8)).of(start, end - start)
 
 
 def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
