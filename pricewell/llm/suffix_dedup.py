@@ -1,14 +1,14 @@
 """Remove byte strings that a document shares with an earlier one, by suffix
 sorting.
 
-A suffix array of a whole corpus fits no machine, so equal strings are first
-brought together, then sorted:
+A suffix array of a whole corpus fits no machine, so strings that may be equal
+are first brought together, then sorted:
 
 1. Every string of ``length`` bytes has an anchor, its smallest 16-byte part
    by hash.  Equal strings have equal anchors; neighbours mostly share one and
    form a piece.
-2. Pieces whose anchor occurs in several documents are dealt out by anchor.
-   Equal pieces are combined before and after the shuffle.
+2. Equal pieces are found by hash.  Different pieces with one anchor may still
+   share strings: one copy of each is dealt out by anchor.
 3. Each task builds the Burrows-Wheeler transform of its pieces.  Extending
    strings backwards, breadth first, finds where neighbouring suffixes differ,
    by rising length of what they share, and stops at ``length``: suffixes not
@@ -80,45 +80,42 @@ def _joined(parts: list, kind: type) -> np.ndarray:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """``anchor, doc, apart``.  The first two documents of an anchor stand for
-    the batch; for the rest it is known that others have it, and they are set
-    apart."""
+    """``anchor, piece, doc, apart`` of all pieces.  A piece that a smaller
+    document of the batch holds too is a repeat already and is set apart."""
     for batch in batches:
-        found = [np.unique(cut_pieces(_bytes(text), length)[0]) for text in batch.column(1)]
-        anchor = _joined(found, np.uint64)
-        doc = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-        order = np.argsort(anchor, kind="stable")
-        new = np.r_[True, anchor[order][1:] != anchor[order][:-1]][: len(order)]
-        stands = np.zeros(len(order), bool)
-        stands[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0)) < 2
-        yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64), "doc": doc, "apart": pa.array(doc, mask=stands)})
+        found = []
+        for text in batch.column(1):
+            anchor, _, _, piece = cut_pieces(_bytes(text), length)
+            own = np.sort(np.unique(piece, return_index=True)[1])
+            found.append((anchor[own], piece[own]))
+        anchor, piece = (_joined(c, np.uint64) for c in (zip(*found, strict=True) if found else [[]] * 2))
+        doc = np.repeat(batch.column(0).to_numpy(), [len(p) for _, p in found])
+        order = np.lexsort((doc, piece))
+        start = np.flatnonzero(np.r_[True, piece[order][1:] != piece[order][:-1]][: len(order)])
+        least = np.empty_like(doc)
+        least[order] = np.repeat(doc[order][start], np.diff(np.r_[start, len(order)]))
+        # Two bytes less make the shuffle smaller; unequal anchors may meet.
+        anchor &= ~np.uint64(0xFFFF)
+        yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64), "piece": piece.view(np.int64), "doc": doc,
+                                          "apart": pa.array(doc, mask=least == doc)})
 
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """``deal, piece, doc, strings, text`` of the pieces with shared anchors.
-
-    Of equal pieces only that of the smallest ``doc`` has its text; the others
-    are repeats already, and are dealt out by document."""
+    """``anchor, piece, doc, strings, text`` of the pieces asked for."""
     for batch in batches:
-        rows, texts = [], []
-        for doc, text, wanted in zip(*batch.columns, strict=True):
-            if not wanted.is_valid:
+        rows = []
+        for doc, text, asked in zip(*batch.columns, strict=True):
+            if not asked.is_valid or not len(asked.values):
                 continue
-            raw = _bytes(text)
-            anchor, start, strings, piece = cut_pieces(raw, length)
-            own = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy().view(np.uint64)))
+            raw, doc = _bytes(text), doc.as_py()
+            anchor, start, strings, piece = (c.view(np.int64) for c in cut_pieces(raw, length))
+            own = np.flatnonzero(np.isin(piece, asked.values.to_numpy()))
             own = own[np.unique(piece[own], return_index=True)[1]]
-            rows.append((np.full(len(own), doc.as_py()), anchor[own].view(np.int64), piece[own].view(np.int64), strings[own],
-                         np.full(len(own), len(texts)), start[own]))
-            texts.append(raw)
-        doc, anchor, piece, strings, source, start = (_joined(c, np.int64) for c in (zip(*rows, strict=True) if rows else [[]] * 6))
-        order = np.lexsort((doc, piece))
-        doc, anchor, piece, strings, source, start = (c[order] for c in (doc, anchor, piece, strings, source, start))
-        new = np.r_[True, piece[1:] != piece[:-1]][: len(piece)]
-        parts = [texts[s][a : a + n + length - 1].tobytes() if first else None
-                 for s, a, n, first in zip(source.tolist(), start.tolist(), strings.tolist(), new.tolist(), strict=True)]
-        yield pa.RecordBatch.from_pydict({"deal": np.where(new, anchor, doc), "piece": piece, "doc": doc,
-                                          "strings": strings, "text": pa.array(parts, pa.binary())})
+            rows += [(a & ~0xFFFF, p, doc, n, raw[s : s + n + length - 1].tobytes()) for a, p, n, s in zip(
+                *(c[own].tolist() for c in (anchor, piece, strings, start)), strict=True)]
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(columns)],
+                                         ["anchor", "piece", "doc", "strings", "text"])
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -220,18 +217,13 @@ def _one_by_one(held: list[tuple], length: int) -> pa.RecordBatch:
 
 
 def _match(batches: Iterator[pa.RecordBatch], length: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Bits of repeated strings by ``doc, piece``.  Rows come by ``deal``, then
-    ``piece``, then ``doc``; whole anchors are compared together."""
+    """Bits of repeated strings by ``doc, piece``.  Rows come by ``anchor``;
+    whole anchors are compared together."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    held, size, known = [], 0, []
+    held, size = [], 0
     for _, of_anchor in groupby(rows, itemgetter(0)):
-        own, own_size, split, last = [], 0, False, (None, None)
+        own, own_size, split = [], 0, False
         for _, piece, doc, strings, text in of_anchor:
-            if text is None or piece == last[0]:
-                if text is None or doc > last[1]:
-                    known.append((doc, piece, (1 << strings) - 1))
-                continue
-            last = piece, doc
             own.append((doc, piece, strings, text))
             own_size += len(text) + 1
             if own_size > most_bytes:
@@ -244,10 +236,6 @@ def _match(batches: Iterator[pa.RecordBatch], length: int, most_bytes: int) -> I
             yield _compare(held, length)
             held, size = [], 0
         held, size = held + own, size + own_size
-        if len(known) > 50_000:
-            yield _hits(known)
-            known = []
-    yield _hits(known)
     if held:
         yield _compare(held, length)
 
@@ -256,18 +244,24 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     """Take the repeated strings out of the texts."""
     for batch in batches:
         kept, spans = [], []
-        for text, hits in zip(batch.column(1), batch.column(2), strict=True):
+        for text, repeats, hits in zip(*batch.columns[1:], strict=True):
             raw = _bytes(text)
-            if not hits.is_valid:
+            pieces = [repeats.values.to_numpy()] if repeats.is_valid else []
+            bits = [np.full(len(pieces[0]), -1)] if pieces else []
+            if hits.is_valid:
+                pieces.append(hits.values.field("piece").to_numpy())
+                bits.append(hits.values.field("bits").to_numpy())
+            found, bits = _joined(pieces, np.int64), _joined(bits, np.int64)
+            if not len(found):
                 kept.append(raw.tobytes())
                 spans.append([])
                 continue
-            found, bits = (hits.values.field(c).to_numpy() for c in ("piece", "bits"))
             order = np.argsort(found)
-            _, start, _, piece = cut_pieces(raw, length)
+            _, start, strings, piece = cut_pieces(raw, length)
             at = order[np.minimum(np.searchsorted(found, piece.view(np.int64), sorter=order), len(order) - 1)]
             own = np.flatnonzero(found[at] == piece.view(np.int64))
-            row, offset = np.nonzero(bits[at[own], None] >> np.arange(62) & 1)
+            place = np.arange(62)
+            row, offset = np.nonzero((bits[at[own], None] >> place & 1) * (place < strings[own, None]))
             first = start[own][row] + offset
             change = np.bincount(first, minlength=len(raw) + 1) - np.bincount(first + length, minlength=len(raw) + 1)
             gone = np.cumsum(change) > 0
@@ -293,14 +287,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_bytes: int
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id is not null and text is not null")
 
-    anchors = known.mapInArrow(lambda batches: _anchor_rows(batches, length), "anchor long, doc long, apart long")
-    shared = (anchors.withColumn("holders", F.count("*").over(Window.partitionBy("anchor", "apart")))
-              .where("holders > 1 or apart is not null").groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
-    # Both joins take the texts by one shuffle, so neither may filter them.
-    pieces = (texts.join(shared, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "anchors")
-              .mapInArrow(lambda batches: _piece_rows(batches, length), "deal long, piece long, doc long, strings long, text binary"))
+    anchors = known.mapInArrow(lambda batches: _anchor_rows(batches, length), "anchor long, piece long, doc long, apart long")
+    alike = Window.partitionBy("anchor", "apart")
+    ruled = anchors.select(
+        "doc", "piece", (F.col("apart").isNotNull() | (F.min("doc").over(Window.partitionBy("anchor", "apart", "piece")) < F.col("doc"))).alias("repeat"),
+        (F.min("piece").over(alike) < F.max("piece").over(alike)).alias("shares"))
+    per_doc = ruled.where("repeat or shares").groupBy("doc").agg(
+        F.collect_list(F.when(F.col("repeat"), F.col("piece"))).alias("repeats"),
+        F.collect_list(F.when(~F.col("repeat"), F.col("piece"))).alias("asked"))
+    # Both uses take the texts by one shuffle, so neither may filter them before.
+    judged = texts.join(per_doc, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "repeats", "asked")
+    pieces = judged.select("doc_id", "text", "asked").mapInArrow(
+        lambda batches: _piece_rows(batches, length), "anchor long, piece long, doc long, strings long, text binary")
     matches = materialize(
-        pieces.repartition("deal").sortWithinPartitions("deal", "piece", "doc")
+        pieces.repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _match(batches, length, most_bytes), "doc long, piece long, bits long, string long"), "matches")
 
     single = matches.where("string is not null")
@@ -308,5 +308,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_bytes: int
     later = single.join(least, "string").where("least < doc").groupBy("doc", "piece").agg(F.bit_or("bits").alias("bits"))
     hits = (matches.where("string is null").select("doc", "piece", "bits").union(later)
             .groupBy("doc").agg(F.collect_list(F.struct("piece", "bits")).alias("hits")))
-    return (texts.join(hits, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "hits")
+    return (judged.join(hits, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "repeats", "hits")
             .mapInArrow(lambda batches: _cut(batches, length), "doc_id long, kept binary, spans array<struct<start: long, end: long>>"))
