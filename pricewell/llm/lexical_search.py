@@ -114,15 +114,16 @@ def build_index(docs: DataFrame, block_words: int = BLOCK_WORDS) -> LexicalIndex
 
     Documents without terms (null and empty texts among them) are in no list;
     rows with a null ``doc_id`` are left out.  Rows that repeat an id are
-    documents of their own.  Documents are dealt out by ranges of normaliser
-    and id, so a length that very many documents share is split.
+    documents of their own.  Documents are dealt out by ranges of a hash of the
+    normaliser, then the id: long documents are spread, and a length that very
+    many documents share is split.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where(
         "doc_id is not null and text is not null")
     sums = texts.select("text").mapInArrow(_count, "docs long, terms long").agg(F.sum("docs"), F.sum("terms")).first()
     n_docs, n_terms = (n or 0 for n in sums)
     placed = texts.mapInArrow(lambda batches: _assign(batches, n_docs, max(n_terms, 1)), "m long, doc_id long, text string")
-    postings = (placed.repartitionByRange("m", "doc_id").sortWithinPartitions("m", "doc_id").mapInArrow(
+    postings = (placed.repartitionByRange(F.xxhash64("m"), "doc_id").sortWithinPartitions("m", "doc_id").mapInArrow(
         lambda batches: _post(batches, block_words),
         "m long, first_doc long, number long, term long, holders long, tf array<long>, docs array<long>"))
     return LexicalIndex(materialize(postings, "postings"), n_docs)
