@@ -28,7 +28,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricewell.llm.tables import materialize
 from pricewell.llm.tokens import ByteHashes
 
 LENGTH = 50
@@ -75,6 +74,21 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts better than a shuffle does; null texts stay null."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = [text.as_buffer() for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([t and codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+             pa.array([t.size if t else 0 for t in texts], pa.int64())], ["doc_id", "packed", "n_bytes"])
+
+
+def _unpack(packed: pa.Scalar, size: pa.Scalar) -> np.ndarray:
+    size = size.as_py()
+    return np.frombuffer(pa.Codec("zstd").decompress(packed.as_buffer(), size) if size else b"", np.uint8)
+
+
 def _joined(parts: list, kind: type) -> np.ndarray:
     return np.concatenate([*parts, np.zeros(0, kind)])
 
@@ -104,10 +118,10 @@ def _piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
     """``anchor, piece, doc, strings, text`` of the pieces asked for."""
     for batch in batches:
         rows = []
-        for doc, text, asked in zip(*batch.columns, strict=True):
+        for doc, packed, size, asked in zip(*batch.columns, strict=True):
             if not asked.is_valid or not len(asked.values):
                 continue
-            raw, doc = _bytes(text), doc.as_py()
+            raw, doc = _unpack(packed, size), doc.as_py()
             anchor, start, strings, piece = (c.view(np.int64) for c in cut_pieces(raw, length))
             own = np.flatnonzero(np.isin(piece, asked.values.to_numpy()))
             own = own[np.unique(piece[own], return_index=True)[1]]
@@ -244,8 +258,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     """Take the repeated strings out of the texts."""
     for batch in batches:
         kept, spans = [], []
-        for text, repeats, hits in zip(*batch.columns[1:], strict=True):
-            raw = _bytes(text)
+        for packed, size, repeats, hits in zip(*batch.columns[1:], strict=True):
+            raw = _unpack(packed, size)
             pieces = [repeats.values.to_numpy()] if repeats.is_valid else []
             bits = [np.full(len(pieces[0]), -1)] if pieces else []
             if hits.is_valid:
@@ -291,22 +305,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_bytes: int
     alike = Window.partitionBy("anchor", "apart")
     ruled = anchors.select(
         "doc", "piece", (F.col("apart").isNotNull() | (F.min("doc").over(Window.partitionBy("anchor", "apart", "piece")) < F.col("doc"))).alias("repeat"),
-        (F.min("piece").over(alike) < F.max("piece").over(alike)).alias("shares"))
+        ((F.min("piece").over(alike) < F.max("piece").over(alike)) & (F.min("doc").over(alike) < F.max("doc").over(alike))).alias("shares"))
     per_doc = ruled.where("repeat or shares").groupBy("doc").agg(
         F.collect_list(F.when(F.col("repeat"), F.col("piece"))).alias("repeats"),
         F.collect_list(F.when(~F.col("repeat"), F.col("piece"))).alias("asked"))
     # Both uses take the texts by one shuffle, so neither may filter them before.
-    judged = texts.join(per_doc, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "repeats", "asked")
-    pieces = judged.select("doc_id", "text", "asked").mapInArrow(
+    judged = (texts.mapInArrow(_pack, "doc_id long, packed binary, n_bytes long")
+              .join(per_doc, F.col("doc_id") == F.col("doc"), "left").drop("doc"))
+    pieces = judged.select("doc_id", "packed", "n_bytes", "asked").mapInArrow(
         lambda batches: _piece_rows(batches, length), "anchor long, piece long, doc long, strings long, text binary")
-    matches = materialize(
-        pieces.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(lambda batches: _match(batches, length, most_bytes), "doc long, piece long, bits long, string long"), "matches")
-
-    single = matches.where("string is not null")
-    least = single.groupBy("string").agg(F.min("doc").alias("least"))
-    later = single.join(least, "string").where("least < doc").groupBy("doc", "piece").agg(F.bit_or("bits").alias("bits"))
-    hits = (matches.where("string is null").select("doc", "piece", "bits").union(later)
+    matches = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: _match(batches, length, most_bytes), "doc long, piece long, bits long, string long")
+    # Strings compared one by one are repeats if a smaller document has them.
+    alike = Window.partitionBy("string", F.when(F.col("string").isNull(), F.col("doc")))
+    hits = (matches.withColumn("least", F.min("doc").over(alike)).where("string is null or least < doc")
+            .groupBy("doc", "piece").agg(F.bit_or("bits").alias("bits"))
             .groupBy("doc").agg(F.collect_list(F.struct("piece", "bits")).alias("hits")))
-    return (judged.join(hits, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "repeats", "hits")
+    return (judged.join(hits, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "packed", "n_bytes", "repeats", "hits")
             .mapInArrow(lambda batches: _cut(batches, length), "doc_id long, kept binary, spans array<struct<start: long, end: long>>"))
