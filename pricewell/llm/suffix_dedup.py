@@ -75,13 +75,13 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the texts better than a shuffle does; null texts stay null."""
+    """Compress the texts better than a shuffle does."""
     codec = pa.Codec("zstd", 1)
     for batch in batches:
         texts = [text.as_buffer() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([t and codec.compress(t, asbytes=True) for t in texts], pa.binary()),
-             pa.array([t.size if t else 0 for t in texts], pa.int64())], ["doc_id", "packed", "n_bytes"])
+            [batch.column(0), pa.array([codec.compress(t, asbytes=True) if t else None for t in texts], pa.binary()),
+             pa.array([len(t or b"") for t in texts], pa.int64())], ["doc_id", "packed", "n_bytes"])
 
 
 def _unpack(packed: pa.Scalar, size: pa.Scalar) -> np.ndarray:
@@ -108,14 +108,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         start = np.flatnonzero(np.r_[True, piece[order][1:] != piece[order][:-1]][: len(order)])
         least = np.empty_like(doc)
         least[order] = np.repeat(doc[order][start], np.diff(np.r_[start, len(order)]))
-        # Two bytes less make the shuffle smaller; unequal anchors may meet.
-        anchor &= ~np.uint64(0xFFFF)
+        # Zero bytes make the shuffle smaller; a few unequal anchors may meet.
+        anchor = np.where(least == doc, anchor & ~np.uint64(0xFFFF), 0)
         yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64), "piece": piece.view(np.int64), "doc": doc,
                                           "apart": pa.array(doc, mask=least == doc)})
 
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """``anchor, piece, doc, strings, text`` of the pieces asked for."""
+    """``anchor, doc, text`` of the pieces asked for."""
     for batch in batches:
         rows = []
         for doc, packed, size, asked in zip(*batch.columns, strict=True):
@@ -125,11 +125,11 @@ def _piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             anchor, start, strings, piece = (c.view(np.int64) for c in cut_pieces(raw, length))
             own = np.flatnonzero(np.isin(piece, asked.values.to_numpy()))
             own = own[np.unique(piece[own], return_index=True)[1]]
-            rows += [(a & ~0xFFFF, p, doc, n, raw[s : s + n + length - 1].tobytes()) for a, p, n, s in zip(
-                *(c[own].tolist() for c in (anchor, piece, strings, start)), strict=True)]
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(columns)],
-                                         ["anchor", "piece", "doc", "strings", "text"])
+            rows += [(a & ~0xFFFF, doc, raw[s : s + n + length - 1].tobytes())
+                     for a, s, n in zip(*(c[own].tolist() for c in (anchor, start, strings)), strict=True)]
+        columns = zip(*rows, strict=True) if rows else [[]] * 3
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "doc", "text"])
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -189,14 +189,15 @@ def split_suffixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarr
     return differs[:n]
 
 
-def find_repeats(pieces: list[bytes], docs: np.ndarray, strings: np.ndarray, length: int) -> np.ndarray:
+def find_repeats(pieces: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
     """For each piece, the bits of its strings that occur in a piece of a
     smaller document."""
     text = np.frombuffer(bytes([_END]).join([*pieces, b""]), np.uint8)
-    start = np.cumsum(strings + length) - strings - length
+    size = np.array([len(p) + 1 for p in pieces])
+    start, strings = np.cumsum(size) - size, size - length
     order = sort_suffixes(text, length)
     differs = split_suffixes(text, order, length)
-    piece = np.repeat(np.arange(len(pieces)), strings + length)[order]
+    piece = np.repeat(np.arange(len(pieces)), size)[order]
     offset = order - start[piece]
     whole = np.flatnonzero(offset < strings[piece])
     group, piece, offset = np.cumsum(differs)[whole], piece[whole], offset[whole]
@@ -208,26 +209,26 @@ def find_repeats(pieces: list[bytes], docs: np.ndarray, strings: np.ndarray, len
     return bits @ (1 << np.arange(bits.shape[1]))
 
 
-def _hits(rows: list[tuple], strings: np.ndarray | None = None) -> pa.RecordBatch:
-    doc, piece, bits = zip(*rows, strict=True) if rows else ((), (), ())
+def _hits(doc: np.ndarray, piece: np.ndarray, bits: np.ndarray, string: np.ndarray | None = None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(c, pa.int64()) for c in (doc, piece, bits)), pa.array([None] * len(rows) if strings is None else strings, pa.int64())],
-        ["doc", "piece", "bits", "string"])
-
-
-def _compare(held: list[tuple], length: int) -> pa.RecordBatch:
-    doc, piece, strings, texts = zip(*held, strict=True)
-    bits = find_repeats(texts, np.array(doc), np.array(strings), length).tolist()
-    return _hits([row for row in zip(doc, piece, bits, strict=True) if row[2]])
-
-
-def _one_by_one(held: list[tuple], length: int) -> pa.RecordBatch:
-    """A row with its hash for each string of the pieces, to be compared later."""
-    rows, hashes = [], []
-    for doc, piece, strings, text in held:
-        rows += [(doc, piece, 1 << i) for i in range(strings)]
-        hashes.append(ByteHashes(np.frombuffer(text, np.uint8)).of(np.arange(strings), length))
-    return _hits(rows, np.concatenate(hashes).view(np.int64))
+        [pa.array(doc), pa.array(piece.view(np.int64)), pa.array(bits),
+         pa.nulls(len(doc), pa.int64()) if string is None else pa.array(string.view(np.int64))], ["doc", "piece", "bits", "string"])
+
+
+def _compare(held: list[tuple], length: int, singly: bool = False) -> pa.RecordBatch:
+    """Find the repeats among pieces, or give each string with its hash, to be
+    compared later."""
+    doc, pieces = np.array([d for d, _ in held], np.int64), [p for _, p in held]
+    size = np.array([len(p) for p in pieces])
+    start, hashes = np.cumsum(size) - size, ByteHashes(np.frombuffer(b"".join(pieces), np.uint8))
+    piece = hashes.of(start, size)
+    if singly:
+        strings = size - length + 1
+        row = np.repeat(np.arange(len(held)), strings)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+        return _hits(doc[row], piece[row], 1 << offset, hashes.of(start[row] + offset, length))
+    bits = find_repeats(pieces, doc, length)
+    return _hits(doc[bits != 0], piece[bits != 0], bits[bits != 0])
 
 
 def _match(batches: Iterator[pa.RecordBatch], length: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -237,14 +238,14 @@ def _match(batches: Iterator[pa.RecordBatch], length: int, most_bytes: int) -> I
     held, size = [], 0
     for _, of_anchor in groupby(rows, itemgetter(0)):
         own, own_size, split = [], 0, False
-        for _, piece, doc, strings, text in of_anchor:
-            own.append((doc, piece, strings, text))
+        for _, doc, text in of_anchor:
+            own.append((doc, text))
             own_size += len(text) + 1
             if own_size > most_bytes:
-                yield _one_by_one(own, length)
+                yield _compare(own, length, singly=True)
                 own, own_size, split = [], 0, True
         if split and own:
-            yield _one_by_one(own, length)
+            yield _compare(own, length, singly=True)
             own, own_size = [], 0
         if held and size + own_size > BLOCK_BYTES:
             yield _compare(held, length)
@@ -306,14 +307,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_bytes: int
     ruled = anchors.select(
         "doc", "piece", (F.col("apart").isNotNull() | (F.min("doc").over(Window.partitionBy("anchor", "apart", "piece")) < F.col("doc"))).alias("repeat"),
         ((F.min("piece").over(alike) < F.max("piece").over(alike)) & (F.min("doc").over(alike) < F.max("doc").over(alike))).alias("shares"))
-    per_doc = ruled.where("repeat or shares").groupBy("doc").agg(
+    per_doc = ruled.where("repeat or shares").repartition("doc").groupBy("doc").agg(
         F.collect_list(F.when(F.col("repeat"), F.col("piece"))).alias("repeats"),
         F.collect_list(F.when(~F.col("repeat"), F.col("piece"))).alias("asked"))
     # Both uses take the texts by one shuffle, so neither may filter them before.
     judged = (texts.mapInArrow(_pack, "doc_id long, packed binary, n_bytes long")
               .join(per_doc, F.col("doc_id") == F.col("doc"), "left").drop("doc"))
     pieces = judged.select("doc_id", "packed", "n_bytes", "asked").mapInArrow(
-        lambda batches: _piece_rows(batches, length), "anchor long, piece long, doc long, strings long, text binary")
+        lambda batches: _piece_rows(batches, length), "anchor long, doc long, text binary")
     matches = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _match(batches, length, most_bytes), "doc long, piece long, bits long, string long")
     # Strings compared one by one are repeats if a smaller document has them.
