@@ -31,6 +31,7 @@ SOURCE = "pricefeed"
 AT = "2024-12-15T00:00:00"
 STALE_AS_OF = "2024-12-21T00:00:00"
 RESUME_AT = "2024-12-20T00:00:00"
+REPAIR = ("2024-12-10T00:00:00", "2024-12-15T00:00:00")
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -143,6 +144,13 @@ def bronze_replay(spark, folder):
     return refresh.bronze_replay(spark, archive.read("bronze"), restored, RUN_TS, SOURCE)
 
 
+def replay_period(spark, folder):
+    """Repair five days of silver from the archived snapshots; returns silver."""
+    store = _store(spark, "replay_period")
+    refresh.seed_store(store, table_path(folder, "quotes"))
+    return refresh.replay_period(store, _t(spark, folder, "snapshots"), *REPAIR, RUN_TS, SOURCE)
+
+
 def history_backfill(spark, folder):
     """Load files of past prices into silver and refresh the derived tables; returns silver."""
     store = _store(spark, "history_backfill")

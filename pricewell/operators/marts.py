@@ -49,23 +49,53 @@ def bucket_summary(silver: DataFrame, bucket_hours: float = 1) -> DataFrame:
     return _finish_summary(grouped, ["coin", "bucket_start"])
 
 
-def coin_metrics(silver: DataFrame) -> DataFrame:
-    """Per coin over all history: exact mean, min, max and row count."""
-    grouped = silver.groupBy("coin").agg(
-        F.sum("price_usd").alias("_sum"),
+def coin_totals(silver: DataFrame) -> DataFrame:
+    """Per coin over all history: price sum, minimum, maximum and row count,
+    first and newest time, and newest price.  Totals of disjoint sets of rows
+    can be added up."""
+    return silver.groupBy("coin").agg(
+        F.sum("price_usd").cast("decimal(38,8)").alias("price_sum"),
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
         F.count("price_usd").alias("records_count"),
+        F.min("extracted_at").alias("first_time"),
+        F.max("extracted_at").alias("last_time"),
+        F.max_by("price_usd", "extracted_at").alias("last_price"),
     )
-    return grouped.select(
+
+
+def add_totals(held: DataFrame, more: DataFrame) -> DataFrame:
+    """Totals of the rows behind ``held`` and ``more`` together."""
+    return held.unionByName(more).groupBy("coin").agg(
+        F.sum("price_sum").cast("decimal(38,8)").alias("price_sum"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("records_count").alias("records_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.max_by("last_price", "last_time").alias("last_price"),
+    )
+
+
+def metrics_of(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "coin",
-        exact_mean("_sum", "records_count").alias("avg_price"),
+        exact_mean("price_sum", "records_count").alias("avg_price"),
         "min_price",
         "max_price",
         "records_count",
     )
 
 
+def latest_of(totals: DataFrame) -> DataFrame:
+    return totals.select("coin", F.col("last_price").alias("price_usd"), F.col("last_time").alias("extracted_at"))
+
+
+def coin_metrics(silver: DataFrame) -> DataFrame:
+    """Per coin over all history: exact mean, min, max and row count."""
+    return metrics_of(coin_totals(silver))
+
+
 # Frame statistics run on a double copy of the price: a mean of at most 30
 # positive values is then accurate to about 1e-15 relative, and sliding
 # frames avoid re-adding wide decimals for every row.  The return is taken

@@ -457,6 +457,16 @@ WITH {_CANDIDATES}
 SELECT coin, price_usd, 'pricefeed' AS source, extracted_at, {RUN_TS} AS loaded_at FROM firsts
 """
 
+REPLAY_PERIOD = f"""
+WITH {_CANDIDATES},
+period AS (SELECT TIMESTAMPTZ '2024-12-10 00:00:00+00' AS since, TIMESTAMPTZ '2024-12-15 00:00:00+00' AS until)
+SELECT coin, price_usd, source, extracted_at, loaded_at FROM quotes, period
+WHERE extracted_at < since OR extracted_at >= until
+UNION ALL
+SELECT coin, price_usd, 'pricefeed', extracted_at, {RUN_TS} FROM firsts, period
+WHERE extracted_at >= since AND extracted_at < until
+"""
+
 REDELIVERY_CONFLICTS = f"""
 WITH {_CANDIDATES},
 held AS (
@@ -616,6 +626,7 @@ BY_QUERY = {
     "insert_if_absent": INSERT_IF_ABSENT,
     "resumed_refresh": RESUMED_REFRESH,
     "history_backfill": HISTORY_BACKFILL,
+    "replay_period": REPLAY_PERIOD,
     "mart_price_ranking": MART_PRICE_RANKING,
     "mart_daily_history": MART_DAILY_HISTORY,
     "mart_top_movers": MART_TOP_MOVERS,

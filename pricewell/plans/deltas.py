@@ -3,8 +3,9 @@
 A batch touches a set of (coin, day) pairs and coins.  Instead of rebuilding
 every derived table from all of silver, only the rows those keys determine
 are recomputed, over the new silver, and then upserted.  A late row, however
-old, is handled the same way: its day, its coin's latest and lookback
-values, its coin's metrics and the rolling rows from it onwards.
+old, is handled the same way: its day and the rolling rows from it onwards.
+(Metrics, latest prices and lookbacks follow from stored totals, see
+``pricewell.plans.refresh``.)
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.timecols import utc_date
-from pricewell.operators.marts import coin_metrics, daily_summary, with_rolling_columns
-from pricewell.operators.series import latest_rows, price_changes
+from pricewell.operators.marts import daily_summary, with_rolling_columns
 from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT
 
 ROLLING_REACH = 30  # rows a rolling value looks at, itself included
@@ -34,22 +34,6 @@ def daily_summary_delta(silver: DataFrame, touched: DataFrame) -> DataFrame:
     return daily_summary(rows_of_touched_days(silver, touched))
 
 
-def rows_of_coins(silver: DataFrame, coins: DataFrame) -> DataFrame:
-    return silver.join(coins.select("coin").distinct(), "coin", "left_semi")
-
-
-def latest_delta(silver: DataFrame, coins: DataFrame) -> DataFrame:
-    return latest_rows(rows_of_coins(silver, coins))
-
-
-def changes_delta(silver: DataFrame, coins: DataFrame) -> DataFrame:
-    return price_changes(rows_of_coins(silver, coins))
-
-
-def metrics_delta(silver: DataFrame, coins: DataFrame) -> DataFrame:
-    return coin_metrics(rows_of_coins(silver, coins))
-
-
 def rolling_delta(silver: DataFrame, inserted: DataFrame,
                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Rolling analytics rows that ``inserted`` can change, recomputed over ``silver``.

@@ -12,20 +12,24 @@ reproduces them.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.functions.timecols import ts_lit, utc_date
+from pricewell.functions.timecols import to_micros, ts_lit, utc_date
 from pricewell.operators.marts import (
-    coin_metrics,
+    add_totals,
+    coin_totals,
     daily_summary,
-    latest_prices,
+    latest_of,
+    metrics_of,
     price_change_rows,
     rolling_analytics,
 )
+from pricewell.operators.series import change_columns, search_lookbacks
 from pricewell.operators.silver import DEFAULT_SOURCE, history_rows, inserted_rows, stamp_dates, touched_keys
 from pricewell.operators.snapshots import parse_snapshots, snapshot_entries, snapshot_status
 from pricewell.plans import deltas
@@ -38,6 +42,7 @@ class BatchResult:
     batch: str
     inserted: DataFrame
     touched: DataFrame
+    repeated: bool  # whether the batch was in silver before: a retry
 
 
 def _ts(run_ts) -> Column:
@@ -84,11 +89,12 @@ def load_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, bat
         # is bounded by the calendar and prunes silver's month folders.
         months = [r[0] for r in stamp_dates(parsed, stamp).select(F.date_format("_date", "yyyy-MM")).distinct().collect()]
         before = store.read("silver", exclude_batch=batch, months=months, month_of="extracted_at")
+        repeated = store.holds_batch("silver", batch)
         store.write_batch("silver", inserted_rows(None, before, stamp, source, parsed=parsed), batch, "extracted_at")
         # The written batch is the materialised insert set.
         inserted = store.read_batch("silver", batch)
         touched = touched_keys(None, stamp, parsed=parsed)
-        return BatchResult(batch, inserted, touched)
+        return BatchResult(batch, inserted, touched, repeated)
 
 
 def quarantine_batch(spark: SparkSession, store: TableStore, snapshots: DataFrame, batch: str) -> None:
@@ -131,10 +137,12 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
     """
     with store.transaction():
         silver = store.read("silver")
-        store.merge("latest_prices", latest_prices(silver, run_ts), ["coin"])
+        store.replace("totals", coin_totals(silver))
+        totals = store.read("totals")
+        store.merge("latest_prices", latest_of(totals).withColumn("updated_at", _ts(run_ts)), ["coin"])
         store.merge("daily_summary", daily_summary(silver), ["summary_date", "coin"])
         store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
-        store.replace("metrics", coin_metrics(silver))
+        store.replace("metrics", metrics_of(totals))
         if not silver.isEmpty():
             store.replace("analytics", rolling_analytics(silver))
 
@@ -154,19 +162,72 @@ def derived_built(store: TableStore) -> bool:
     return store.current_version("metrics") > 0
 
 
+def update_totals(store: TableStore, result: BatchResult) -> None:
+    """Add a batch's inserted rows to the stored totals of their coins.
+
+    Silver itself is read only if there are no totals yet, or if the batch was
+    loaded before, so that its rows are counted already."""
+    if result.repeated or not store.current_version("totals"):
+        store.replace("totals", coin_totals(store.read("silver")))
+        return
+    more = coin_totals(result.inserted)
+    held = store.read("totals").join(more.select("coin"), "coin", "left_semi")
+    store.merge("totals", add_totals(held, more), ["coin"])
+
+
+def silver_between(store: TableStore, start: int, end: int) -> DataFrame:
+    """Silver's rows from ``start`` up to but not including ``end``, in
+    microseconds; only the folders of those months are read."""
+    at = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=start)
+    last = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=end)
+    months = [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(at.year * 12 + at.month - 1, last.year * 12 + last.month)]
+    rows = store.read("silver", months=months, month_of="extracted_at")
+    return rows.filter((F.col("extracted_at") >= ts_lit(start)) & (F.col("extracted_at") < ts_lit(end)))
+
+
 def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
-    """Bring the derived tables up to date after one batch, recomputing only
-    the keys it touched.  Equal to ``rebuild_derived`` over the same silver."""
+    """Bring the derived tables up to date after one batch.  Equal to
+    ``rebuild_derived`` over the same silver.
+
+    Metrics and latest prices follow from the totals per coin.  They also say
+    where each coin's lookbacks start and how far back its rows go, so recent
+    matches need only recent months of silver."""
     with store.transaction():
-        silver = store.read("silver")
-        touched = result.touched
-        coins = touched.select("coin").distinct()
+        update_totals(store, result)
+        coins = result.touched.select("coin").distinct()
+        totals = store.read("totals").join(coins, "coin", "left_semi")
         stamp = _ts(run_ts)
-        store.merge("latest_prices", deltas.latest_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
-        store.merge("daily_summary", daily_summary_updates(store, touched), ["summary_date", "coin"])
-        store.merge("price_changes", deltas.changes_delta(silver, coins).withColumn("updated_at", stamp), ["coin"])
-        store.merge("metrics", deltas.metrics_delta(silver, coins), ["coin"])
-        store.merge("analytics", deltas.rolling_delta(silver, result.inserted), ["coin", "extracted_at"])
+        store.merge("latest_prices", latest_of(totals).withColumn("updated_at", stamp), ["coin"])
+        store.merge("metrics", metrics_of(totals), ["coin"])
+        anchors = totals.select("coin", F.col("last_price").alias("current_price"), F.col("last_time").alias("snapshot_time"), "first_time")
+        found = search_lookbacks(anchors, lambda start, end: silver_between(store, start, end))
+        store.merge("price_changes", change_columns(found).withColumn("updated_at", stamp), ["coin"])
+        store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
+        store.merge("analytics", deltas.rolling_delta(store.read("silver"), result.inserted), ["coin", "extracted_at"])
+
+
+def replay_period(store: TableStore, bronze: DataFrame, start, end, run_ts, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Repair silver from ``start`` up to but not including ``end`` from the
+    bronze archive, and bring the derived tables in line.  Returns silver.
+
+    Rows outside the period stay as they are, so silver may reach further
+    back than the archive.  Inside it only what the archive supplies is left:
+    the first valid entry per coin and stamp.  A snapshot counts by its stamp,
+    however late it arrived; without a stamp it takes no part.  Repeating a
+    repair changes nothing but load times.
+    """
+    configure(store.spark)
+    period = (F.col("extracted_at") >= ts_lit(start)) & (F.col("extracted_at") < ts_lit(end))
+    first, last = utc_date(ts_lit(start)), utc_date(ts_lit(to_micros(end) - 1))
+    with store.transaction():
+        store.void("silver", "extracted_at", start, end)
+        # Nothing is held in the period any more.
+        rows = inserted_rows(bronze.filter(period), store.read("silver").limit(0), run_ts, source)
+        store.write_batch("silver", rows, f"replay-{uuid.uuid4().hex}", "extracted_at")
+        # A day may have lost its last row, which an upsert would not show.
+        store.replace("daily_summary", store.read("daily_summary").filter(~F.col("summary_date").between(first, last)))
+        rebuild_derived(store, run_ts)
+    return store.read("silver")
 
 
 def load_history(store: TableStore, history: DataFrame, batch: str, run_ts, source: str = "backfill-import") -> DataFrame:
@@ -175,12 +236,13 @@ def load_history(store: TableStore, history: DataFrame, batch: str, run_ts, sour
     configure(store.spark)
     shared_dir(store.spark)
     with store.transaction():
+        repeated = store.holds_batch("silver", batch)
         before = store.read("silver", exclude_batch=batch)
         store.write_batch("silver", history_rows(history, before, run_ts, source), batch, "extracted_at")
         if derived_built(store):
             inserted = store.read_batch("silver", batch)
             touched = inserted.select("coin", utc_date("extracted_at").alias("summary_date")).distinct()
-            apply_deltas(store, BatchResult(batch, inserted, touched), run_ts)
+            apply_deltas(store, BatchResult(batch, inserted, touched, repeated), run_ts)
         else:
             rebuild_derived(store, run_ts)
     return store.read("silver")

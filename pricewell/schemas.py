@@ -84,6 +84,18 @@ METRICS = _s(
     ("records_count", LongType()),
 )
 
+# What a batch adds to: metrics, latest prices and anchors follow from it.
+COIN_TOTALS = _s(
+    ("coin", StringType()),
+    ("price_sum", DecimalType(38, 8)),
+    ("min_price", PRICE),
+    ("max_price", PRICE),
+    ("records_count", LongType()),
+    ("first_time", TimestampType()),
+    ("last_time", TimestampType()),
+    ("last_price", PRICE),
+)
+
 ANALYTICS = _s(
     ("coin", StringType()),
     ("price_usd", PRICE),

@@ -19,6 +19,10 @@ loaded batch appears in all its tables at once, or in none.
   touches and the log points those months at them; a replace starts a new
   generation of all months.
 
+A time range of an append-only table can be replaced: a log line voids the
+rows of that range in everything committed before it, and a new batch takes
+their place.
+
 One writer per table is assumed, as with a scheduled job.  Superseded folders
 stay where they are; removing them is left to the storage's own retention.
 """
@@ -35,11 +39,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from pricewell.functions.timecols import ts_lit
+from pricewell.functions.timecols import to_micros, ts_lit
 from pricewell.schemas import (
     ANALYTICS,
     BRONZE,
     CHANGES_MART,
+    COIN_TOTALS,
     DAILY_SUMMARY,
     FATAL,
     LATEST_MART,
@@ -59,6 +64,7 @@ SCHEMAS: dict[str, StructType] = {
     "daily_summary": DAILY_SUMMARY,
     "price_changes": CHANGES_MART,
     "metrics": METRICS,
+    "totals": COIN_TOTALS,
     "analytics": ANALYTICS,
     "validation_counts": VALIDATION_COUNTS,
     "rejected_entries": REJECTED,
@@ -86,6 +92,12 @@ def _in_months(column: str, months: list[str]) -> Column:
     return found
 
 
+def _without(rows: DataFrame, voids: tuple) -> DataFrame:
+    for column, start, end in voids:
+        rows = rows.filter((F.col(column) < ts_lit(start)) | (F.col(column) >= ts_lit(end)))
+    return rows
+
+
 def _month(schema: StructType, column: str):
     """UTC month (``yyyy-MM``) of a date or timestamp column."""
     from pricewell.functions.timecols import utc_date
@@ -209,6 +221,26 @@ class TableStore:
                 current[r["month"]] = r["folder"]
         return current
 
+    def _kept(self, name: str) -> dict[str, tuple]:
+        """For each folder of an append-only table, the ranges voided after it
+        was written, as ``(column, start, end)`` in microseconds."""
+        found, voids = {}, ()
+        for r in reversed(self._log(name)):
+            if r["kind"] == "void":
+                column, start, end = r["folder"].split(":")
+                voids = (*voids, (column, int(start), int(end)))
+            else:
+                found.setdefault(r["folder"], voids)
+        return found
+
+    def void(self, name: str, column: str, start, end) -> None:
+        """Take the rows with ``start <= column < end`` out of an append-only
+        table.  Batches written from now on are not affected."""
+        self._commit(name, [{"kind": "void", "folder": f"{column}:{to_micros(start)}:{to_micros(end)}"}])
+
+    def holds_batch(self, name: str, batch: str) -> bool:
+        return batch in self._batches(name)
+
     def attached(self, name: str) -> list[str]:
         """Paths of existing Parquet data adopted into an append-only table."""
         return sorted({r["folder"] for r in self._log(name) if r["kind"] == "attach"})
@@ -228,16 +260,22 @@ class TableStore:
         partitioned by) keeps only those month folders."""
         schema = SCHEMAS[name]
         if name in APPEND_ONLY:
-            folders = [f for b, f in sorted(self._batches(name).items()) if b != exclude_batch]
-            df = self._read_folders(self.path(name), folders, schema, keep=[DATE_PARTITION])
-            if months is not None:
-                df = df.filter(F.col(DATE_PARTITION).isin(months))
-            df = df.select(*schema.fieldNames())
+            batches = {b: f for b, f in sorted(self._batches(name).items()) if b != exclude_batch}
+            kept = self._kept(name)
+            df = None
+            # Folders that the same repairs followed are read together.
+            for voids in sorted({kept[f] for f in batches.values()}) or [()]:
+                folders = [f for f in batches.values() if kept[f] == voids]
+                part = self._read_folders(self.path(name), folders, schema, keep=[DATE_PARTITION])
+                if months is not None:
+                    part = part.filter(F.col(DATE_PARTITION).isin(months))
+                part = _without(part.select(*schema.fieldNames()), voids)
+                df = part if df is None else df.unionByName(part)
             for path in self.attached(name):
                 extra = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
                 if months is not None:
                     extra = extra.filter(_in_months(month_of, months))
-                df = df.unionByName(extra)
+                df = df.unionByName(_without(extra, kept[path]))
             return df
         if name in PARTITIONED:
             folders = [f"{folder}/{DATE_PARTITION}={m}" for m, folder in sorted(self._months(name).items())

@@ -200,3 +200,37 @@ def test_streams_survive_restarts_and_copies(spark, scratch_dir):
     assert got["beta"]["price_usd"] == Decimal(2)
     assert got["gamma"]["extracted_at"] == ts("2023-12-20 12:00:00")
     assert "delta" in got
+
+
+def test_a_batch_adds_to_stored_totals_without_reading_silver(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir)
+    refresh.medallion_refresh(spark, store, _stream_inputs(spark)[0], RUN)
+    late = _landed(spark, (7, "b", "2023-12-01 00:00:00", "2024-01-05 00:00:00", '{"alpha":{"usd":7},"new":{"usd":1}}'))
+    result = refresh.load_batch(spark, store, late, "late", RUN)
+    read, names = store.read, []
+    monkeypatch.setattr(store, "read", lambda name, *a, **k: names.append(name) or read(name, *a, **k))
+    refresh.update_totals(store, result)
+    assert set(names) == {"totals"}
+    assert sorted(store.read("totals").collect()) == sorted(marts.coin_totals(read("silver")).collect())
+    # A retry of the loaded batch counts its rows once.
+    refresh.update_totals(store, refresh.load_batch(spark, store, late, "late", RUN))
+    assert sorted(store.read("totals").collect()) == sorted(marts.coin_totals(read("silver")).collect())
+
+
+def test_replaying_a_period_leaves_the_rest_of_silver(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    held = silver(spark, [("old", "2023-12-31 00:00:00", 1), ("alpha", "2024-01-01 00:00:00", 666), ("gone", "2024-01-01 06:00:00", 5),
+                          ("alpha", "2024-01-03 00:00:00", 8)])
+    store.write_batch("silver", held, "import", "extracted_at")
+    refresh.rebuild_derived(store, RUN)
+    archive = _stream_inputs(spark)[0]
+    for _ in range(2):
+        refresh.replay_period(store, archive, "2024-01-01T00:00:00", "2024-01-02T00:00:00", RUN)
+        assert sorted((r["coin"], r["extracted_at"].isoformat()[:13], int(r["price_usd"])) for r in rows(store.read("silver"))) == [
+            ("alpha", "2024-01-01T00", 100), ("alpha", "2024-01-01T03", 101), ("alpha", "2024-01-03T00", 8),
+            ("beta", "2024-01-01T00", 2), ("old", "2023-12-31T00", 1)]
+    assert store.read("daily_summary").where("coin = 'gone'").count() == 0
+    assert store.read("metrics").where("coin = 'alpha'").first()["records_count"] == 3
+    before = sorted(store.read("silver").collect())
+    refresh.replay_period(store, archive, "2024-01-02T00:00:00", "2024-01-02T00:00:00", RUN)
+    assert sorted(store.read("silver").collect()) == before

@@ -55,7 +55,7 @@ def test_lookbacks_reduce_rows_before_the_shuffle(spark):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     lines = text.split("== Initial Plan ==")[0].splitlines()
     below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
-    assert len(below) == 1 and "partial_max_by" in below[0]
+    assert len(below) == 2 and all("partial_max_by" in line for line in below)
 
 
 def test_top_movers_is_a_distributed_top_k(spark):

@@ -18,7 +18,7 @@ WRITES_TABLES = {
     "bronze_archive", "silver_load", "latest_prices_build", "daily_summary_build", "price_changes_build",
     "coin_metrics_refresh", "rolling_analytics_refresh", "medallion_refresh", "bronze_replay",
     "rejected_rows", "fatal_snapshots", "daily_summary_delta", "rolling_analytics_delta",
-    "stream_validation_counts", "quarantine_summary", "history_backfill", "resumed_refresh",
+    "stream_validation_counts", "quarantine_summary", "history_backfill", "resumed_refresh", "replay_period",
 }
 
 CASES = [(name, "odd") for name in sorted(BY_QUERY)] + [

@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import by_key, silver, ts
 from pricewell.operators import marts, reports, series
@@ -135,3 +136,23 @@ def test_time_frames(quotes):
     # 30 days back: 2024-01-01 is exactly 30 days earlier, so outside
     assert close(alpha["ma_30d"], (110 + 120 + 125 + 130 + 150) / 5)
     assert rows[("beta", ts("2024-01-31 00:00:00"))]["volatility_7d"] == 0.0
+
+
+def test_lookbacks_search_only_as_far_back_as_needed(spark):
+    rows = [("a", "2024-06-30 00:00:00", 9), ("a", "2024-06-28 12:00:00", 8), ("a", "2024-05-01 00:00:00", 7),
+            ("b", "2024-06-30 00:00:00", 5), ("b", "2024-06-29 00:00:00", 4)]
+    old = [("c", "2023-11-20 00:00:00", 3), ("c", "2020-01-05 00:00:00", 2), ("c", "2020-01-01 00:00:00", 1)]
+    for held, steps in ((rows[:2] + rows[3:], 1), (rows, 2), (rows + old, 7)):
+        table, read = silver(spark, held), []
+
+        def between(start, end):
+            read.append((start, end))
+            at = F.unix_micros("extracted_at")
+            return table.where((at >= start) & (at < end))
+
+        totals = marts.coin_totals(table)
+        anchors = totals.select("coin", F.col("last_price").alias("current_price"), F.col("last_time").alias("snapshot_time"), "first_time")
+        found = series.change_columns(series.search_lookbacks(anchors, between))
+        assert sorted(found.collect()) == sorted(series.price_changes(table).collect())
+        assert len(read) <= steps and all(later[0] == earlier[1] for later, earlier in zip(read, read[1:]))
+    assert series.search_lookbacks(anchors.limit(0), between).count() == 0
