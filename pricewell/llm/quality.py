@@ -1,6 +1,6 @@
 """A text classifier of supervised subword embeddings.
 
-Words, repeated words and character trigrams are hashed to vectors; a document
+Words and character trigrams are hashed to vectors; a document
 is the mean of its vectors, and a softmax layer gives its class.  Vectors and
 layer are learned together by stochastic gradient descent in numpy on a
 bounded labelled sample.  To score, each vector is multiplied with the layer
@@ -23,7 +23,6 @@ _BITS = 16
 _WIDTH = 8
 _EPOCHS = 6
 _RATE = 0.3
-_REPEAT = 1  # the bucket of a word that repeats the one before it
 
 
 @dataclass
@@ -46,8 +45,7 @@ def features(text: str | None) -> np.ndarray:
     raw = np.frombuffer(data, np.uint8).astype(np.uint32)
     grams = (raw[:-2] | raw[1:-1] << np.uint32(8) | raw[2:] << np.uint32(16)) if len(raw) > 2 else raw[:0]
     grams = grams * np.uint32(2654435761) >> np.uint32(32 - _BITS)
-    again = np.full(int(np.count_nonzero(words[1:] == words[:-1])), _REPEAT, np.uint32)
-    return np.concatenate((grams, (words >> np.uint64(64 - _BITS)).astype(np.uint32), np.repeat(again, 8)))
+    return np.concatenate((grams, (words >> np.uint64(64 - _BITS)).astype(np.uint32)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,6 @@ from pricewell.llm.ngram_join import ngram_set
 from pricewell.llm.tables import materialize
 
 SAMPLE = 12_000
-LEXICON = 5_000
 _STEMS = range(4, 8)
 
 THREAT, TARGET, NEGATION, REPORT, INSULT = range(5)
@@ -158,8 +157,7 @@ def learn(sample: DataFrame) -> Grammar:
 
     Of near copies, one counts.  A term is taken if it is at least six times
     as frequent in toxic documents and too much so for chance, given how many
-    terms are tried; at most ``LEXICON`` terms.  Without toxic rows only the
-    listed phrases score.
+    terms are tried.  Without toxic rows only the listed phrases score.
     """
     sample = materialize(
         sample.mapInArrow(_with_form, "text string, label long, form long").dropDuplicates(["form", "label"]), "forms")
@@ -182,8 +180,7 @@ def learn(sample: DataFrame) -> Grammar:
         surprise = held * math.log(held / expected) - held + expected
         if weight > math.log(6) and surprise > math.log(len(tried)) + 1:
             insults[term] = weight
-    best = sorted(insults.items(), key=lambda x: (-x[1], x[0]))[:LEXICON]
-    return Grammar(dict(best), _fit(sample, Grammar(dict(best))))
+    return Grammar(insults, _fit(sample, Grammar(insults)))
 
 
 def _features(batches: Iterator[pa.RecordBatch], grammar: Grammar) -> Iterator[pa.RecordBatch]:

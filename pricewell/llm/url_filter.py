@@ -36,20 +36,43 @@ def canonical(url: Column) -> Column:
     return F.concat(host(url), F.regexp_replace(query, r"/$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, part: Column) -> Column:
+        up = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", taken).otherwise(F.concat(taken, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The absolute URL of a link found on the page at ``url``; null for what
+    is no page address, such as ``mailto:``."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    site = F.concat(scheme, F.lit("://"), host(url))
+    folder = F.when(path(url) == "", F.lit("/")).otherwise(F.regexp_replace(path(url), r"[^/]*$", ""))
+    place = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.substring(target, F.length(place) + 1, F.length(target))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), target)
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None))
+            .when(place == "", F.concat(site, path(url), rest))
+            .when(target.startswith("/"), F.concat(site, _without_dots(place), rest))
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, place)), rest)))
+
+
 def redirects(pages: DataFrame) -> DataFrame:
-    """``source, target`` URLs of the canonical links and refresh redirects in
-    ``url, html`` rows.  Targets may be absolute, relative to the scheme or to
-    the host; others and pages without a URL are left out."""
-    found = F.explode(F.array(
-        F.regexp_extract(F.regexp_extract("html", _LINK, 0), _HREF, 1),
-        F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _TARGET, 1)))
-    scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
-    target = F.col("found")
-    absolute = (F.when(target.contains("://"), target)
-                .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-                .when(target.startswith("/"), F.concat(scheme, F.lit("://"), host(F.col("url")), target)))
-    return (pages.where(F.col("url").contains("://")).select("url", found.alias("found"))
-            .select(F.col("url").alias("source"), absolute.alias("target")).where("target is not null"))
+    """``source, target`` URLs of all canonical links and refresh redirects in
+    ``url, html`` rows.  Relative targets are resolved against the page's own
+    URL; pages without one are left out."""
+    def named(tag: str, address: str) -> Column:
+        return F.transform(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda t: F.regexp_extract(t, address, 1))
+
+    found = F.explode(F.concat(named(_LINK, _HREF), named(_REFRESH, _TARGET)))
+    return (pages.where(F.col("url").contains("://")).select("url", found.alias("found")).where("found <> ''")
+            .select(F.col("url").alias("source"), resolve(F.col("found"), F.col("url")).alias("target"))
+            .where("target is not null"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,6 +104,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     member is explicitly allowed, else blocked if any is blocked, else
     allowed.  Alias targets count even if they are not pages themselves.
     Null or malformed URLs have an empty host and path and are allowed.
+    Repeated rows are judged alike, and no page gives no row.
     """
     known = materialize(
         pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),

@@ -128,6 +128,18 @@ def test_rules_and_redirects_decide_urls(spark):
     assert found[1][1:4] == ("www.good.org", "/bad/x", "good.org/bad/") and found[3][1:4] == ("", "", None)
 
 
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://Site.org/a/b/c.html?x=1"
+    want = {"d/e": "http://site.org/a/b/d/e", "../up.html#f": "http://site.org/a/up.html#f", "../../../top": "http://site.org/top",
+            "./": "http://site.org/a/b/", "/root/./x?y=/../z": "http://site.org/root/x?y=/../z", "?q": "http://site.org/a/b/c.html?q",
+            "//other.net/p": "http://other.net/p", "https://full.com": "https://full.com", "mailto:me": None, "..": "http://site.org/a/"}
+    links = spark.createDataFrame([(t, page) for t in want], "target string, url string")
+    assert dict(links.select("target", url_filter.resolve(links["target"], links["url"])).collect()) == want
+    pages = spark.createDataFrame([("http://a.org", "<link rel=canonical href=''><link rel=canonical href='b/c'>"
+                                    "<link href=d rel='canonical'>"), (None, "<link rel=canonical href=x>")], "url string, html string")
+    assert sorted(r["target"] for r in url_filter.redirects(pages).collect()) == ["http://a.org/b/c", "http://a.org/d"]
+
+
 def test_repeated_passages_are_removed_as_by_brute_force(docs, none):
     first = {}
     texts = [(r[0], (r[1] or "").split()) for r in corpus()]
