@@ -35,6 +35,14 @@ BAD_KINDS = ("not_object", "text", "other")
 # Order of precedence when a snapshot is fatal for several reasons.
 FATAL_REASONS = ("not_json", "not_object", "bad_entry", "rounds_to_zero", "overflow")
 
+# The parser turns a number with an exponent into a double.  Such numbers are
+# therefore marked and kept as text, from which they are read exactly.  An even
+# number of quotes follows them; else they are part of a text.
+_EXPONENT = r"-?(?:0|[1-9]\d*)(?:\.\d+)?[eE][+\-]?\d+"
+_PLAIN = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_OUTSIDE = f'(?=(?:{_PLAIN}"{_PLAIN}")*+{_PLAIN}$)'
+_MARK = "\x01number "
+
 _CURRENCY = re.compile(r"^[A-Za-z0-9_\-]+$")
 
 
@@ -56,6 +64,8 @@ def one_value(text: Column) -> Column:
     the first of two array elements, the second being its own checksum, which
     no text that closes the array early can carry.
     """
+    marked = F.regexp_replace(text, f'(?s)(?<![\\w.+\\-"])({_EXPONENT})(?![\\w.+\\-"]){_OUTSIDE}', '"\\\\u0001number $1"')
+    text = F.when(text.rlike(r"\d[eE][+\-]?\d"), marked).otherwise(text)
     check = F.crc32(text.cast("binary"))
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
     alone = (F.try_variant_get(pair, "$[1]", "bigint") == check) & F.try_variant_get(pair, "$[2]", "variant").isNull()
@@ -89,25 +99,30 @@ def entries(obj: Column, currency: str = "usd") -> Column:
 
     def classify(e):
         usch = F.schema_of_variant(e["member"])
-        is_number = usch.isin(*NUMERIC_SCHEMAS) | usch.startswith("DECIMAL(")
+        exact = F.when(usch == "STRING", F.try_variant_get(e["member"], "$", "string"))
+        marked = F.coalesce(exact.startswith(_MARK), F.lit(False))
+        digits = F.substring(exact, len(_MARK) + 1, 2**31 - 1)
+        is_number = usch.isin(*NUMERIC_SCHEMAS) | usch.startswith("DECIMAL(") | marked
+
+        def number(kind: str) -> Column:
+            value = F.when(marked, digits.try_cast(kind)).otherwise(F.try_variant_get(e["member"], "$", kind))
+            return F.when(is_number & e["esch"].startswith("OBJECT"), value)
+
         kind = (
             F.when(~e["esch"].startswith("OBJECT"), F.lit("not_object"))
             .when(e["member"].isNull(), F.lit("missing"))
             .when(usch == "VOID", F.lit("null"))
-            .when(usch == "STRING", F.lit("text"))
             .when(is_number, F.lit("number"))
+            .when(usch == "STRING", F.lit("text"))
             .otherwise(F.lit("other"))
         )
         return F.struct(
             e["coin"].alias("coin"),
             kind.alias("kind"),
-            F.when(is_number & e["esch"].startswith("OBJECT"),
-                   F.try_variant_get(e["member"], "$", "decimal(38,18)")).alias("price"),
-            F.when(is_number & e["esch"].startswith("OBJECT"),
-                   F.try_variant_get(e["member"], "$", "double")).alias("dbl"),
+            number("decimal(38,18)").alias("price"),
+            number("double").alias("dbl"),
             # Rounded once, from the number itself: 18 places first could round up twice.
-            F.when(is_number & e["esch"].startswith("OBJECT"),
-                   F.try_variant_get(e["member"], "$", "decimal(38,8)")).alias("rounded"),
+            number("decimal(38,8)").alias("rounded"),
         )
 
     typed = F.transform(described, classify)

@@ -64,3 +64,14 @@ def ts_lit(value) -> Column:
 
 def hours_to_micros(hours) -> int:
     return int(round(float(hours) * MICROS_PER_HOUR))
+
+
+def in_months(column: str, months: list[str]) -> Column:
+    """Whether a timestamp falls in one of the UTC months (``yyyy-MM``), as
+    plain ranges, by which Parquet skips what lies outside."""
+    found = F.lit(False)
+    for month in months:
+        first = dt.datetime.fromisoformat(f"{month}-01")
+        after = (first + dt.timedelta(days=32)).replace(day=1)
+        found = found | ((F.col(column) >= ts_lit(first)) & (F.col(column) < ts_lit(after)))
+    return found

@@ -29,7 +29,6 @@ stay where they are; removing them is left to the storage's own retention.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from contextlib import contextmanager
@@ -39,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from pricewell.functions.timecols import to_micros, ts_lit
+from pricewell.functions.timecols import in_months, to_micros, ts_lit
 from pricewell.schemas import (
     ANALYTICS,
     BRONZE,
@@ -81,17 +80,6 @@ LOG_SCHEMA = "seq long, table string, kind string, batch string, folder string,
 LOG_FIELDS = ("seq", "table", "kind", "batch", "folder", "month", "full")
 
 
-def _in_months(column: str, months: list[str]) -> Column:
-    """Whether a timestamp falls in one of the UTC months (``yyyy-MM``), as
-    plain ranges, by which Parquet skips what lies outside."""
-    found = F.lit(False)
-    for month in months:
-        first = dt.datetime.fromisoformat(f"{month}-01")
-        after = (first + dt.timedelta(days=32)).replace(day=1)
-        found = found | ((F.col(column) >= ts_lit(first)) & (F.col(column) < ts_lit(after)))
-    return found
-
-
 def _without(rows: DataFrame, voids: tuple) -> DataFrame:
     for column, start, end in voids:
         rows = rows.filter((F.col(column) < ts_lit(start)) | (F.col(column) >= ts_lit(end)))
@@ -274,7 +262,7 @@ class TableStore:
             for path in self.attached(name):
                 extra = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
                 if months is not None:
-                    extra = extra.filter(_in_months(month_of, months))
+                    extra = extra.filter(in_months(month_of, months))
                 df = df.unionByName(_without(extra, kept[path]))
             return df
         if name in PARTITIONED:

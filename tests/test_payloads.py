@@ -152,3 +152,13 @@ def test_json_lines_landing(spark, scratch_dir):
     assert flat[(1, "alpha")]["price"] == Decimal("1.5")
     assert flat[(2, "beta")]["price"] == Decimal(2)
     assert landed.filter("extracted_at IS NULL").count() == 1
+
+
+def test_numbers_with_an_exponent_keep_every_digit(spark):
+    # Made-up payloads.
+    body = ('{"a":{"usd":12345678901.12345678E0,"cap":1e12},"b":{"usd": 1e-08 },"c, 2e5, \\" d":{"usd":2.5E+1},'
+            '"e":{"usd":"1e5"},"f":{"usd":1E400}}')
+    env = snapshots(spark, [(1, "x", None, "2024-01-01 00:00:00", body), (2, "x", None, "2024-01-01 00:00:00", '{"a":{"usd":01e5}}')])
+    got = {r["coin"]: (r["price_kind"], r["price"]) for r in P.flatten_snapshot(env).collect()}
+    assert got == {"a": ("number", Decimal("12345678901.12345678")), "b": ("number", Decimal("1e-8")),
+                   'c, 2e5, " d': ("number", Decimal(25)), "e": ("text", None), "f": ("number", None)}
