@@ -24,6 +24,7 @@ _MARKER = "▁"
 _UNIT = re.compile(rb" +[^ ]*")
 _CHUNK_BYTES = 12_000_000
 _BLOCK_CELLS = 400_000
+_LONG = 256  # bytes from which a word is cut by itself
 
 
 @dataclass
@@ -112,10 +113,14 @@ def _double_array(tree: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def cut_words(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Best pieces of each word: all ids one after the other, and how many
-    each word has.  Words of like length are cut together, in blocks."""
+    each word has.  Words of like length are cut together, in blocks; long
+    ones, such as texts in a script without spaces, each by itself."""
     size = np.array([len(w) for w in words], np.int64)
     order = np.argsort(-size, kind="stable")
-    count, steps, at = np.zeros(len(words), np.int64), [], 0
+    count, steps, at = np.zeros(len(words), np.int64), [], int(np.count_nonzero(size >= _LONG))
+    alone = {int(i): _cut_long(words[i], pieces) for i in order[:at]}
+    for i, found in alone.items():
+        count[i] = len(found)
     while at < len(order) and size[order[at]]:
         block = order[at : at + max(1, _BLOCK_CELLS // (int(size[order[at]]) + 1))]
         block = block[size[block] > 0]
@@ -130,9 +135,42 @@ def cut_words(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     ids, end = np.zeros(int(count.sum()), np.int32), np.cumsum(count)
     for word, after, found in steps:
         ids[end[word] - 1 - after] = found
+    for i, found in alone.items():
+        ids[end[i] - len(found) : end[i]] = found
     return ids, count
 
 
+def _cut_long(word: bytes, pieces: Pieces) -> list[int]:
+    """Best pieces of one word.  The trie is followed from all positions at once,
+    then the pieces found are tried in the order of their ends."""
+    text = np.frombuffer(word, np.uint8).astype(np.int32)
+    start, state = np.arange(len(text)), np.zeros(len(text), np.int32)
+    byte_ids = pieces.byte_ids[text]
+    found, size = [(start, start + 1, byte_ids)], 0
+    while len(start):
+        slot = pieces.base[state] + text[start + size]
+        fits = pieces.check[slot] == state
+        start, state, size = start[fits], slot[fits], size + 1
+        piece = pieces.piece[state]
+        ends = piece >= 0
+        found.append((start[ends], start[ends] + size, piece[ends]))
+        inside = start + size < len(text)
+        start, state = start[inside], state[inside]
+    start, end, piece = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((start, end))
+    start, end, piece = start[order], end[order], piece[order]
+    best, last = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
+    starts = start.tolist()
+    for i, (a, b, score) in enumerate(zip(starts, end.tolist(), pieces.scores[piece].tolist(), strict=True)):
+        if best[a] + score > best[b]:
+            best[b], last[b] = best[a] + score, i
+    cut, at = [], len(text)
+    while at:
+        cut.append(last[at])
+        at = starts[last[at]]
+    return piece[cut[::-1]].tolist()
+
+
 def _best_ends(words: list[bytes], size: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Viterbi over words sorted from long to short: for each byte position
     and word, the last piece of the best cut up to there, and its length."""
