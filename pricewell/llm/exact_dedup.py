@@ -11,9 +11,10 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pricewell.llm.tables import ascii_lower, materialize
+from pricewell.llm.tables import ascii_lower, join_groups, materialize, packed
 
-BUCKETS = 64
+BUCKET_TEXTS = 2_000_000  # texts a bucket should hold at most, 40 bytes each
+_LEAST_BUCKETS = 64
 
 
 def text_digest(text: Column) -> Column:
@@ -21,20 +22,35 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(ascii_lower(F.coalesce(text, F.lit(""))).cast("binary"), 256))
 
 
-def open_index(spark: SparkSession, path: str, buckets: int = BUCKETS) -> str:
-    """Name of the index table stored at ``path``, which is made if absent.
+def bucket_count(texts: int) -> int:
+    """Buckets for an index of so many texts: a power of two."""
+    return max(_LEAST_BUCKETS, 1 << (max(texts, 1) // BUCKET_TEXTS).bit_length())
 
-    ``buckets`` must stay the same for the life of an index; choose it so
-    that a bucket (40 bytes a distinct text) sorts in one task's memory.
+
+def open_index(spark: SparkSession, path: str, texts: int = 0) -> str:
+    """Name of the index table stored under ``path``, which is made if absent.
+
+    ``texts`` is how many the index is to hold over its life; it sets the number
+    of buckets when the index is made.  The number is stored with the index
+    and holds from then on.
     """
     name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:24]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        layout = f"{path}/layout"
+        spark.createDataFrame([(bucket_count(texts),)], "buckets int").write.mode("ignore").parquet(layout)
+        buckets = spark.read.schema("buckets int").parquet(layout).first()[0]
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/digests'")
     return name
 
 
-def add_batch(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
+def index_buckets(spark: SparkSession, index: str) -> int:
+    """Number of buckets of an index table."""
+    return int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
+
+
+def add_batch(docs: DataFrame, index: str) -> DataFrame:
     """Judge a batch of ``doc_id, text`` rows and append its new texts to ``index``.
 
     A text that the index already holds keeps its old row.  Of equal texts
@@ -53,10 +69,10 @@ def add_batch(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
     groups = rows.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     new = groups.hint("merge").join(spark.table(index), "digest", "left_anti").select("digest", "keep_id")
-    new.repartition(buckets, "digest").write.insertInto(index)
+    new.repartition(index_buckets(spark, index), "digest").write.insertInto(index)
     spark.catalog.refreshTable(index)
-    held = groups.drop("keep_id").join(spark.table(index), "digest")
-    return rows.join(held, "digest")
+    held = materialize(groups.drop("keep_id").join(spark.table(index), "digest"), "groups")
+    return join_groups(rows, held, "digest", "group_size")
 
 
 def judge_rows(judged: DataFrame) -> DataFrame:
@@ -69,18 +85,18 @@ def judge_rows(judged: DataFrame) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def keep_new(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
+def keep_new(docs: DataFrame, index: str) -> DataFrame:
     """The rows of ``docs`` that ``add_batch`` keeps, with all their columns.
 
     Rows that repeat both id and text are reduced to one of them.
     """
     stay = materialize(
-        add_batch(docs, index, buckets).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .select(F.col("doc_id").alias("_stay_id"), F.col("digest").alias("_stay_digest"), "copies"), "stay")
-    rows = docs.withColumn("_digest", text_digest(docs["text"]))
-    same = (rows["_digest"] == F.col("_stay_digest")) & rows["doc_id"].eqNullSafe(F.col("_stay_id"))
+        add_batch(docs, index).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        .select(F.col("doc_id").alias("stay_id"), F.col("digest").alias("stay_digest"), "copies"), "stay")
+    rows = packed(docs, F.col("doc_id").alias("id"), text_digest(F.col("text")).alias("digest"))
+    same = (F.col("digest") == F.col("stay_digest")) & F.col("id").eqNullSafe(F.col("stay_id"))
     once, again = stay.where("copies = 1"), stay.where("copies > 1")
     kept = rows.join(once, same, "left_semi")
     if not again.isEmpty():
-        kept = kept.union(rows.join(again, same, "left_semi").dropDuplicates(["doc_id", "_digest"]))
-    return kept.drop("_digest")
+        kept = kept.union(rows.join(again, same, "left_semi").dropDuplicates(["id", "digest"]))
+    return kept.select("row.*")

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pricewell.llm.tables import materialize, word_count
+from pricewell.llm.tables import materialize, packed, word_count
 
 SEED = 17
 MAX_EPOCHS = 2.0
-BINS = 4096
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -109,9 +108,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float = M
     an id are drawn together.  Columns are those of ``docs``.
     """
     plan = materialize(plan_mix(materialize(document_sizes(docs), "sizes"), weights, share, max_epochs), "plan")
-    names = {"source": "_mix_source", "whole": "_mix_whole", "cut": "_mix_cut"}
-    right = plan.select(*(F.col(old).alias(new) for old, new in names.items()))
-    times = F.col("_mix_whole") + (_rank() < F.col("_mix_cut")).cast("long")
-    return (docs.join(right, docs["source"].eqNullSafe(F.col("_mix_source")))
-            .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
-            .select(*(docs[c] for c in docs.columns)))
+    rows = packed(docs, F.col("source").alias("own"), _rank().alias("rank"))
+    times = F.col("whole") + (F.col("rank") < F.col("cut")).cast("long")
+    return (rows.join(plan.select("source", "whole", "cut"), F.col("own").eqNullSafe(F.col("source")))
+            .select("row", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select("row.*"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pricewell.llm.components import connected_components
-from pricewell.llm.tables import materialize
+from pricewell.llm.tables import join_groups, materialize, packed
 from pricewell.llm.tokens import hash_ngrams, hash_words, mix
 
 ORDERS_PER_FILTER = 4
@@ -184,10 +184,12 @@ def similarity_components(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         .where((F.col("part_a") < F.col("part_b")) & _reachable(percent) & ~F.coalesce(apart, F.lit(False)) & first_shared)
         .select(*ends()).distinct()).where("linked").select("a", "b")
 
-    classes = (nodes.select("node", "least_id").join(connected_components(links.union(late)), "node", "left")
-               .withColumn("class", F.coalesce("component", "node")))
-    least_ids = classes.groupBy("class").agg(F.min("least_id").alias("component_id"))
-    known = classes.join(least_ids, "class").select("node", "component_id")
+    classes = materialize(
+        nodes.select("node", "least_id").join(connected_components(links.union(late)), "node", "left")
+        .select("node", "least_id", F.coalesce("component", "node").alias("class")), "classes")
+    least_ids = materialize(
+        classes.groupBy("class").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members")), "least-ids")
+    known = join_groups(classes, least_ids, "class", "members").select("node", "component_id")
     return signed.select("doc_id", "node", "size").join(known, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -197,6 +199,6 @@ def keep_representatives(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     each component the document with the smallest id stays.  Rows that repeat
     an id stay or go together; rows with a null id stay."""
     judged = similarity_components(docs.select("doc_id", "text"), n, percent)
-    copies = (judged.groupBy(F.col("doc_id").alias("_copy_id"))
-              .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays").select("_copy_id"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy_id"), "left_anti")
+    copies = (judged.groupBy(F.col("doc_id").alias("copy_id"))
+              .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays").select("copy_id"))
+    return packed(docs).join(copies, F.col("row.doc_id") == F.col("copy_id"), "left_anti").select("row.*")

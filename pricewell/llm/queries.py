@@ -33,8 +33,8 @@ URL_RULES = [
 
 def exact_copies(spark, folder):
     """Which document of each group of equal texts stays, by a fresh digest index."""
-    index = exact_dedup.open_index(spark, new_run_dir(spark, "digest-index"))
     docs = read(spark, folder, "documents", "doc_id", "text")
+    index = exact_dedup.open_index(spark, new_run_dir(spark, "digest-index"), docs.count())
     return exact_dedup.judge_rows(exact_dedup.add_batch(docs, index))
 
 

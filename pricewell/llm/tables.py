@@ -36,3 +36,22 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; null counts as empty."""
     return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))).cast("long")
+
+
+def packed(docs: DataFrame, *more: Column) -> DataFrame:
+    """Each row as one column ``row``, besides ``more``: whatever its columns are
+    called, no name of a later step can clash.  ``select("row.*")`` unpacks it."""
+    return docs.select(F.struct("*").alias("row"), *more)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join each of ``rows`` to its group; ``groups`` has one row for each ``key``
+    and its number of rows, ``size``.  Both are read twice.
+
+    Groups with a ten-thousandth of all rows or more are at most ten thousand,
+    so they are sent to every task, and their rows stay where they are."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * 10_000 >= total
+    hot = groups.where(large)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(F.broadcast(hot), key).unionByName(rest)

@@ -9,15 +9,18 @@ import itertools
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pricewell.llm import (embedding_dedup, exact_dedup, language_model, mixing, ngram_join, pieces, quality,
                            substring_dedup, toxicity, url_filter)
 from pricewell.llm.components import connected_components
+from pricewell.llm.tables import join_groups
 
 DOCS = "doc_id long, text string, source string, component_id string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -80,9 +83,9 @@ def test_similar_documents_are_linked_as_by_brute_force(docs, none):
 
 
 def test_one_of_equal_texts_stays_and_later_batches_are_held_against_the_index(spark, docs, none, scratch_dir):
-    index = exact_dedup.open_index(spark, os.path.join(scratch_dir, "index"), 4)
-    assert exact_dedup.judge_rows(exact_dedup.add_batch(none, index, 4)).count() == 0
-    judged = exact_dedup.judge_rows(exact_dedup.add_batch(docs, index, 4)).collect()
+    index = exact_dedup.open_index(spark, os.path.join(scratch_dir, "index"), 200_000_000)
+    assert exact_dedup.judge_rows(exact_dedup.add_batch(none, index)).count() == 0
+    judged = exact_dedup.judge_rows(exact_dedup.add_batch(docs, index)).collect()
     groups = {}
     for i, text, *_ in corpus():
         groups.setdefault((text or "").lower(), []).append(i)
@@ -90,10 +93,31 @@ def test_one_of_equal_texts_stays_and_later_batches_are_held_against_the_index(s
     assert Counter((r["keep_id"], r["group_size"]) for r in judged) == Counter(
         (max(g), len(g)) for g in groups.values() for _ in g)
     spark.sql(f"DROP TABLE {index}")
-    again = exact_dedup.open_index(spark, os.path.join(scratch_dir, "index"), 4)
+    again = exact_dedup.open_index(spark, os.path.join(scratch_dir, "index"))
     more = spark.createDataFrame([(900, "ONE"), (901, "a new text")], "doc_id long, text string")
-    kept = exact_dedup.keep_new(more, again, 4).collect()
+    kept = exact_dedup.keep_new(more, again).collect()
     assert [r["doc_id"] for r in kept] == [901] and spark.table(again).count() == len(groups) + 1
+    assert exact_dedup.index_buckets(spark, again) == exact_dedup.bucket_count(200_000_000) == 128
+
+
+def test_filters_keep_all_columns_whatever_their_names(spark, scratch_dir):
+    names = ["copy_id", "digest", "stay_id", "row", "rank", "whole", "own", "col", "id", "copies"]
+    text = " ".join(WORDS[:50])
+    rows = [(i, t, "s", *range(i, i + len(names))) for i, t in enumerate([text, text.upper(), text + " more", "other"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    index = exact_dedup.open_index(spark, os.path.join(scratch_dir, "index"))
+    assert sorted(map(tuple, exact_dedup.keep_new(docs, index).collect())) == rows[1:]
+    assert sorted(map(tuple, ngram_join.keep_representatives(docs).collect())) == [rows[0], rows[3]]
+    weights = spark.createDataFrame([("s", 1)], "source string, weight int")
+    mixed = mixing.mix(docs, weights, 2.0)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == sorted(rows * 2)
+
+
+def test_rows_of_large_and_small_groups_find_their_group(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 20000, 0, id) as g", "id")
+    groups = rows.groupBy("g").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    found = join_groups(rows, groups, "g", "n")
+    assert found.count() == 30_000 and found.where("least = g and n = if(g = 0, 20000, 1)").count() == 30_000
 
 
 def test_mix_meets_targets_without_exceeding_the_cap(spark, docs, none):
@@ -187,8 +211,25 @@ def test_texts_come_back_from_their_pieces_and_cuts_are_the_best():
             table.append(max([table[-1] + least] + [table[i] + score[word[i:end]] for i in range(end) if word[i:end] in score]))
         return table[-1]
 
-    for word in (b" abcabc", b" bcab", b" \xc3\xa9a"):
-        assert vocabulary.scores[pieces.cut_words([word], vocabulary)[0]].sum() == pytest.approx(best(word), abs=1e-4)
+    long = " " + "".join(random.Random(3).choices("abcxé漢", k=2000))
+    words = [b" abcabc", b" bcab", long.encode(), b" \xc3\xa9a", b"abc" * 100]
+    ids, count = pieces.cut_words(words, vocabulary)
+    for word, found in zip(words, np.split(ids, np.cumsum(count)[:-1]), strict=True):
+        assert b"".join(vocabulary.values[i] for i in found) == word
+        assert vocabulary.scores[found].sum() == pytest.approx(best(word), abs=1e-4)
+
+
+def test_long_texts_without_spaces_are_cut_quickly():
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    rng = random.Random(8)
+    plain = {i + 256: (p.encode(), -5.0 - rng.random())
+             for i, p in enumerate(dict.fromkeys(letters + ["".join(rng.choices(letters, k=2)) for _ in range(3000)]))}
+    vocabulary = pieces.build_pieces(plain, list(range(256)), 4000)
+    text = "".join(rng.choices(letters, k=100_000))
+    start = time.process_time()
+    found = pieces.encode([text], vocabulary)[0]
+    assert time.process_time() - start < 3  # under half a second on an idle machine
+    assert pieces.decode(found, vocabulary) == text
 
 
 def test_classifiers_learn_labels_they_have_not_seen(spark, none):
