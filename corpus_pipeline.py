@@ -25,7 +25,7 @@ def drop_poor(spark, docs, sf_dir):
 
 def drop_copies(spark, docs, sf_dir):
     """Keep one document of each group of equal texts."""
-    return exact_dedup.keep_new(docs, exact_dedup.open_index(spark, new_run_dir(spark, "digest-index")))
+    return exact_dedup.keep_new(docs, exact_dedup.open_index(spark, new_run_dir(spark, "digest-index"), docs.count()))
 
 
 def drop_near_copies(spark, docs, sf_dir):
