@@ -49,11 +49,8 @@ def bucket_summary(silver: DataFrame, bucket_hours: float = 1) -> DataFrame:
     return _finish_summary(grouped, ["coin", "bucket_start"])
 
 
-def coin_totals(silver: DataFrame) -> DataFrame:
-    """Per coin over all history: price sum, minimum, maximum and row count,
-    first and newest time, and newest price.  Totals of disjoint sets of rows
-    can be added up."""
-    return silver.groupBy("coin").agg(
+def _totals() -> list[Column]:
+    return [
         F.sum("price_usd").cast("decimal(38,8)").alias("price_sum"),
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
@@ -61,12 +58,31 @@ def coin_totals(silver: DataFrame) -> DataFrame:
         F.min("extracted_at").alias("first_time"),
         F.max("extracted_at").alias("last_time"),
         F.max_by("price_usd", "extracted_at").alias("last_price"),
-    )
+    ]
+
+
+def coin_totals(silver: DataFrame) -> DataFrame:
+    """Per coin over all history: price sum, minimum, maximum and row count,
+    first and newest time, and newest price.  Totals of disjoint sets of rows
+    can be added up."""
+    return silver.groupBy("coin").agg(*_totals())
+
+
+def day_totals(silver: DataFrame) -> DataFrame:
+    """The totals per UTC day and coin, and the day's volatility: all that the
+    daily summary and the totals per coin need from silver."""
+    day = utc_date("extracted_at").alias("summary_date")
+    return silver.groupBy(day, "coin").agg(*_totals(), sample_stddev("price_usd").alias("volatility"))
+
+
+def summary_of(days: DataFrame) -> DataFrame:
+    """The daily summary from ``day_totals``."""
+    return _finish_summary(days.withColumnRenamed("price_sum", "_sum"), ["summary_date", "coin"])
 
 
-def add_totals(held: DataFrame, more: DataFrame) -> DataFrame:
-    """Totals of the rows behind ``held`` and ``more`` together."""
-    return held.unionByName(more).groupBy("coin").agg(
+def sum_totals(parts: DataFrame) -> DataFrame:
+    """Totals per coin from totals of disjoint sets of its rows."""
+    return parts.groupBy("coin").agg(
         F.sum("price_sum").cast("decimal(38,8)").alias("price_sum"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from pricewell.functions.timecols import to_micros, ts_lit, utc_date
 from pricewell.operators.marts import (
-    add_totals,
     coin_totals,
-    daily_summary,
+    day_totals,
     latest_of,
     metrics_of,
-    price_change_rows,
     rolling_analytics,
+    sum_totals,
+    summary_of,
 )
 from pricewell.operators.series import change_columns, search_lookbacks
 from pricewell.operators.silver import DEFAULT_SOURCE, history_rows, inserted_rows, stamp_dates, touched_keys
@@ -35,6 +35,7 @@ from pricewell.operators.snapshots import parse_snapshots, snapshot_entries, sna
 from pricewell.plans import deltas
 from pricewell.session import configure, shared_dir
 from pricewell.sources.store import TableStore
+from pricewell.sources.tables import materialize
 
 
 @dataclass
@@ -134,14 +135,19 @@ def rebuild_derived(store: TableStore, run_ts) -> None:
     The two marts and the daily summary are upserted (keys missing from
     silver stay); metrics are replaced; rolling analytics are replaced unless
     silver is empty, in which case the old rows stay.
+
+    One pass over silver gives totals per coin and day, from which the daily
+    summary, latest prices and metrics follow.  Lookbacks read only as far back
+    as they must; rolling analytics read all rows.
     """
     with store.transaction():
         silver = store.read("silver")
-        store.replace("totals", coin_totals(silver))
+        days = materialize(day_totals(silver), "day-totals")
+        store.merge("daily_summary", summary_of(days), ["summary_date", "coin"])
+        store.replace("totals", sum_totals(days))
         totals = store.read("totals")
         store.merge("latest_prices", latest_of(totals).withColumn("updated_at", _ts(run_ts)), ["coin"])
-        store.merge("daily_summary", daily_summary(silver), ["summary_date", "coin"])
-        store.merge("price_changes", price_change_rows(silver, run_ts), ["coin"])
+        store.merge("price_changes", changes_of(store, totals, run_ts), ["coin"])
         store.replace("metrics", metrics_of(totals))
         if not silver.isEmpty():
             store.replace("analytics", rolling_analytics(silver))
@@ -172,7 +178,7 @@ def update_totals(store: TableStore, result: BatchResult) -> None:
         return
     more = coin_totals(result.inserted)
     held = store.read("totals").join(more.select("coin"), "coin", "left_semi")
-    store.merge("totals", add_totals(held, more), ["coin"])
+    store.merge("totals", sum_totals(held.unionByName(more)), ["coin"])
 
 
 def silver_between(store: TableStore, start: int, end: int) -> DataFrame:
@@ -185,13 +191,22 @@ def silver_between(store: TableStore, start: int, end: int) -> DataFrame:
     return rows.filter((F.col("extracted_at") >= ts_lit(start)) & (F.col("extracted_at") < ts_lit(end)))
 
 
+def changes_of(store: TableStore, totals: DataFrame, run_ts) -> DataFrame:
+    """Rows of the price-change table for the coins in ``totals``.
+
+    Totals say where each coin's lookbacks start and how far back its rows go,
+    so recent matches need only recent months of silver."""
+    anchors = totals.select("coin", F.col("last_price").alias("current_price"), F.col("last_time").alias("snapshot_time"), "first_time")
+    found = search_lookbacks(anchors, lambda start, end: silver_between(store, start, end))
+    return change_columns(found).withColumn("updated_at", _ts(run_ts))
+
+
 def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
     """Bring the derived tables up to date after one batch.  Equal to
     ``rebuild_derived`` over the same silver.
 
-    Metrics and latest prices follow from the totals per coin.  They also say
-    where each coin's lookbacks start and how far back its rows go, so recent
-    matches need only recent months of silver."""
+    Metrics, latest prices and the start of each lookback follow from the totals
+    per coin."""
     with store.transaction():
         update_totals(store, result)
         coins = result.touched.select("coin").distinct()
@@ -199,9 +214,7 @@ def apply_deltas(store: TableStore, result: BatchResult, run_ts) -> None:
         stamp = _ts(run_ts)
         store.merge("latest_prices", latest_of(totals).withColumn("updated_at", stamp), ["coin"])
         store.merge("metrics", metrics_of(totals), ["coin"])
-        anchors = totals.select("coin", F.col("last_price").alias("current_price"), F.col("last_time").alias("snapshot_time"), "first_time")
-        found = search_lookbacks(anchors, lambda start, end: silver_between(store, start, end))
-        store.merge("price_changes", change_columns(found).withColumn("updated_at", stamp), ["coin"])
+        store.merge("price_changes", changes_of(store, totals, run_ts), ["coin"])
         store.merge("daily_summary", daily_summary_updates(store, result.touched), ["summary_date", "coin"])
         store.merge("analytics", deltas.rolling_delta(store.read("silver"), result.inserted), ["coin", "extracted_at"])
 
@@ -237,7 +250,10 @@ def load_history(store: TableStore, history: DataFrame, batch: str, run_ts, sour
     shared_dir(store.spark)
     with store.transaction():
         repeated = store.holds_batch("silver", batch)
-        before = store.read("silver", exclude_batch=batch)
+        # Only the months of the files' own times can hold their keys.
+        times = history.select(F.explode("prices.priced_at").alias("priced_at")).where("priced_at is not null")
+        months = [r[0] for r in times.select(F.date_format(utc_date("priced_at"), "yyyy-MM")).distinct().collect()]
+        before = store.read("silver", exclude_batch=batch, months=months, month_of="extracted_at")
         store.write_batch("silver", history_rows(history, before, run_ts, source), batch, "extracted_at")
         if derived_built(store):
             inserted = store.read_batch("silver", batch)
