@@ -1,18 +1,22 @@
 """Score texts with a log-bilinear language model over a counted vocabulary.
 
-Every word of the training texts is counted.  Words counted often enough are
-classes of their own, so their number grows with the texts; the others fall into
-classes by their last two bytes.  A neural model predicts the class of a word
-from the two before it: each context has a vector per position, and the class
-whose output vector matches their sum best is likeliest.  Within a class, words
-share its probability by their smoothed counts.
+Every word of the training texts is counted.  Words that make up a certain share
+of all tokens are classes of their own; the others fall into classes by their last
+two bytes.  A neural model predicts the class of a word from the two before it:
+each context has a vector per position, and the class whose output vector matches
+their sum best is likeliest.  Within a class, words share its probability by their
+smoothed counts.
+
+How a word is treated depends on its own count and share alone, not on how many
+other words there are.  As a share can be reached by so many words only, it also
+bounds what every task holds.
 
 The model is trained on all training texts by noise-contrastive estimation,
 in numpy: a start on a small sample, then one pass in which every task trains
 on through its own texts, and each vector is averaged over the tasks by how often
-they saw it.  As contexts, only the most frequent words stand for themselves and
-the others for their ending, so that the normalisers of all pairs of contexts fit
-one table.
+they saw it.  As contexts, words with a larger share stand for themselves and the
+others for their ending, so that the normalisers of all pairs of contexts fit one
+table.
 """
 
 from __future__ import annotations
@@ -29,14 +33,15 @@ from pricewell.llm.tables import materialize
 from pricewell.llm.tokens import hash_words, word_bounds
 
 END = 1  # stands for the end of a text among the word hashes
-_WORDS = 768  # contexts of one word, the end included
 _ENDINGS = 256
-_CONTEXTS = _WORDS + _ENDINGS
-_OFTEN = 20  # a word with this count is a class of its own
+# The least shares of all tokens with which a word is a context of its own, is a
+# class of its own, and has its count sent to every task instead of joined: at most
+# 10 thousand, one million and four million words can have them.
+_CONTEXT_SHARE, _CLASS_SHARE, _HELD_SHARE = 1e-4, 1e-6, 2.5e-7
+_OFTEN = 20  # and the least count with which a word is a class or context
 _WIDTH = 16
 _NOISE = 64
 _BATCH = 4096
-HELD = 200_000  # most words whose counts are sent to every task
 WARM_TEXTS = 500
 _COLUMNS = [f"v{i}" for i in range(_WIDTH + 1)]
 
@@ -70,7 +75,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Totals, and the frequent words sorted by hash with count and class."""
+    """Totals, and the words held by every task, sorted by hash, with count and class."""
 
     total: int
     distinct: int
@@ -80,6 +85,7 @@ class Vocabulary:
     mass: np.ndarray  # smoothed count of each class
     context: np.ndarray  # what each class is as a context
     own: int  # classes of one word; those of endings follow
+    contexts: int
 
     def find(self, words: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each word is held here, its count if so, and its class."""
@@ -89,50 +95,44 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read off ``word_counts`` what every task needs; at most ``HELD`` words."""
+    """Read off ``word_counts`` what every task needs."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # How many words have a count of at least 2^(i/4): a few hundred numbers.
-    steps = counts.groupBy(F.floor(F.log2("count") * 4).alias("step")).count().orderBy(F.desc("step")).collect()
-    least, words = math.inf, 0
-    for step in steps:
-        words += step["count"]
-        if words > HELD:
-            break
-        least = step["step"]
-    held = counts.where(F.floor(F.log2("count") * 4) >= (least if steps and least < math.inf else 1e9)).toArrow()
-    rows = sorted(zip(*(held.column(c).to_pylist() for c in ("count", "word", "ending")), strict=True),
-                  key=lambda r: (r[1] != END, -r[0], r[1]))
-    if not rows or rows[0][1] != END:
-        rows.insert(0, (0, END, 0))
-    own = max(min(len(rows), _WORDS), sum(r[0] >= _OFTEN for r in rows))
-    ending = np.array([r[2] for r in rows])
-    place = np.arange(len(rows))
+    held = counts.where((F.col("count") >= total * _HELD_SHARE) | (F.col("word") == END)).toArrow()
+    word, ending, count = (held.column(c).to_numpy() for c in ("word", "ending", "count"))
+    if END not in word:
+        word, ending, count = np.append(word, END), np.append(ending, 0), np.append(count, 0)
+    order = np.lexsort((word, -count, word != END))
+    word, ending, count = word[order].view(np.uint64), ending[order], count[order]
+    # The end comes first, whatever its count; the others fall by count.
+    own, alone = (1 + int((count[1:] >= max(_OFTEN, total * share)).sum()) for share in (_CLASS_SHARE, _CONTEXT_SHARE))
+    place = np.arange(len(word))
     group = np.where(place < own, place, own + ending)
-    context = np.append(np.where(place < _WORDS, place, _WORDS + ending)[:own], _WORDS + np.arange(_ENDINGS))
-    count, word = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.int64).view(np.uint64)
+    context = np.append(np.where(place < alone, place, alone + ending)[:own], alone + np.arange(_ENDINGS))
     mass = np.full(own + _ENDINGS, 0.5)
     for row in counts.groupBy("ending").agg(F.sum(F.col("count") + 0.5).alias("mass")).collect():
         mass[own + row["ending"]] += row["mass"]
     np.subtract.at(mass, own + ending[:own], count[:own] + 0.5)
     mass[:own] = count[:own] + 0.5
     order = np.argsort(word)
-    return Vocabulary(total, distinct, word[order], count[order], group[order], np.maximum(mass, 0.5), context, own)
+    return Vocabulary(total, distinct, word[order], count[order], group[order], np.maximum(mass, 0.5), context, own,
+                      alone + _ENDINGS)
 
 
 class LogBilinear:
     """One row of values for each context one word back, each two words back and
     each class: its vector, and for a class its bias."""
 
-    def __init__(self, mass: np.ndarray):
+    def __init__(self, words: Vocabulary):
         rng = np.random.default_rng(13)
-        self.noise = mass / mass.sum()
-        self.values = rng.normal(0, 0.1, (2 * _CONTEXTS + len(mass), _WIDTH + 1)).astype(np.float32)
-        self.values[: 2 * _CONTEXTS, -1] = 0
-        self.values[2 * _CONTEXTS :, -1] = np.log(self.noise)
+        self.contexts = words.contexts
+        self.noise = words.mass / words.mass.sum()
+        self.values = rng.normal(0, 0.1, (2 * self.contexts + len(self.noise), _WIDTH + 1)).astype(np.float32)
+        self.values[: 2 * self.contexts, -1] = 0
+        self.values[2 * self.contexts :, -1] = np.log(self.noise)
         # Squared slopes so far, of vector and bias. A class starts as if noise had
         # hit it once; else rare words, which noise seldom hits, would only rise.
         self.moved = np.full((len(self.values), 2), 1e-4, np.float32)
-        self.moved[2 * _CONTEXTS :] = 1, _NOISE**2
+        self.moved[2 * self.contexts :] = 1, _NOISE**2
 
     def train(self, near: np.ndarray, far: np.ndarray, word: np.ndarray, rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation in minibatches that share
@@ -154,10 +154,10 @@ class LogBilinear:
 
         for at in range(0, len(order), _BATCH):
             pick = order[at : at + _BATCH]
-            a, b, w = near[pick], far[pick] + _CONTEXTS, word[pick]
+            a, b, w = near[pick], far[pick] + self.contexts, word[pick]
             fake = np.minimum(np.searchsorted(sums, rng.random(_NOISE)), len(sums) - 1)
-            both = np.concatenate((w, fake)) + 2 * _CONTEXTS
-            out, level = vector[both], bias[both] - log_noise[both - 2 * _CONTEXTS]
+            both = np.concatenate((w, fake)) + 2 * self.contexts
+            out, level = vector[both], bias[both] - log_noise[both - 2 * self.contexts]
             context = vector[a] + vector[b]
             right = 1 / (1 + np.exp((context * out[: len(w)]).sum(axis=1) + level[: len(w)]))
             wrong = -1 / (1 + np.exp(-level[len(w) :] - context @ out[len(w) :].T))
@@ -169,8 +169,8 @@ class LogBilinear:
     def normalisers(self) -> np.ndarray:
         """The log of the summed strengths of all classes after each pair of
         contexts, one and two words back."""
-        one, two = self.values[: 2 * _CONTEXTS, :-1].reshape(2, _CONTEXTS, _WIDTH)
-        classes = self.values[2 * _CONTEXTS :]
+        one, two = self.values[: 2 * self.contexts, :-1].reshape(2, self.contexts, _WIDTH)
+        classes = self.values[2 * self.contexts :]
         parts = [classes[at : at + _BATCH] for at in range(0, len(classes), _BATCH)]
         near = lambda c: one @ c[:, :-1].T + c[:, -1]
         far = lambda c: two @ c[:, :-1].T
@@ -180,8 +180,8 @@ class LogBilinear:
 
     def chances(self, norm: np.ndarray, near: np.ndarray, far: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Log10 probability of each class after its two contexts."""
-        context = self.values[near, :-1] + self.values[far + _CONTEXTS, :-1]
-        out = self.values[word + 2 * _CONTEXTS]
+        context = self.values[near, :-1] + self.values[far + self.contexts, :-1]
+        out = self.values[word + 2 * self.contexts]
         return ((context * out[:, :-1]).sum(axis=1) + out[:, -1] - norm[near, far]) / np.float32(math.log(10))
 
 
@@ -199,7 +199,7 @@ def _train_part(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: Log
             near, far = zip(*(_contexts(g, words) for g in groups), strict=True)
             near, far, group = map(np.concatenate, (near, far, groups))
             model.train(near, far, group)
-            for at in (near, far + _CONTEXTS, group + 2 * _CONTEXTS):
+            for at in (near, far + words.contexts, group + 2 * words.contexts):
                 seen += np.bincount(at, minlength=len(seen))
     place = np.flatnonzero(seen)
     for at in range(0, len(place), _BATCH):
@@ -212,7 +212,7 @@ def _train_part(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: Log
 def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
     """Fit the model to all ``text`` rows.  Without rows it stays a start
     value that still gives proper probabilities."""
-    model = LogBilinear(words.mass)
+    model = LogBilinear(words)
     place = F.xxhash64("text")
     last = texts.select(place.alias("place")).orderBy("place").limit(WARM_TEXTS).agg(F.max("place")).first()[0]
     few = texts.where(place <= (0 if last is None else last)).dropDuplicates(["text"]).repartition(1)
@@ -222,7 +222,7 @@ def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
                  .groupBy("place").agg(*((F.sum(c) / F.sum("seen")).alias(c) for c in _COLUMNS)).toArrow())
         values = model.values.copy()
         values[parts.column(0).to_numpy()] = np.stack([parts.column(c).to_numpy() for c in _COLUMNS], axis=1)
-        model = LogBilinear(words.mass)
+        model = LogBilinear(words)
         model.values = values
     return model
 
@@ -252,8 +252,8 @@ def score_documents(docs: DataFrame, counts: DataFrame, words: Vocabulary, model
 
     Returns ``doc_id, n_tokens`` (words and the end), ``n_known`` (tokens seen
     in training), ``base_score`` and ``score``: the log10 probability of the
-    text by smoothed counts alone and by the model.  Counts of words too rare
-    to be held by every task are joined.
+    text by smoothed counts alone and by the model.  Counts of words that
+    tasks do not hold are joined.
     """
     norm = model.normalisers()
     rows = materialize(

@@ -285,9 +285,18 @@ def test_language_model_grows_with_its_words_and_trains_on_from_batch_to_batch(s
     batch = pa.RecordBatch.from_pydict({"text": ["n1 n2 n3 n4"] * 200})
 
     def chance(batches):
-        model = language_model.LogBilinear(words.mass)
+        model = language_model.LogBilinear(words)
         list(language_model._train_part(iter([batch] * batches), words, model))
         found = words.find(*language_model.tokens("n1 n2 n3 n4"))[2]
         return model.chances(model.normalisers(), *language_model._contexts(found, words), found).sum()
 
     assert chance(8) > chance(1) + 1
+
+
+def test_a_word_keeps_its_own_class_however_many_others_there_are(spark):
+    counts = spark.range(2, 300_002).select(F.col("id").alias("word"), (F.col("id") % 256).alias("ending"), F.lit(100).cast("long").alias("count"))
+    words = language_model.vocabulary(counts)
+    assert words.own == 300_001
+    held, count, place = words.find(np.array([2, 300_001, 5_000_000], np.uint64), np.array([2, 7, 9]))
+    assert held.tolist() == [True, True, False] and count.tolist() == [100, 100, 0]
+    assert place[0] < words.own and place[1] < words.own and place[2] == words.own + 9
