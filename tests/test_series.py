@@ -156,3 +156,13 @@ def test_lookbacks_search_only_as_far_back_as_needed(spark):
         assert sorted(found.collect()) == sorted(series.price_changes(table).collect())
         assert len(read) <= steps and all(later[0] == earlier[1] for later, earlier in zip(read, read[1:]))
     assert series.search_lookbacks(anchors.limit(0), between).count() == 0
+
+
+def test_benchmark_beta_of_a_coin_that_never_moves(spark):
+    days = [f"2024-01-0{d} 12:00:00" for d in range(1, 6)]
+    moving = [("lead", at, price) for at, price in zip(days, (100, 110, 99, 120, 90))]
+    double = [("twice", at, price) for at, price in zip(days, (200, 220, 198, 240, 180))]
+    pegged = [("peg", at, 1) for at in days]
+    found = by_key(reports.benchmark_beta(silver(spark, moving + double + pegged), "lead"), "coin")
+    assert (found["peg"]["n_days"], found["peg"]["beta"], found["peg"]["correlation"]) == (4, 0.0, None)
+    assert found["twice"]["beta"] == pytest.approx(1) and found["twice"]["correlation"] == pytest.approx(1)
