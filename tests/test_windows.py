@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import silver
 from pricewell.operators import marts, reports
-from pricewell.operators.windows import split_rows, trailing_time_stats, with_trailing_rows
+from pricewell.operators.windows import split_rows, trailing_row_stats, trailing_time_stats, with_trailing_rows
 
 
 def _series(spark):
@@ -92,3 +92,24 @@ def test_grid_and_gaps_do_not_depend_on_splits(spark):
     g1 = reports.asof_price_grid(q, 6, "2024-01-01T00:00:00", rows_per_split=31).collect()
     g2 = reports.asof_price_grid(q, 6, "2024-01-01T00:00:00", rows_per_split=10**9).collect()
     assert sorted(g1) == sorted(g2) and g1
+
+
+def test_row_statistics_do_not_depend_on_batches(spark):
+    flat = [("flat", f"2024-01-01 {h:02d}:00:00", "50158062999.08188160") for h in range(20)]
+    q = _series(spark).unionByName(silver(spark, flat)).select("coin", "price_usd", "extracted_at")
+    w = Window.partitionBy("coin").orderBy("extracted_at")
+    price, last = F.col("price_usd").cast("double"), F.lag("price_usd").over(w)
+    plain = q.select("coin", "extracted_at", ((F.col("price_usd") - last).cast("double") / last.cast("double")).alias("r"),
+                     F.avg(price).over(w.rowsBetween(-4, 0)).alias("m"),
+                     F.coalesce(F.stddev_samp(price).over(w.rowsBetween(-4, 0)), F.lit(0.0)).alias("s"))
+    expected = {(r["coin"], r["extracted_at"]): (r["r"], r["m"], r["s"]) for r in plain.collect()}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+        got = trailing_row_stats(q, "price_usd", "r", {5: ("m", "s")}, rows_per_split=50).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len(got) == len(expected)
+    for r in got:
+        for a, b in zip((r["r"], r["m"], r["s"]), expected[(r["coin"], r["extracted_at"])], strict=True):
+            assert (a is None) == (b is None) and (a is None or abs(a - b) <= 1e-12 + 1e-9 * abs(b)), r
