@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pricewell.schemas import PRICE
 from pricewell.functions.timecols import col_of
 
 _SCALE = 10**8
+_UNIT = Decimal("0.00000001")
+_FITS = 9 * 10**10  # in units of 1e-8, a smaller number fits into 64 bits
 
 
 def exact_mean(total, count) -> Column:
@@ -17,9 +21,19 @@ def exact_mean(total, count) -> Column:
     ``total`` is an exact decimal sum with at most 8 places.  Spark's decimal
     division keeps a limited number of places and rounds, so rounding that
     result again could be off in the last digit.  Instead the quotient is
-    formed on whole units of 1e-8 with an exact remainder.
+    formed on whole units of 1e-8 with an exact remainder: as 64-bit integers
+    where the total fits, which is much faster, else as decimals.
     """
     total, count = col_of(total), col_of(count)
+    small = (total * F.lit(_SCALE)).cast("long")
+    left = small % count
+    up = F.when(F.abs(left) >= count - F.abs(left), F.signum(small).cast("long")).otherwise(F.lit(0))
+    mean = F.call_function("div", small, count) + up
+    return F.when(F.abs(total) < F.lit(_FITS), (mean.cast("decimal(19,0)") * F.lit(_UNIT)).cast(PRICE)).otherwise(
+        _wide_mean(total, count))
+
+
+def _wide_mean(total: Column, count: Column) -> Column:
     units = (total * F.lit(_SCALE)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
     mag = F.abs(units)
