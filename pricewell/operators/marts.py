@@ -119,14 +119,14 @@ ROLLING_FRAMES = {7: ("ma_7", "volatility_7"), 30: ("ma_30", "volatility_30")}
 
 def with_rolling_columns(rows: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Add the five rolling columns to rows holding ``coin, price_usd, extracted_at``."""
-    return trailing_row_stats(rows, "price_usd", "daily_return", ROLLING_FRAMES, rows_per_split=rows_per_split)
+    rolled = trailing_row_stats(rows, "price_usd", "daily_return", ROLLING_FRAMES, rows_per_split=rows_per_split)
+    return rolled.select(*rows.columns, "daily_return", "ma_7", "ma_30", "volatility_7", "volatility_30")
 
 
 def rolling_analytics(silver: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Per silver row: return from the previous row, 7- and 30-row moving
     averages and rolling sample standard deviations (0 for one row)."""
-    rolled = with_rolling_columns(silver.select("coin", "price_usd", "extracted_at"), rows_per_split)
-    return rolled.select("coin", "price_usd", "extracted_at", "daily_return", "ma_7", "ma_30", "volatility_7", "volatility_30")
+    return with_rolling_columns(silver.select("coin", "price_usd", "extracted_at"), rows_per_split)
 
 
 def latest_prices(silver: DataFrame, run_ts) -> DataFrame:
