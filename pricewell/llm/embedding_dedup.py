@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cross-polytope hashing.
 
 A vector is rotated pseudo-randomly (signs, then a fast Hadamard transform,
-three times) and hashed to the axis it lies closest to; two such hashes make
-a table's bucket.  Each vector is also looked up in the next most likely
-buckets of a table.  Only pairs whose cosine is verified are linked.
+three times) and lives in the cell of the axis it lies closest to.  It is also
+sent to the cells of axes that are almost as close, where its near duplicates
+may live.  Each cell is compared by itself and yields counts and a few links for
+each vector, never its pairs, so what is written grows with the vectors.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pricewell.llm.components import connected_components
 from pricewell.llm.tables import materialize
 
 SEED = 11
-TABLES = 12
-PROBES = 6
+ROWS_PER_CELL = 20_000
+MARGIN = 1.3
+_NO_ID = np.iinfo(np.int64).max
+_PLACED = ("label string, size int, node long, weight long, least_id long, home int, looks array<int>, vector binary, "
+           "cell int, part int, lives boolean")
 
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
@@ -33,77 +37,136 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
-def bucket_keys(vectors: np.ndarray, tables: int, probes: int) -> np.ndarray:
-    """Buckets of each vector, ``(rows, tables, probes)``, most likely first.
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    A table joins two rotations.  Probe 0 is the pair of nearest axes; the
-    others replace either by one of the next nearest, in order of how little
-    closer the nearest one was.
+
+def cells_of(units: np.ndarray, cells: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell each unit vector lives in, and whether it is sent to each cell.
+
+    Cells are both ends of the first axes.  Another vector at cosine ``least``
+    differs along an axis by about ``sqrt(1 - least ** 2)`` of the spread of all
+    vectors; axes within ``MARGIN`` times that of the closest one are tried.
     """
-    count, size = vectors.shape
+    count, size = units.shape
     width = max(8, 1 << (size - 1).bit_length())
-    padded = np.zeros((count, width))
-    padded[:, :size] = vectors
+    turned = np.zeros((count, width))
+    turned[:, :size] = units
     rng = np.random.default_rng(SEED)
-    keys = np.empty((count, tables, probes), np.int64)
-    row = np.arange(count)[:, None]
-    near = min(4, width)
-    pairs = np.array([(i, j) for i in range(near) for j in range(near)])
-    for table in range(tables):
-        axes, losses = [], []
-        for _ in range(2):
-            turned = padded
-            for _ in range(3):
-                turned = _hadamard(turned * rng.choice((-1.0, 1.0), width))
-            first = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :near]
-            value = turned[row, first]
-            axes.append(first * 2 + (value < 0))
-            losses.append(np.abs(value[:, :1]) - np.abs(value))
-        loss = losses[0][:, pairs[:, 0]] + losses[1][:, pairs[:, 1]]
-        best = np.argsort(loss, axis=1, kind="stable")[:, :probes]
-        code = axes[0][row, pairs[best, 0]] * (2 * width) + axes[1][row, pairs[best, 1]]
-        keys[:, table] = code * tables + table
-    return keys
-
-
-def _hash_batches(batches: Iterator[pa.RecordBatch], tables: int, probes: int) -> Iterator[pa.RecordBatch]:
-    """Unit vectors with their buckets, both null for unusable vectors."""
-    def rows_of(ids, groups, units, keys):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(groups, pa.string()), pa.array(units, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64()))], ["vec_id", "label", "unit", "keys"])
+    for _ in range(3):
+        turned = _hadamard(turned * rng.choice((-1.0, 1.0), width))
+    axes = turned[:, :max(1, cells // 2)]
+    closeness = np.concatenate([axes, -axes], axis=1) if cells > 1 else np.zeros((count, 1))
+    near = closeness >= closeness.max(axis=1, keepdims=True) - MARGIN * np.sqrt(max(0.0, 1 - least * least) / width)
+    return closeness.argmax(axis=1), near
 
-    for batch in batches:
-        unusable, units = [], {}
-        for key, group, vector in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            whole = vector is not None and group is not None and None not in vector
-            values = np.array(vector if whole else [], np.float64)
-            top = np.abs(values).max(initial=0.0)
-            if not np.isfinite(top) or top == 0:
-                unusable.append(key)
-                continue
-            values = values / top
-            units.setdefault(len(values), []).append((key, group, values / np.linalg.norm(values)))
-        for size, found in units.items():
-            ids, groups, rows = zip(*found, strict=True)
-            rows = np.array(rows)
-            keys = bucket_keys(rows, tables, probes)
-            yield rows_of(ids, groups, [r.tobytes() for r in rows], [(k * 4096 + size).ravel() for k in keys])
-        none = [None] * len(unusable)
-        yield rows_of(unusable, none, none, none)
-
-
-def _cosines(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not len(batch):
-            continue
-        left, right = (batch.column(i).to_pylist() for i in (2, 3))
-        keep = np.array([float(np.dot(np.frombuffer(a), np.frombuffer(b))) >= least
-                         for a, b in zip(left, right, strict=True)])
-        yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
 
+def _place(batches: Iterator[pa.RecordBatch], least: float, cells: dict, parts: dict) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_PLACED``: each different vector of a batch, once for every part of a cell it is sent to.
 
-def near_duplicates(vectors: DataFrame, least: float, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+    ``cells`` has the number of cells of labels with more than one, ``parts``
+    the number of parts of cells with more than one.  In its own cell, a vector
+    lives in one part and is sent to the later ones.
+    """
+    for batch in batches:
+        lengths = batch.column("embedding").value_lengths().to_numpy(zero_copy_only=False)
+        split = np.array([cells.get(label, 1) for label in batch.column("label").to_pylist()], np.int64)
+        for size, count in {*zip(lengths.tolist(), split.tolist(), strict=True)}:
+            rows = batch.filter(pa.array((lengths == size) & (split == count)))
+            node, first, copy = np.unique(rows.column("node").to_numpy(), return_index=True, return_inverse=True)
+            least_id = np.full(len(node), _NO_ID)
+            np.minimum.at(least_id, copy, rows.column("vec_id").fill_null(_NO_ID).to_numpy())
+            vectors = rows.column("embedding").flatten().to_numpy().reshape(-1, size)[first]
+            count = min(count, 2 * max(8, 1 << (size - 1).bit_length()))
+            home, near = cells_of(_unit(vectors), count, least)
+            row, cell = np.nonzero(near)
+            looks = pa.ListArray.from_arrays(pa.array(np.append(0, near.sum(axis=1).cumsum()), pa.int32()),
+                                             pa.array(cell, pa.int32()))
+            label = rows.column("label").take(pa.array(first))
+            whole = pa.RecordBatch.from_arrays(
+                [label, pa.array(np.full(len(node), size), pa.int32()), pa.array(node),
+                 pa.array(np.bincount(copy)), pa.array(least_id, mask=least_id == _NO_ID), pa.array(home, pa.int32()), looks,
+                 pa.array([v.astype(vectors.dtype).tobytes() for v in vectors], pa.binary())],
+                ["label", "size", "node", "weight", "least_id", "home", "looks", "vector"])
+            n_parts = np.ones(len(row), np.int64)
+            if parts and count > 1:
+                names = label.to_pylist()
+                n_parts[:] = [parts.get((names[r], size, c), 1) for r, c in zip(row.tolist(), cell.tolist(), strict=True)]
+            part = np.arange(n_parts.sum()) - np.repeat(n_parts.cumsum() - n_parts, n_parts)
+            row, cell, n_parts = (np.repeat(x, n_parts) for x in (row, cell, n_parts))
+            own, at_home = node[row] % n_parts, home[row] == cell
+            sent = ~at_home | (part >= own)
+            placed = whole.take(pa.array(row[sent]))
+            yield pa.RecordBatch.from_arrays(
+                [*placed.columns, pa.array(cell[sent], pa.int32()), pa.array(part[sent], pa.int32()),
+                 pa.array((at_home & (part == own))[sent])], [*placed.schema.names, "cell", "part", "lives"])
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each pair ``a, b``; ``root`` has every row's root, its smallest row."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _compare(rows: pa.Table, least: float, wide: bool) -> pa.Table:
+    """Links of the vectors that live in a part of a cell with all that were sent there.
+
+    Returns ``node, n_links, root, least_id`` of vectors with links; copies are
+    counted where they live.  A pair that meets in two cells counts in the first.
+    """
+    node, first, copy = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
+    order = np.argsort(~rows["lives"].to_numpy()[first], kind="stable")
+    place = np.argsort(order)[copy]
+    node, rows_of = node[order], rows.take(pa.array(first[order]))
+    weight = np.bincount(place, rows["weight"].to_numpy())
+    least_id = np.full(len(node), _NO_ID)
+    np.minimum.at(least_id, place, rows["least_id"].fill_null(_NO_ID).to_numpy())
+    here, living = rows_of["cell"][0].as_py(), int(rows_of["lives"].to_numpy().sum())
+    home = rows_of["home"].to_numpy()
+    units = _unit(np.frombuffer(b"".join(rows_of["vector"].to_pylist()), np.float64 if wide else np.float32).reshape(len(node), -1))
+    short, slack = units.astype(np.float32), 1e-7 * (units.shape[1] + 2)
+    # Earlier cells that each vector living here was sent to as well.
+    looks = rows_of["looks"].slice(0, living).combine_chunks()
+    earlier = np.zeros((living, here + 1), bool)
+    owner, cell = np.repeat(np.arange(living), looks.value_lengths().to_numpy()), looks.flatten().to_numpy()
+    earlier[owner[cell < here], cell[cell < here]] = True
+
+    links, root = np.where(np.arange(len(node)) < living, weight - 1, 0), np.arange(len(node))
+    for top in range(0, len(node), 512):
+        for left in range(top // 4096 * 4096 if top < living else 0, living, 4096):
+            cosine = short[top:top + 512] @ short[left:min(left + 4096, living)].T
+            near = cosine >= least - slack
+            a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if not len(a):
+                continue
+            near, cosine, a, b = near[np.ix_(a, b)], cosine[np.ix_(a, b)], a + top, b + left
+            near &= (a[:, None] < b) | (a[:, None] >= living)
+            near &= ~earlier[b][:, np.minimum(home[a], here)].T
+            i, j = np.nonzero(near & (cosine < least + slack))
+            near[i, j] = np.einsum("ij,ij->i", units[a[i]], units[b[j]]) >= least
+            links[a] += near @ weight[b]
+            links[b] += weight[a] @ near
+            i, j = np.nonzero(near & (root[a][:, None] != root[b]))
+            _join(root, a[i], b[j])
+    found = links > 0
+    return pa.table({"node": node[found], "n_links": links[found].astype(np.int64), "root": node[root[found]],
+                     "least_id": pa.array(least_id[found], mask=least_id[found] == _NO_ID)})
+
+
+def _usable(vector: Column) -> Column:
+    """Whether a vector has a direction: only finite components, not all zero."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def near_duplicates(vectors: DataFrame, least: float, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``.
 
     ``vectors`` has ``vec_id, embedding, label``.  Returns for each row
@@ -112,42 +175,39 @@ def near_duplicates(vectors: DataFrame, least: float, tables: int = TABLES, prob
     Vectors that are null, zero or hold null or non-finite components, and
     rows with a null label, link with nothing; so do vectors of unlike length.
 
-    Equal unit vectors are one node with a weight, however many there are, so
-    copies make no pairs.  ``tables`` and ``probes`` set the recall of pairs
-    at the threshold; every bucket is compared whole.
+    Equal vectors are one node with a weight, however many there are.  Labels of
+    up to ``rows_per_cell`` rows are compared whole; larger ones are dealt to
+    cells of about that size, where about 3 in 100 pairs right at the threshold
+    are missed, and fewer of closer ones.  Cells that stay larger, as those of
+    many near copies, are compared in parts.
     """
+    wide = vectors.schema["embedding"].dataType.elementType.typeName() != "float"
     plain = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
-                           "embedding")
-    hashed = materialize(
-        plain.select("vec_id", "label", "embedding").mapInArrow(
-            lambda batches: _hash_batches(batches, tables, probes),
-            "vec_id long, label string, unit binary, keys array<long>"), "vectors")
-    nodes = materialize(
-        hashed.where("unit is not null").groupBy("label", "unit")
-        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("weight"), F.first("keys").alias("keys"))
-        .withColumn("node", F.xxhash64("label", "unit")), "nodes")
-
-    # A bucket of a table's first probe is where a vector lives; the others
-    # are where it also looks.
-    spots = nodes.select("node", "label", F.posexplode("keys").alias("place", "key"))
-    home = spots.where(F.col("place") % probes == 0).select("label", "key", F.col("node").alias("b"))
-    pairs = (spots.select("label", "key", F.col("node").alias("a")).join(home, ["label", "key"]).where("a <> b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    unit = nodes.select("node", "unit")
-    links = materialize(
-        pairs.join(unit.toDF("a", "unit_a"), "a").join(unit.toDF("b", "unit_b"), "b")
-        .select("a", "b", "unit_a", "unit_b")
-        .mapInArrow(lambda batches: _cosines(batches, least), "a long, b long"), "links")
-
-    weight = nodes.select(F.col("node").alias("b"), "weight")
-    both = links.select("a", "b").union(links.select("b", "a"))
-    others = both.join(weight, "b").groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("others"))
-    classes = nodes.select("node", "label", "unit", "weight", "least_id").join(connected_components(links), "node", "left")
-    classes = classes.withColumn("class", F.coalesce("component", "node"))
+                           F.col("embedding").cast("array<double>" if wide else "array<float>").alias("embedding"))
+    node = F.when(F.col("label").isNotNull() & _usable(F.col("embedding")), F.xxhash64("label", "embedding"))
+    usable = plain.withColumn("node", node).where("node is not null")
+
+    def placed(parts):
+        return usable.mapInArrow(lambda batches: _place(batches, least, cells, parts), _PLACED)
+
+    # At most one label, and one cell, for every ``rows_per_cell`` rows.
+    large = usable.groupBy("label").count().where(F.col("count") > rows_per_cell).collect()
+    cells = {label: 1 << int(np.ceil(np.log2(count / rows_per_cell))) for label, count in large}
+    parts = {}
+    if cells:
+        full = (placed({}).where("lives").groupBy("label", "size", "cell").count()
+                .where(F.col("count") > 2 * rows_per_cell).collect())
+        parts = {(label, size, cell): -(-count // (2 * rows_per_cell)) for label, size, cell, count in full}
+    found = materialize(
+        placed(parts).groupBy("label", "size", "cell", "part")
+        .applyInArrow(lambda rows: _compare(rows, least, wide), "node long, n_links long, root long, least_id long"), "links")
+
+    nodes = found.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("least_id").alias("least_id"))
+    classes = nodes.join(connected_components(found.select("node", "root")), "node", "left").withColumn(
+        "class", F.coalesce("component", "node"))
     least_ids = classes.groupBy("class").agg(F.min("least_id").alias("component_id"))
-    known = (classes.join(others, "node", "left").join(least_ids, "class")
-             .select("label", "unit", (F.col("weight") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id"))
+    known = classes.join(least_ids, "class").select("node", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return hashed.select("vec_id", "label", "unit").join(known, ["label", "unit"], "left").select(
+    return plain.select("vec_id", node.alias("node")).join(known, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

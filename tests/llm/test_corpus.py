@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricewell.llm import (embedding_dedup, exact_dedup, language_model, mixing, ngram_join, pieces, quality,
                            substring_dedup, toxicity, url_filter)
 from pricewell.llm.components import connected_components
-from pricewell.llm.tables import join_groups
+from pricewell.llm.tables import join_groups, materialize
 
 DOCS = "doc_id long, text string, source string, component_id string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -196,6 +196,36 @@ def test_near_vectors_are_found_and_odd_ones_stay_alone(spark):
     assert all(found[i][1:] == (0, i, True) for i in range(100, 105))
 
 
+def test_near_copies_write_no_row_for_each_pair(spark, monkeypatch):
+    written = []
+
+    def counted(df, name):
+        saved = materialize(df, name)
+        written.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(embedding_dedup, "materialize", counted)
+    rng = np.random.default_rng(6)
+    near = rng.normal(size=16) + 0.02 * rng.normal(size=(300, 16))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicates(rows, 0.93).collect()
+    assert sorted(found) == [(i, 299, 0, i == 0) for i in range(300)]
+    assert max(written) <= 300
+
+
+def test_vectors_dealt_to_cells_and_parts_keep_their_links(spark):
+    rng = np.random.default_rng(7)
+    base = np.repeat(rng.normal(size=(200, 32)), 3, axis=0)
+    crowd = rng.normal(size=32) + 0.2 * rng.normal(size=(300, 32))
+    vectors = np.concatenate([base + 0.15 * rng.normal(size=base.shape), crowd, crowd[:20]])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r[0]: r[1] for r in embedding_dedup.near_duplicates(rows, 0.93, rows_per_cell=40).collect()}
+    assert all(found[i] <= links[i] for i in range(len(vectors)))
+    assert sum(found.values()) >= 0.97 * links.sum()
+
+
 def test_texts_come_back_from_their_pieces_and_cuts_are_the_best():
     plain = {i + 256: (p.encode(), -1.0 - i / 10) for i, p in enumerate([" a", "b", " ab", "abc", "c", " ", "é", "bc", "a"])}
     vocabulary = pieces.build_pieces(plain, list(range(256)), 300)
