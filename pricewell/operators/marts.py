@@ -12,6 +12,7 @@ from pricewell.operators.series import latest_rows, price_changes
 from pricewell.operators.windows import DEFAULT_ROWS_PER_SPLIT, trailing_row_stats
 
 SUMMARY_COLS = ["min_price", "max_price", "avg_price", "volatility", "records_count"]
+ROWS_PER_TASK = 2_000_000
 
 
 def _summary_aggs(price: str = "price_usd") -> list[Column]:
@@ -42,11 +43,20 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     return _finish_summary(grouped, ["summary_date", "coin"])
 
 
-def bucket_summary(silver: DataFrame, bucket_hours: float = 1) -> DataFrame:
-    """The daily summary over fixed-length buckets counted from the epoch."""
+def bucket_summary(silver: DataFrame, bucket_hours: float = 1, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The daily summary over fixed-length buckets counted from the epoch.
+
+    Short buckets hold few rows each, so summing up before the shuffle would
+    keep nearly every row of a large file in one task's memory.  The rows are
+    counted first, and dealt to tasks of about ``rows_per_task``.
+    """
     start = floor_time("extracted_at", hours_to_micros(bucket_hours))
-    grouped = silver.groupBy("coin", start.alias("bucket_start")).agg(*_summary_aggs())
-    return _finish_summary(grouped, ["coin", "bucket_start"])
+    rows = silver.select("coin", start.alias("bucket_start"), "price_usd")
+    tasks = -(-silver.count() // rows_per_task)
+    if tasks > 1:
+        tasks = max(tasks, silver.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, "coin", "bucket_start")
+    return _finish_summary(rows.groupBy("coin", "bucket_start").agg(*_summary_aggs()), ["coin", "bucket_start"])
 
 
 def _totals() -> list[Column]:

@@ -74,6 +74,17 @@ def test_movers_and_ranking_order(quotes):
     assert [r["position"] for r in marts.price_ranking(quotes).orderBy("position").collect()] == [1, 2, 3, 4, 5]
 
 
+def test_bucket_summary_deals_rows_to_tasks_before_it_groups_them(spark):
+    rows = spark.range(0, 6000, 1, 1).selectExpr(
+        "concat('c', id % 3) coin", "timestamp_seconds(id * 1200) extracted_at", "cast(id as decimal(20,8)) price_usd")
+    dealt, whole = marts.bucket_summary(rows, 1, rows_per_task=500), marts.bucket_summary(rows, 1)
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+    groups = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(groups) == 12 and sum(groups) == 6000 and max(groups) < 1000
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("partial_min")
+
+
 def test_daily_summary(quotes):
     days = by_key(marts.daily_summary(quotes), "summary_date", "coin")
     assert len(days) == 26
